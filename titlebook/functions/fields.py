@@ -13,7 +13,11 @@ def _without_trailing_delimiters(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """The fields of a line. Empty fields at the end are dropped and inner ones are kept."""
     trimmed = _without_trailing_delimiters(line)
-    return F.when(trimmed == "", F.array()).otherwise(F.split(trimmed, DELIMITER))
+    return (
+        F.when((line != "") & ~line.endswith(DELIMITER), F.split(line, DELIMITER))
+        .when(trimmed == "", F.array())
+        .otherwise(F.split(trimmed, DELIMITER))
+    )
 
 
 def field_at(fields: Column, position: int, arity: int | None = None) -> Column:
@@ -25,9 +29,12 @@ def field_at(fields: Column, position: int, arity: int | None = None) -> Column:
 def parse_int(text: Column) -> Column:
     """A 32-bit integer written as an optional sign and ASCII digits; null for anything else.
 
-    A bare cast would also accept surrounding white space.
+    The cast is strict about all but surrounding white space, so only the two ends need a check.
+    That is much cheaper than a regular expression, and this runs on every line.
     """
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
+    starts_well = (text >= "+") & (text < ":")
+    ends_well = F.right(text, F.lit(1)).between("0", "9")
+    return F.when(starts_well & ends_well, text.try_cast("int"))
 
 
 def format_record(fields: Column, tag: Column, eligible: Column) -> Column:

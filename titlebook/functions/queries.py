@@ -49,7 +49,7 @@ def field_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_int(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every spelling of a season in the raw lines, how often it occurs and what it reads as."""
+    """Show each spelling of a season in the raw lines, how often it occurs and how it reads."""
     spellings = Tables(spark, data_dir)["result_lines"].select(
         F.substring_index("line", fields.DELIMITER, 1).alias("spelling")
     )

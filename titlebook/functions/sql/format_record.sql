@@ -1,7 +1,9 @@
 SELECT
     result_id,
-    CASE WHEN season >= 1970 THEN concat(joined, ',', conference) ELSE rtrim(joined, ',') END AS line
+    if(season >= 1970, concat(joined, ',', conference), rtrim(joined, ',')) AS line
 FROM (
-    SELECT *, concat(season, ',', dates, ',', champion, ',', score, ',', runner_up, ',', mvp) AS joined
+    SELECT
+        *,
+        concat(season, ',', dates, ',', champion, ',', score, ',', runner_up, ',', mvp) AS joined
     FROM cleaned_finals
 )

@@ -65,7 +65,7 @@ def fit_strengths(finals: DataFrame, steps: int = 4) -> DataFrame:
 def predict_final_winner(
     results: DataFrame, aliases: Aliases, first_season: int = 2010
 ) -> DataFrame:
-    """The chance of ``team_a`` in every final from a season on, learned from earlier finals only."""
+    """The chance of ``team_a`` in each final from a season on, learned from earlier ones only."""
     season = F.col("season")
     strengths = fit_strengths(meetings(results.where(season < first_season), aliases))
     fixtures = materialize(

@@ -5,13 +5,16 @@ where the new name has an alias of its own. Only :func:`filter_since` changes th
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebook.operators.lookup import HotKeys, fits_broadcast, lookup
+from titlebook.operators.lookup import HotKeys, lookup
+from titlebook.operators.sizing import fits_broadcast
 from titlebook.rules import Aliases, Rosters, Rules
+from titlebook.storage.workspace import materialize
 
 _NEW_NAME = "_new_name"
 _TAG = "_tag"
@@ -38,10 +41,22 @@ def first_listings(members: DataFrame) -> DataFrame:
     return members.groupBy("team").agg(F.min(search_order)["conference"].alias("conference"))
 
 
+def _new_names(aliases: DataFrame) -> DataFrame:
+    return unique_aliases(aliases).toDF("team", _NEW_NAME)
+
+
 def _take_new_name(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.coalesce(_NEW_NAME, column)).drop(_NEW_NAME)
 
 
+def _look_up_new_names(
+    rows: DataFrame, columns: Sequence[str], new_names: DataFrame, hot: HotKeys
+) -> DataFrame:
+    for column in columns:
+        rows = _take_new_name(lookup(rows, column, new_names, hot), column)
+    return rows
+
+
 def rename_values(rows: DataFrame, columns: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
     """Replace whole values in some columns from a small mapping. Other values stay."""
     return rows.replace(dict(aliases), subset=list(columns)) if aliases and columns else rows
@@ -51,11 +66,7 @@ def rename_by_lookup(
     rows: DataFrame, columns: Sequence[str], aliases: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """Replace whole values in some columns from a table ``(old_name, new_name)``."""
-    table = unique_aliases(aliases).withColumnRenamed("new_name", _NEW_NAME)
-    hot = hot or HotKeys(rows, columns)
-    for column in columns:
-        rows = _take_new_name(lookup(rows, column, table, hot), column)
-    return rows
+    return _look_up_new_names(rows, columns, _new_names(aliases), hot or HotKeys(rows, columns))
 
 
 def rename(
@@ -115,7 +126,7 @@ def _directory(aliases: DataFrame, members: DataFrame) -> DataFrame:
     """Both dictionaries in one: a name as written, its new name, and the tag after renaming."""
     listings = first_listings(members)
     renamed = lookup(
-        unique_aliases(aliases).toDF("team", _NEW_NAME),
+        _new_names(aliases),
         _NEW_NAME,
         listings.withColumnRenamed("conference", _TAG),
         HotKeys(aliases, ["new_name"]),
@@ -124,6 +135,33 @@ def _directory(aliases: DataFrame, members: DataFrame) -> DataFrame:
     return renamed.join(listings, "team", "full").select("team", _NEW_NAME, tag.alias(_TAG))
 
 
+def _uses_two_tables(rules: Rules) -> bool:
+    return isinstance(rules.aliases, DataFrame) and isinstance(rules.rosters, DataFrame)
+
+
+@dataclass(frozen=True, kw_only=True)
+class PreparedRules(Rules):
+    """Rules whose dictionaries have been checked, joined and stored by :func:`prepare`."""
+
+    directory: DataFrame
+
+
+def prepare(rules: Rules) -> Rules:
+    """Do the work on the dictionaries once, for a job that cleans batch after batch."""
+    if isinstance(rules, PreparedRules) or not _uses_two_tables(rules):
+        return rules
+    directory = materialize(_directory(rules.aliases, rules.rosters))
+    return PreparedRules(**vars(rules), directory=directory)
+
+
+def _clean_by_directory(
+    rows: DataFrame, rules: Rules, directory: DataFrame, new_names: DataFrame, hot: HotKeys
+) -> DataFrame:
+    found = _take_new_name(lookup(rows, rules.entity, directory, hot), rules.entity)
+    tagged = found.withColumn(rules.tag, F.when(rules.eligible, F.col(_TAG))).drop(_TAG)
+    return _look_up_new_names(tagged, rules.other_names, new_names, hot)
+
+
 def clean(rows: DataFrame, rules: Rules, hot: HotKeys | None = None) -> DataFrame:
     """Rename the names, then tag the renamed entity from the cut-off on.
 
@@ -131,9 +169,10 @@ def clean(rows: DataFrame, rules: Rules, hot: HotKeys | None = None) -> DataFram
     shuffle.
     """
     hot = hot or HotKeys(rows, rules.names)
-    both_tables = isinstance(rules.aliases, DataFrame) and isinstance(rules.rosters, DataFrame)
-    if not both_tables or fits_broadcast(rules.rosters):
-        return tag_since(rename(rows, rules.names, rules.aliases, hot), rules)
-    found = lookup(rows, rules.entity, _directory(rules.aliases, rules.rosters), hot)
-    tagged = found.withColumn(rules.tag, F.when(rules.eligible, F.col(_TAG))).drop(_TAG)
-    return rename(_take_new_name(tagged, rules.entity), rules.other_names, rules.aliases, hot)
+    if isinstance(rules, PreparedRules):
+        new_names = rules.directory.where(F.col(_NEW_NAME).isNotNull()).drop(_TAG)
+        return _clean_by_directory(rows, rules, rules.directory, new_names, hot)
+    if _uses_two_tables(rules) and not fits_broadcast(rules.rosters):
+        directory = _directory(rules.aliases, rules.rosters)
+        return _clean_by_directory(rows, rules, directory, _new_names(rules.aliases), hot)
+    return tag_since(rename(rows, rules.names, rules.aliases, hot), rules)

@@ -5,32 +5,53 @@ the one issued last wins, with ties going to the highest ``correction_id``. The
 and repeated deliveries therefore make no difference.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHANGE = "change"
 
 
+def _rank() -> Column:
+    return F.struct("issued_at", "correction_id")
+
+
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """One correction per result. Withdrawals stay, to outrank older corrections that come late."""
     details = [name for name in corrections.columns if name != "result_id"]
-    winner = F.max_by(F.struct(*details), F.struct("issued_at", "correction_id"))
-    return (
-        corrections.groupBy("result_id").agg(winner.alias("winner")).select("result_id", "winner.*")
-    )
-
-
-def _new_rows(winners: DataFrame, columns: list[str]) -> DataFrame:
-    return winners.where(~F.col("withdrawn")).select(columns)
+    winner = F.max_by(F.struct(*details), _rank()).alias("winner")
+    return corrections.groupBy("result_id").agg(winner).select("result_id", "winner.*")
 
 
 def apply_corrections(results: DataFrame, winners: DataFrame) -> DataFrame:
     """The results as they stand under the given :func:`winning_corrections`."""
     untouched = results.join(winners, "result_id", "left_anti").select(results.columns)
-    return untouched.unionByName(_new_rows(winners, results.columns))
+    return untouched.union(winners.where(~F.col("withdrawn")).select(results.columns))
 
 
-def signed_changes(results: DataFrame, winners: DataFrame) -> DataFrame:
-    """What :func:`apply_corrections` would take out, with ``change`` -1, and put in, with +1."""
-    taken_out = results.join(winners, "result_id", "left_semi").withColumn(CHANGE, F.lit(-1))
-    return taken_out.unionByName(_new_rows(winners, results.columns).withColumn(CHANGE, F.lit(1)))
+def signed_changes(results: DataFrame, earlier: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What new corrections do to results that the ``earlier`` corrections have already changed.
+
+    For each result that they name, the row that stood before has ``change`` -1 and the row that
+    stands afterwards +1. The two cancel out where the new correction is outranked.
+    """
+    # An original row enters as a correction without a date, which every real one outranks.
+    originals = results.withColumn("withdrawn", F.lit(False))
+    history = originals.unionByName(earlier, allowMissingColumns=True).join(
+        corrections.select("result_id").distinct(), "result_id", "left_semi"
+    )
+    versions = history.withColumn("_known", F.lit(True)).unionByName(
+        corrections, allowMissingColumns=True
+    )
+    row = F.struct(*originals.columns)
+    before_and_after = F.stack(F.lit(2), "before", F.lit(-1), "after", F.lit(1))
+    return (
+        versions.groupBy("result_id")
+        .agg(
+            F.max_by(row, F.when(F.col("_known"), _rank())).alias("before"),
+            F.max_by(row, _rank()).alias("after"),
+        )
+        .select(before_and_after.alias("row", CHANGE))
+        .where(~F.col("row.withdrawn"))
+        .select("row.*", CHANGE)
+        .drop("withdrawn")
+    )

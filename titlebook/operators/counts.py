@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from titlebook.operators.cleanse import clean
 from titlebook.operators.lookup import NO_HOT_KEYS
+from titlebook.operators.sizing import spread_if_small
 from titlebook.rules import BUCKETS, Routes, Rules
 
 COUNT_KEYS = ("champion", "conference")
@@ -45,23 +46,30 @@ def route_bucket(rows: DataFrame, routes: Routes = BUCKETS, tag: str = "conferen
     return rows.withColumn(routes.column, routes.of(F.col(tag)))
 
 
-def count_titles(
-    rows: DataFrame, rules: Rules, weight: str | None = None, per_period: bool = False
+def partial_titles(
+    rows: DataFrame, rules: Rules, weight: str | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count uncleaned rows per renamed entity and tag, and optionally per period.
+    """Cleaned subtotals of uncleaned rows, which :func:`merge_counts` turns into title counts.
 
-    The result is that of cleaning every row and counting, but the rows are counted first, under
-    their names as written. Only those subtotals meet the dictionaries, so the rows themselves
-    are never shuffled or joined. With ``weight``, each row counts as that column's value.
+    The rows are counted under their names as written, and only those counts are cleaned. The rows
+    themselves are thus never joined. With ``weight``, each row counts as that column's value.
+    ``by`` names further key columns with few distinct values, such as the season.
     """
-    period = rules.period if per_period else rules.era
+    keys = [rules.entity, *by] if rules.period in by else [rules.entity, *by, rules.era]
     amount = F.sum(weight) if weight else F.count("*")
-    subtotals = rows.groupBy(rules.entity, period).agg(amount.alias(rules.measure))
-    keys = [rules.entity, rules.tag, *([rules.period] if per_period else [])]
-    return merge_counts(clean(subtotals, rules.entity_only(), NO_HOT_KEYS), keys, rules.measure)
+    subtotals = rows.groupBy(*keys).agg(amount.alias(rules.measure))
+    cleaned = clean(subtotals, rules.entity_only(), NO_HOT_KEYS)
+    return cleaned.select(rules.entity, rules.tag, *by, rules.measure)
+
+
+def count_titles(rows: DataFrame, rules: Rules, weight: str | None = None) -> DataFrame:
+    """Count uncleaned rows per renamed entity and tag, as if every row had been cleaned first."""
+    partials = partial_titles(rows, rules, weight)
+    return merge_counts(partials, [rules.entity, rules.tag], rules.measure)
 
 
 def count_words(rows: DataFrame, column: str) -> DataFrame:
     """Count the runs of characters between ASCII spaces, tabs, line breaks and form feeds."""
-    words = rows.select(F.explode(F.split(column, r"[ \t\n\r\f]")).alias("word"))
-    return count_by(words.where(F.col("word") != ""), ["word"], "occurrences")
+    word = F.explode(F.split(column, r"[ \t\n\r\f]")).alias("word")
+    words = spread_if_small(rows).select(word).where(F.col("word") != "")
+    return count_by(words, ["word"], "occurrences")

@@ -4,18 +4,26 @@ Every step is a join or an aggregation whose result is written to the shared fol
 executor costs one step at most. No node's neighbours are ever gathered in one place.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebook.operators.lookup import NO_HOT_KEYS, HotKeys, RepeatedLookup, lookup
 from titlebook.storage.workspace import Scratch, materialize
 
+# How many Arrow batches of edges, 10,000 each by default, a task links up at a time.
+BATCHES_IN_MEMORY = 50
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` links, one per node, to where they end.
 
     A walk ends at a node that has no link or links to itself. Returns ``(node, target, hops,
-    ended)``; when ``ended`` is false the walk is caught in a cycle and its target and hops are null.
+    ended)``. A walk that is caught in a cycle has not ended, and its target and hops are null.
 
     Each pass doubles the distance covered, so a chain of length n takes about log2(n) passes.
     While any unfinished walk has an end, a pass finishes at least one. A pass that finishes none
@@ -50,15 +58,37 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node with the lowest hash among itself and its neighbours."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+    """For each node, the lowest-hashed node that any task can connect it with.
+
+    A task follows the edges that it happens to hold. It always sees a node's direct neighbours,
+    and sees much further once the graph has shrunk.
+    """
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_IN_MEMORY)):
+            a, b, rank_a, rank_b = pa.Table.from_batches(held).columns
+            ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[ends.indices] = np.concatenate([rank_a, rank_b])
+            order = np.argsort(ranks)
+            nodes = ends.dictionary.take(order)
+            pairs = np.argsort(order)[ends.indices].reshape(2, -1)
+
+            # Union-find over nodes numbered by rank: hook higher roots to lower ones, then flatten.
+            best = np.arange(len(nodes))
+            while (best[pairs[0]] != best[pairs[1]]).any():
+                np.minimum.at(best, best[pairs].max(axis=0), best[pairs].min(axis=0))
+                while (best[best] != best).any():
+                    best = best[best]
+            yield pa.record_batch(
+                {"node": nodes, "rank": ranks[order][best], "leader": nodes.take(best)}
+            )
+
+    ranked = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in ("a", "b")])
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
+        ranked.mapInArrow(propose, "node string, rank bigint, leader string")
         .groupBy("node")
-        .agg(F.min("best")["node"].alias("leader"))
+        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
     )
 
 
@@ -71,7 +101,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """Group the nodes that two columns of undirected links connect.
+    """Group the names that two columns of undirected links connect.
 
     Returns ``(node, group_name, group_size)``, where a group is named after its smallest node.
 
@@ -99,6 +129,28 @@ def connected_groups(links: DataFrame) -> DataFrame:
         return materialize(lookup(roots, "leader", groups).drop("leader"))
 
 
+def _numbered_nodes(weights: DataFrame) -> DataFrame:
+    """Each node with the weight of its ``outgoing`` links and a cheap ``id`` to join on."""
+    ends = F.stack(F.lit(2), "source", "count", "target", F.lit(0).cast("long"))
+    return (
+        weights.select(ends.alias("node", "outgoing"))
+        .groupBy("node")
+        .agg(F.sum("outgoing").alias("outgoing"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _link_shares(weights: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links between node ids, each with its ``share`` of the weight that leaves its source."""
+    hot = HotKeys(weights, ["source", "target"])
+    from_ids = lookup(weights, "source", nodes, hot).select(
+        F.col("id").alias("source"), "target", (F.col("count") / F.col("outgoing")).alias("share")
+    )
+    return lookup(from_ids, "target", nodes, hot).select(
+        "source", F.col("id").alias("target"), "share"
+    )
+
+
 def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """``(node, rating)`` after some steps of PageRank over two columns, source and target.
 
@@ -110,31 +162,18 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     """
     with Scratch(links.sparkSession) as scratch:
         weights = scratch.save(links.toDF("source", "target").groupBy("source", "target").count())
-        ends = F.stack(F.lit(2), "source", "count", "target", F.lit(0).cast("long"))
-        nodes, node_count = scratch.save_and_measure(
-            weights.select(ends.alias("node", "outgoing"))
-            .groupBy("node")
-            .agg(F.sum("outgoing").alias("outgoing")),
-            F.count("*"),
-        )
-        hot = HotKeys(weights, ["source"])
-        shares = scratch.save(
-            lookup(weights, "source", nodes, hot).select(
-                "source", "target", (F.col("count") / F.col("outgoing")).alias("share")
-            )
-        )
+        nodes, node_count = scratch.save_and_measure(_numbered_nodes(weights), F.count("*"))
+        shares = scratch.save(_link_shares(weights, nodes))
 
         even_share = 1 / max(node_count, 1)
-        floor, inflows = even_share, nodes.select("node", F.lit(0.0).alias("inflow"))
-        received = damping * F.coalesce("inflow", F.lit(0.0))
-        with RepeatedLookup(shares, "source", hot) as sources:
+        floor, inflows = even_share, nodes.select("id", F.lit(0.0).alias("inflow"))
+        received = damping * F.zeroifnull("inflow")
+        with RepeatedLookup(shares, "source") as sources:
             for _ in range(steps):
-                flows = (
-                    sources.into(inflows)
-                    .groupBy("target")
-                    .agg(F.sum(F.col("share") * (floor + received)).alias("inflow"))
-                )
-                inflows, flowed = scratch.save_and_measure(flows, F.sum("inflow"))
-                floor = (1 - damping * (flowed or 0)) * even_share
-        rated = lookup(nodes, "node", inflows, NO_HOT_KEYS)
+                # The floor stays outside the sums so that every step reuses their compiled code.
+                inflow = floor * F.sum("share") + F.sum(F.col("share") * received)
+                flows = sources.into(inflows).groupBy("target").agg(inflow.alias("inflow"))
+                inflows, flowed = scratch.save_and_measure(flows, F.zeroifnull(F.sum("inflow")))
+                floor = (1 - damping * flowed) * even_share
+        rated = lookup(nodes, "id", inflows, NO_HOT_KEYS)
         return materialize(rated.select("node", (floor + received).alias("rating")))

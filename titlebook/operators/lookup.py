@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from titlebook.operators.sizing import fits_broadcast
 from titlebook.operators.sketches import frequent_values
 from titlebook.session import shuffle_partitions
 
@@ -20,12 +21,6 @@ _SALT = "_lookup_salt"
 _COPY = "_lookup_copy"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size of a table is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 class HotKeys:
     """The values, null among them, that dominate some columns.
 
@@ -58,7 +53,7 @@ NO_HOT_KEYS = HotKeys()
 def _keyed(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The table with its key in the type of the rows' key, so that equal keys hash alike."""
     key, *values = table.columns
-    return table.select(F.col(key).cast(rows.schema[column].dataType).alias(_KEY), *values)
+    return table.select(F.col(key).try_cast(rows.schema[column].dataType).alias(_KEY), *values)
 
 
 def _plain_join(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:

@@ -32,10 +32,11 @@ def one_edit_pairs(names: DataFrame, known_names: DataFrame) -> DataFrame:
         side.toDF("text").withColumn("id", F.xxhash64("text")) for side in (names, known_names)
     )
 
-    filed_under = F.when(inside, _signature(at, shortened)).otherwise(_signature(F.lit(_WHOLE), text))
+    opened = _signature(at, shortened)
+    filed_under = F.when(inside, opened).otherwise(_signature(F.lit(_WHOLE), text))
     filed = _positions(right).select(F.col("id").alias("known_id"), filed_under.alias("signature"))
     inserted = F.array(_signature(at, text))
-    replaced_or_deleted = F.array(_signature(at, shortened), _signature(F.lit(_WHOLE), shortened))
+    replaced_or_deleted = F.array(opened, _signature(F.lit(_WHOLE), shortened))
     edits = F.when(inside, F.concat(inserted, replaced_or_deleted)).otherwise(inserted)
     sought = _positions(left).select("id", F.explode(edits).alias("signature"))
 

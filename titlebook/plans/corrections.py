@@ -9,7 +9,7 @@ from titlebook.operators.corrections import (
     signed_changes,
     winning_corrections,
 )
-from titlebook.operators.counts import COUNT_KEYS, count_titles, net_counts
+from titlebook.operators.counts import COUNT_KEYS, net_counts, partial_titles
 from titlebook.operators.results import having
 from titlebook.plans.loading import new_batches
 from titlebook.rules import Rules
@@ -44,8 +44,8 @@ class ResultsTable:
 
     def merge(self, corrections: DataFrame) -> None:
         """Merge each batch of corrections that is new to the table, in ascending order."""
-        for number, batch in new_batches(corrections, self._changes):
-            self._changes.merge(number, batch)
+        for number in new_batches(corrections, self._changes):
+            self._changes.merge(number, corrections.where(F.col("batch_no") == number))
 
     def read(self) -> DataFrame:
         base = self._base.spark.read.schema(FINALS).parquet(self._base.path)
@@ -63,7 +63,7 @@ class CorrectedCounts:
         self._changes = _open_changes(spark, path)
 
     def _count(self, rows: DataFrame, weight: str | None = None) -> DataFrame:
-        return count_titles(having(rows, self._rules.entity), self._rules, weight)
+        return partial_titles(having(rows, self._rules.entity), self._rules, weight)
 
     def initialise(self) -> None:
         """Store the counts of the uncorrected results, unless that was done before."""
@@ -72,12 +72,11 @@ class CorrectedCounts:
 
     def merge(self, batch: int | str, corrections: DataFrame) -> None:
         """Take back the titles of the rows that a batch displaces, and credit its new rows."""
-        if not self._counts.has(batch):
-            in_force = self._changes.read().join(
-                corrections.select("result_id").distinct(), "result_id", "left_semi"
-            )
-            winners = winning_corrections(in_force.unionByName(corrections))
-            differences = signed_changes(apply_corrections(self._results, in_force), winners)
+        counted = set(self._counts.batches())
+        if unfinished := counted - {UNCORRECTED, batch, *self._changes.batches()}:
+            raise RuntimeError(f"batch {unfinished.pop()} was left unfinished; offer it again")
+        if batch not in counted:
+            differences = signed_changes(self._results, self._changes.read(), corrections)
             self._counts.merge(batch, self._count(differences, weight=CHANGE))
         # Last, because the differences need the changes as they were before this batch.
         self._changes.merge(batch, corrections)

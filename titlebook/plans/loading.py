@@ -1,31 +1,26 @@
 """Loading deliveries of raw lines into stored tables. Offering a batch again changes nothing."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlebook.operators.cleanse import clean
-from titlebook.operators.counts import COUNT_KEYS, count_titles
+from titlebook.operators.counts import COUNT_KEYS, partial_titles
 from titlebook.operators.lookup import HotKeys
 from titlebook.rules import Rules
 from titlebook.schemas import INT, LONG, RAW_LINE, RESULT_FIELDS, STRING, table_schema
 from titlebook.session import shuffle_partitions
 from titlebook.sources.text import OnError, parse_lines
 from titlebook.storage.tables import BatchTable, SnapshotTable
+from titlebook.storage.workspace import Scratch
 
 CLEANED_TABLE = table_schema(line_id=LONG, batch_no=INT, **RESULT_FIELDS, conference=STRING)
 COUNT_TABLE = table_schema(champion=STRING, conference=STRING, titles=LONG, last_batch=INT)
 
 
-def new_batches(
-    rows: DataFrame, table: BatchTable | SnapshotTable
-) -> Iterator[tuple[int, DataFrame]]:
-    """Each ``batch_no`` that a table has not taken yet, in ascending order, with its rows."""
-    offered = sorted(row.batch_no for row in rows.select("batch_no").distinct().collect())
-    for number in offered:
-        if not table.has(number):
-            yield number, rows.where(F.col("batch_no") == number)
+def new_batches(rows: DataFrame, table: BatchTable | SnapshotTable) -> list[int]:
+    """The values of ``batch_no`` that a table has not taken yet, in ascending order."""
+    offered = rows.select("batch_no").distinct().collect()
+    return sorted(row.batch_no for row in offered if not table.has(row.batch_no))
 
 
 def open_cleaned_table(spark: SparkSession, path: str) -> BatchTable:
@@ -35,20 +30,22 @@ def open_cleaned_table(spark: SparkSession, path: str) -> BatchTable:
 
 def load_cleaned_table(
     lines: DataFrame, rules: Rules, path: str, on_error: OnError = "fail"
-) -> DataFrame:
-    """Clean the new batches of ``(line_id, batch_no, line)`` rows into a table, and return it.
+) -> list[int]:
+    """Clean the new batches of ``(line_id, batch_no, line)`` rows into a table and name them.
 
     A ``line_id`` that was delivered several times in its batch is stored once.
     """
     spark = lines.sparkSession
     table = open_cleaned_table(spark, path)
-    for number, batch in new_batches(lines, table):
-        results = parse_lines(batch.select("line_id", "line"), RAW_LINE, on_error)
-        cleaned = clean(results.dropDuplicates(["line_id"]), rules, HotKeys(results, rules.names))
-        # Ranges give each task few seasons to write, and spread a large season over many tasks.
-        by_season = cleaned.repartitionByRange(shuffle_partitions(spark), "season", "line_id")
-        table.append(number, by_season)
-    return table.read()
+    if numbers := new_batches(lines, table):
+        results = parse_lines(lines.where(F.col("batch_no").isin(numbers)), RAW_LINE, on_error)
+        distinct = results.dropDuplicates(["batch_no", "line_id"])
+        cleaned = clean(distinct, rules, HotKeys(results, rules.names))
+        # Ranges give each task few folders to write, and spread a large season over many tasks.
+        table.append(
+            cleaned.repartitionByRange(shuffle_partitions(spark), "batch_no", "season", "line_id")
+        )
+    return numbers
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -64,13 +61,18 @@ def open_count_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def upsert_title_counts(
     lines: DataFrame, rules: Rules, path: str, on_error: OnError = "fail"
-) -> DataFrame:
-    """Add the new batches of ``(batch_no, line)`` rows to stored counts, and return those.
+) -> list[int]:
+    """Add the new batches of ``(batch_no, line)`` rows to the stored counts and name them.
 
-    Earlier batches are never counted again: a merge reads only its batch and the stored counts.
+    The new batches are counted in one pass and then merged one by one. Earlier batches are never
+    counted again.
     """
     table = open_count_table(lines.sparkSession, path)
-    for number, batch in new_batches(lines, table):
-        counts = count_titles(parse_lines(batch, RAW_LINE, on_error), rules)
-        table.merge(number, counts.withColumn("last_batch", F.lit(number)))
-    return table.read()
+    if numbers := new_batches(lines, table):
+        results = parse_lines(lines.where(F.col("batch_no").isin(numbers)), RAW_LINE, on_error)
+        partials = partial_titles(results, rules, by=["batch_no"])
+        with Scratch(lines.sparkSession) as scratch:
+            counted = scratch.save(partials.withColumnRenamed("batch_no", "last_batch"))
+            for number in numbers:
+                table.merge(number, counted.where(F.col("last_batch") == number))
+    return numbers

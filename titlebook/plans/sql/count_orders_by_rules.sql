@@ -27,6 +27,10 @@ tagged AS (
         END AS tag
     FROM renamed
 )
-SELECT entity, tag, count(*) AS records, CASE tag WHEN 'E' THEN 0 WHEN 'W' THEN 1 ELSE 2 END AS bucket
+SELECT
+    entity,
+    tag,
+    count(*) AS records,
+    CASE tag WHEN 'E' THEN 0 WHEN 'W' THEN 1 ELSE 2 END AS bucket
 FROM tagged
 GROUP BY entity, tag

@@ -40,7 +40,7 @@ def distinct_winners(summaries: DataFrame) -> DataFrame:
         .when(F.grouping("decade") == 0, "decade")
         .otherwise("all")
     )
-    period = F.coalesce("season", "decade", F.lit(0))
+    period = F.when(F.col("level") == "all", 0).otherwise(F.coalesce("season", "decade"))
     return (
         summaries.withColumn("decade", decade_of(F.col("season")))
         .rollup("decade", "season")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from titlebook.functions.series import WINS_NEEDED, days_spanned, decade_of, games_played
 from titlebook.operators.cleanse import rename
-from titlebook.operators.counts import count_by, count_titles, merge_counts
+from titlebook.operators.counts import count_by, merge_counts, partial_titles
 from titlebook.operators.lookup import NO_HOT_KEYS, HotKeys
 from titlebook.operators.results import having, latest_reports
 from titlebook.rules import EAST, WEST, Aliases, Rules
@@ -30,7 +30,7 @@ def conference_balance_by_season(results: DataFrame, rules: Rules) -> DataFrame:
     ]
     east, west = F.col("east"), F.col("west")
     return (
-        count_titles(recent, rules, per_period=True)
+        partial_titles(recent, rules, by=["season"])
         .groupBy("season")
         .agg(*sides)
         .withColumn("east_share", F.try_divide(east, east + west))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from titlebook.functions.keys import split_key
 from titlebook.operators.cleanse import clean, rename
-from titlebook.operators.counts import COUNT_KEYS, count_titles, project_key
+from titlebook.operators.counts import COUNT_KEYS, partial_titles, project_key
 from titlebook.operators.results import having
 from titlebook.rules import AREAS, BUCKETS, EAST, WEST, Aliases, Rules
 from titlebook.schemas import CLEANED_LINE, RAW_LINE
@@ -109,8 +109,8 @@ def titles_from_all_sources(
     Malformed lines are left out, and the archive keeps the names and tags that it has.
     """
     sources = {
-        "from_finals": count_titles(having(results, "champion"), rules),
-        "from_raw": count_titles(parse_lines(raw_lines, RAW_LINE, "drop"), rules),
+        "from_finals": partial_titles(having(results, "champion"), rules),
+        "from_raw": partial_titles(parse_lines(raw_lines, RAW_LINE, "drop"), rules),
         "from_archive": project_key(parse_lines(cleaned_lines, CLEANED_LINE, "drop")),
     }
     labelled = [counts.withColumn("source", F.lit(name)) for name, counts in sources.items()]

@@ -14,7 +14,9 @@ grouped AS (
     GROUP BY node
 )
 SELECT
-    coalesce(group_name, champion) AS franchise, coalesce(group_size, 1) AS names, count(*) AS titles
+    coalesce(group_name, champion) AS franchise,
+    coalesce(group_size, 1) AS names,
+    count(*) AS titles
 FROM finals
 LEFT JOIN grouped ON champion = node
 WHERE champion IS NOT NULL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlebook.operators.cleanse import rename
-from titlebook.operators.counts import count_titles, merge_counts, route_bucket
+from titlebook.operators.counts import count_titles, merge_counts, partial_titles, route_bucket
 from titlebook.operators.lookup import NO_HOT_KEYS
 from titlebook.operators.results import appearances, as_pairs, having, latest_reports, meetings
 from titlebook.rules import AREAS, Aliases, Rules
@@ -12,8 +12,8 @@ from titlebook.rules import AREAS, Aliases, Rules
 
 def titles_per_area(results: DataFrame, rules: Rules) -> DataFrame:
     """``(area, champion, titles)`` for the results that name a champion."""
-    counts = count_titles(having(results, "champion"), rules)
-    return merge_counts(route_bucket(counts, AREAS), ["area", "champion"])
+    partials = partial_titles(having(results, "champion"), rules)
+    return merge_counts(route_bucket(partials, AREAS), ["area", "champion"])
 
 
 def titles_deduplicated(results: DataFrame, rules: Rules) -> DataFrame:

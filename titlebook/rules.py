@@ -52,7 +52,7 @@ class Rules:
 
     @property
     def era(self) -> Column:
-        """The period cut down to all that cleaning asks of it: the cut-off if reached, else null."""
+        """All that cleaning needs to know of a period: the cut-off if reached, else null."""
         return F.when(self.eligible, F.lit(self.cutoff)).alias(self.period)
 
     def entity_only(self) -> "Rules":

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from titlebook.functions.keys import parse_count, split_key
 from titlebook.rules import NAMED, NUMBERED, CountLayout
-from titlebook.schemas import INT, STRING, table_schema
+from titlebook.schemas import INT, STRING
 
 # Other sites count in 32 bits, and these jobs in 64.
 DELIVERED_DIGITS = 10
@@ -66,9 +66,10 @@ def scan_counts(spark: SparkSession, path: str, layout: CountLayout) -> DataFram
     """A written count folder as ``champion, conference, titles``, route and the ``line`` itself."""
     route = layout.routes.column
     route_type = INT if isinstance(layout.routes.default, int) else STRING
-    records = spark.read.schema(table_schema(line=STRING, **{route: route_type})).text(
-        path, lineSep=layout.terminator
-    )
+    written = spark.read.text(path, lineSep=layout.terminator)
+    # An output without any counts has no route folders to take the column from.
+    folder = F.col(route) if route in written.columns else F.lit(None)
+    records = written.select(F.col("value").alias("line"), folder.cast(route_type).alias(route))
     parsed = parse_count(F.col("line"), layout.separator, WRITTEN_DIGITS)
     return _as_counts(records, parsed, route, "line").select(
         "champion", "conference", "titles", route, "line"

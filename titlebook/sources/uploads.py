@@ -60,8 +60,9 @@ def upload_lines(uploads: DataFrame, block_size: int = BLOCK_CHARACTERS) -> Data
     remain visible.
     """
     lines = F.posexplode_outer(F.split("block", "\n")).alias("offset", "line")
+    line_no = F.col("first_line") + F.zeroifnull("offset")
     return (
         _text_blocks(uploads, block_size)
         .select("file_id", "first_line", lines)
-        .select("file_id", (F.col("first_line") + F.col("offset")).alias("line_no"), "line")
+        .select("file_id", line_no.alias("line_no"), "line")
     )

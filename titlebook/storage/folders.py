@@ -73,6 +73,11 @@ class OwnFolder(Location):
         self._files.delete(self._handle, True)
 
 
+def new_attempt(folder: Location, label: str) -> OwnFolder:
+    """A place inside a folder where output can be put together out of sight of readers."""
+    return OwnFolder.under(folder / ATTEMPTS, label)
+
+
 def publish(target: Location, write: Callable[[str], object]) -> OwnFolder:
     """Let ``write`` fill a hidden folder, then give that folder the name ``target``.
 
@@ -83,7 +88,7 @@ def publish(target: Location, write: Callable[[str], object]) -> OwnFolder:
     if target.exists():
         raise FileExistsError(target.path)
     parent, name = posixpath.split(target.path)
-    attempt = OwnFolder.under(Location(target.spark, posixpath.join(parent, ATTEMPTS)), name)
+    attempt = new_attempt(Location(target.spark, parent or "."), name)
     write(attempt.path)
     attempt.move_to(target)
     return OwnFolder(target.spark, target.path)

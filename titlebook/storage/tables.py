@@ -1,7 +1,7 @@
 """Parquet tables that take each batch exactly once.
 
-Both kinds change by publishing one complete folder, so a job that stops halfway leaves the table
-as it was. Each table expects a single writer.
+Both kinds change only by gaining a complete folder, so a job that stops halfway leaves no part of
+a batch in view. Each table expects a single writer.
 """
 
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from titlebook.storage.folders import Location, OwnFolder, publish
+from titlebook.storage.folders import Location, OwnFolder, new_attempt, publish
 
 SNAPSHOT_PREFIX = "snapshot-"
 BATCH_LIST = "_batches.json"
@@ -38,22 +38,20 @@ class BatchTable:
         self.location = Location(spark, path)
         self.schema = schema
         self._batch_column = batch_column
-        self._partition_by = list(partition_by)
-
-    def _folder_of(self, batch: int) -> Location:
-        return self.location / f"{self._batch_column}={batch}"
+        self._partition_by = partition_by
 
     def has(self, batch: int) -> bool:
-        return self._folder_of(batch).exists()
-
-    def append(self, batch: int, rows: DataFrame) -> bool:
-        """Store a batch unless it is there already. Returns whether the table changed."""
-        if self.has(batch):
-            return False
-        stored = [name for name in self.schema.names if name != self._batch_column]
-        writer = rows.select(*stored).write.partitionBy(self._partition_by)
-        publish(self._folder_of(batch), writer.parquet)
-        return True
+        return (self.location / f"{self._batch_column}={batch}").exists()
+
+    def append(self, rows: DataFrame) -> None:
+        """Store whole batches, in one pass however many there are. Known batches are ignored."""
+        attempt = new_attempt(self.location, "batches")
+        writer = rows.to(self.schema).write.partitionBy(self._batch_column, *self._partition_by)
+        writer.parquet(attempt.path)
+        for name in attempt.children():
+            if name.startswith(f"{self._batch_column}=") and not (self.location / name).exists():
+                (attempt / name).move_to(self.location / name)
+        attempt.remove()
 
     def read(self) -> DataFrame:
         spark = self.location.spark

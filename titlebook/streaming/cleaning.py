@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from titlebook.operators.cleanse import clean
+from titlebook.operators.cleanse import clean, prepare
 from titlebook.rules import Rules
 from titlebook.schemas import LONG, RAW_LINE, RESULT_FIELDS, STRING, table_schema
 from titlebook.sources.text import inspect_lines
@@ -29,10 +29,11 @@ def stream_clean_results(
     """Append a stream of ``(line_id, line)`` to a cleaned table or, if malformed, a quarantine."""
     cleaned = open_cleaned(lines.sparkSession, path)
     quarantine = open_quarantine(lines.sparkSession, path)
+    rules = prepare(rules)
 
     def store(batch: DataFrame, number: int) -> None:
-        inspected = inspect_lines(batch, RAW_LINE)
-        cleaned.append(number, clean(inspected.where(F.col("reason").isNull()), rules))
-        quarantine.append(number, inspected.where(F.col("reason").isNotNull()))
+        inspected = inspect_lines(batch, RAW_LINE).withColumn("delivery", F.lit(number))
+        cleaned.append(clean(inspected.where(F.col("reason").isNull()), rules))
+        quarantine.append(inspected.where(F.col("reason").isNotNull()))
 
     return for_each_delivery(lines.select("line_id", "line"), path, store, interval)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from titlebook.operators.cleanse import clean
+from titlebook.operators.cleanse import clean, prepare
+from titlebook.operators.lookup import HotKeys
 from titlebook.operators.results import having
 from titlebook.rules import FIRST_CONFERENCE_SEASON, Rules
 from titlebook.schemas import DATE, INT, LONG, RAW_LINE, STRING, table_schema
@@ -64,6 +65,9 @@ def stream_reigning_champions(
         "league_id", "result_id", "season", "champion"
     )
     table = open_reigning_champions(results.sparkSession, path)
-    return fold_into(
-        decided, table, lambda batch: clean(_latest_per_league(batch), rules.entity_only()), interval
-    )
+    rules = prepare(rules.entity_only())
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        return clean(_latest_per_league(batch), rules, HotKeys(batch, rules.names))
+
+    return fold_into(decided, table, summarise, interval)

@@ -1,11 +1,13 @@
 """Live title counts. Each equals the batch count, whatever the order of arrival or restarts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from titlebook.operators.cleanse import filter_since
-from titlebook.operators.counts import COUNT_KEYS, count_titles, merge_counts, project_key
+from titlebook.operators.cleanse import filter_since, prepare
+from titlebook.operators.counts import COUNT_KEYS, merge_counts, partial_titles, project_key
 from titlebook.plans.corrections import CorrectedCounts
 from titlebook.rules import FIRST_CONFERENCE_SEASON, NAMED, Rules
 from titlebook.schemas import CLEANED_LINE, LONG, RAW_LINE, STRING, TITLE_COUNTS, table_schema
@@ -56,7 +58,7 @@ def stream_title_counts(
     """Keep the table of :func:`open_title_counts` current from a stream of raw lines."""
     results = parse_lines(lines, RAW_LINE, on_error).select(rules.period, rules.entity)
     table = open_title_counts(lines.sparkSession, path)
-    return fold_into(results, table, lambda batch: count_titles(batch, rules), interval)
+    return fold_into(results, table, partial(partial_titles, rules=prepare(rules)), interval)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def stream_corrected_titles(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the :class:`CorrectedCounts` of some results right from a stream of corrections."""
-    counts = CorrectedCounts(results, rules, path)
+    counts = CorrectedCounts(results, prepare(rules), path)
     counts.initialise()
     return for_each_delivery(
         corrections, path, lambda batch, number: counts.merge(number, batch), interval
