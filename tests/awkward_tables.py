@@ -50,6 +50,9 @@ ALIASES = {
 MEMBERS = [
     *[(team, "E", 0) for team in ["a", "a", "Both", "", "Older", "\U00020bb7队", "Ｚ队"]],
     *[(team, "W", 1) for team in ["Both", "Pool", " a", "a b", "Self", "a\t7"]],
+    ("a", "W", -1),
+    ("a b", "Central", 0),
+    ("null", "Central", 0),
 ]
 
 

@@ -80,7 +80,7 @@ def test_hidden_aliases_are_suggested_again(medium):
     suggestions = suggest_missing_aliases(
         medium["finals"], alias_table(aliases), medium["conference_members"]
     ).collect()
-    suggested = {row.old_name: row.new_name for row in suggestions}
+    suggested = {row.old_name: {row.new_name, row.cleaned_name} for row in suggestions}
     assert len(suggested) == len(suggestions)
     assert not suggested.keys() & aliases.keys()
     assert all(row.last_season < row.first_season for row in suggestions)
@@ -88,8 +88,8 @@ def test_hidden_aliases_are_suggested_again(medium):
     sides = medium["finals"].select("champion", "runner_up").collect()
     played = Counter(name for row in sides for name in row)
     findable = [old for old, new in hidden.items() if min(played[old], played[new]) >= 5]
-    assert mean(suggested.get(old) == hidden[old] for old in findable) >= 0.5
-    assert mean(suggested[old] == hidden[old] for old in suggested.keys() & hidden.keys()) >= 0.7
+    assert mean(hidden[old] in suggested.get(old, ()) for old in findable) >= 0.7
+    assert mean(hidden[old] in suggested[old] for old in suggested.keys() & hidden.keys()) >= 0.8
 
 
 @pytest.mark.parametrize("data", ["awkward", "empty"])

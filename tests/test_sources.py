@@ -119,10 +119,11 @@ def test_uploads_give_their_numbered_lines_at_any_block_size(awkward, block_size
     assert bag(upload_lines(uploads, block_size)) == bag(expected)
 
 
-def test_count_files_of_both_layouts_are_read_once():
+@pytest.mark.parametrize("chunk_size", [1, 3, 100])
+def test_count_files_of_both_layouts_are_read_once(chunk_size):
     named = (1, 1, "areaEast.txt", "A,E  2\n  B,W  3\n \n cut\n A,E  2")
     numbered = (2, 1, "part-r-00002", "a  b\t9999999999\n\t0\nC\t-1\n")
-    assert bag(scan_count_files(frame(COUNT_FILES, [named, numbered, named]))) == bag(
+    assert bag(scan_count_files(frame(COUNT_FILES, [named, numbered, named]), chunk_size)) == bag(
         [
             (1, 1, "A", "E", 2),
             (1, 2, " B", "W", 3),

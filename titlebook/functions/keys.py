@@ -1,7 +1,5 @@
 """The composite key of a count, and the text record that carries it."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ def parse_count(record: Column, separator: str, max_digits: int) -> Column:
 
     The count follows the last separator, so a key may itself hold separators.
     """
-    pattern = rf"{re.escape(separator)}([0-9]{{1,{max_digits}}})\z"
-    digits = F.regexp_extract(record, pattern, 1)
+    digits = F.substring_index(record, separator, -1)
     key = F.left(record, F.length(record) - F.length(digits) - len(separator))
-    return F.when(digits != "", F.struct(key.alias("key"), digits.cast("long").alias("count")))
+    valid = (digits != record) & digits.rlike(rf"\A[0-9]{{1,{max_digits}}}\z")
+    return F.when(valid, F.struct(key.alias("key"), digits.try_cast("long").alias("count")))

@@ -9,7 +9,7 @@ from titlebook.operators.counts import count_by
 from titlebook.rules import NAMED, NUMBERED
 from titlebook.schemas import CLEANED_LINE
 from titlebook.sinks.lines import cleaned_line
-from titlebook.sources.counts import delivered_records, parse_delivered
+from titlebook.sources.counts import parse_delivered, record_chunks
 from titlebook.sources.tables import Tables
 from titlebook.sources.text import parse_lines
 
@@ -75,10 +75,9 @@ def compose_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take apart every distinct key of the delivered count files."""
     name = F.col("file_name")
-    records = F.explode(delivered_records(name, F.col("content")))
     return (
-        Tables(spark, data_dir)["count_files"]
-        .select(name, records.alias("record"))
+        record_chunks(Tables(spark, data_dir)["count_files"])
+        .select(name, F.explode("records").alias("record"))
         .select(parse_delivered(name, F.col("record"))["key"].alias("count_key"))
         .dropna()
         .distinct()

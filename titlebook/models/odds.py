@@ -19,12 +19,18 @@ STEP_SIZE = 0.75
 LONGEST_STEP = 1.5
 # No final is ever certain.
 LEAST_CHANCE = 1e-6
+SUM_RESOLUTION = 1e-6
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def _repeatable_sum(value: Column) -> Column:
+    """A sum in fixed point, which unlike a floating one does not depend on the order of rows."""
+    return F.sum(F.rint(value / SUM_RESOLUTION).cast("long")) * SUM_RESOLUTION
+
+
 def win_chance(strength: Column, other: Column) -> Column:
     return _clamp(1 / (1 + F.exp(other - strength)), LEAST_CHANCE, 1 - LEAST_CHANCE)
 
@@ -43,8 +49,9 @@ def _improved(pairs: DataFrame) -> DataFrame:
     """One damped Newton step for every team, holding its opponents' strengths fixed."""
     strength = F.col("team_strength")
     chance = win_chance(strength, F.col("opponent_strength"))
-    slope = F.sum(F.col("wins") - F.col("games") * chance) - PRIOR_PRECISION * F.max(strength)
-    curvature = F.sum(F.col("games") * chance * (1 - chance)) + PRIOR_PRECISION
+    expected_wins = F.col("games") * chance
+    slope = _repeatable_sum(F.col("wins") - expected_wins) - PRIOR_PRECISION * F.max(strength)
+    curvature = _repeatable_sum(expected_wins * (1 - chance)) + PRIOR_PRECISION
     step = _clamp(STEP_SIZE * slope / curvature, -LONGEST_STEP, LONGEST_STEP)
     return pairs.groupBy("team").agg((F.max(strength) + step).alias("strength"))
 

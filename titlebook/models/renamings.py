@@ -2,22 +2,27 @@
 
 A renamed team vanishes, and soon a new name appears in its leagues, against its opponents and with
 its players. Each of those *witnesses* votes for one successor: the next newcomer that it meets
-after the old name's last season. The work is thus linear in the results, and no two names are
-compared just because they share a league.
+after the old name's last season. A league votes a second time, among names with the same nickname.
+The work is thus linear in the results, and no two names are compared just because they share a
+league.
 
 A logistic regression then weighs the evidence for every pair that got a vote. It learns from the
 names whose fate is known: those with an alias were renamed, and those on a roster were not.
 """
 
+from itertools import permutations
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from titlebook.operators.cleanse import tag_by_lookup, unique_aliases
+from titlebook.operators.cleanse import unique_aliases
+from titlebook.operators.counts import count_by
 from titlebook.operators.lookup import NO_HOT_KEYS, HotKeys, lookup
-from titlebook.operators.results import SIDES, having
+from titlebook.operators.results import SIDES, appearances, having
+from titlebook.operators.sizing import spread_if_small
 from titlebook.schemas import INT, LONG, STRING, table_schema
 from titlebook.storage.tables import empty_table
 from titlebook.storage.workspace import Scratch, materialize
@@ -25,6 +30,7 @@ from titlebook.storage.workspace import Scratch, materialize
 SUGGESTIONS = table_schema(
     old_name=STRING,
     new_name=STRING,
+    cleaned_name=STRING,
     probability=DoubleType(),
     last_season=INT,
     first_season=INT,
@@ -40,111 +46,149 @@ NICKNAME_ENDING = 3
 SKETCH_BITS = 8
 
 
-def _sightings(results: DataFrame) -> DataFrame:
-    """Each side of each final, with the company that it was seen in."""
-    player = F.nullif("mvp", F.lit(""))
-    sides = F.stack(F.lit(2), *SIDES, player, *reversed(SIDES), F.lit(None))
-    sighted = results.select(
-        "season", F.col("league_id").alias("leagues"), sides.alias("name", "opponents", "players")
-    )
-    return having(sighted, "name")
+def _nickname(name: str | Column) -> Column:
+    return F.right(name, F.lit(NICKNAME_ENDING))
 
 
-def _profiles(sightings: DataFrame, aliases: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per name that was seen more than once; a single sighting is usually a typing slip."""
-    profiles = (
-        sightings.groupBy("name")
+def _careers(results: DataFrame, aliases: DataFrame, members: DataFrame) -> DataFrame:
+    """When each name was in use, and what the dictionaries say about it.
+
+    A name that was seen only once and is in no dictionary is most likely a slip, and is left out.
+    """
+    careers = (
+        appearances(results, "season")
+        .groupBy("team")
         .agg(
             F.count("*").alias("finals"),
             F.min("season").alias("first_season"),
             F.max("season").alias("last_season"),
-            *[F.theta_sketch_agg(kind, SKETCH_BITS).alias(kind) for kind in COMPANY],
         )
-        .where(F.col("finals") > 1)
     )
-    successors = unique_aliases(aliases).withColumnRenamed("new_name", "successor")
-    profiles = lookup(profiles, "name", successors, NO_HOT_KEYS)
-    return tag_by_lookup(profiles, "name", members, hot=NO_HOT_KEYS)
+    for table in (
+        unique_aliases(aliases).withColumnRenamed("new_name", "successor"),
+        count_by(aliases, ["new_name"], "predecessors"),
+        count_by(members, ["team"], "listings"),
+    ):
+        careers = lookup(careers, "team", table, NO_HOT_KEYS)
+    fate_is_known = F.col("successor").isNotNull() | F.col("listings").isNotNull()
+    return careers.withColumns({"id": F.xxhash64("team"), "known": fate_is_known}).where(
+        (F.col("finals") > 1) | F.col("known")
+    )
 
 
-def _acquaintances(sightings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each witness with each name that it knows, and that name's first and last season."""
-    witnesses = [
-        *[F.when(F.col(kind).isNotNull(), F.xxhash64(F.lit(kind), kind)) for kind in COMPANY],
-        F.xxhash64("leagues", F.right("name", F.lit(NICKNAME_ENDING))),
-    ]
-    known = sightings.select("name", F.explode(F.array_compact(F.array(*witnesses))).alias("witness"))
-    careers = profiles.select("name", "first_season", "last_season")
-    hot = HotKeys(sightings, ["name"])
-    return having(lookup(known.distinct(), "name", careers, hot), "first_season")
+def _company(results: DataFrame, careers: DataFrame) -> DataFrame:
+    """Each name's distinct witnesses of each ``kind``, with the name's first and last season."""
+
+    def seen_with(team: str, kind: str, *witness: str | Column) -> Column:
+        hashed = F.xxhash64(F.lit(kind), *witness).alias("witness")
+        return F.struct(F.xxhash64(team).alias("id"), F.lit(kind).alias("kind"), hashed)
 
+    encounters = [F.when(F.col("mvp") != "", seen_with("champion", "players", "mvp"))]
+    for team, opponent in permutations(SIDES):
+        encounters += [
+            seen_with(team, "leagues", "league_id"),
+            seen_with(team, "namesakes", "league_id", _nickname(team)),
+            F.when(F.col(opponent).isNotNull(), seen_with(team, "opponents", opponent)),
+        ]
+    distinct = results.select(F.inline(F.array(*encounters))).distinct()
+    hot = HotKeys(results.select(*[F.xxhash64(side).alias(side) for side in SIDES]), SIDES)
+    dated = lookup(distinct, "id", careers.select("id", "first_season", "last_season"), hot)
+    return having(dated, "first_season")
 
-def _votes(acquaintances: DataFrame) -> DataFrame:
-    """``(old_name, new_name, votes)``: how many witnesses met the new name next after the old.
+
+def _votes(company: DataFrame) -> DataFrame:
+    """``(old_id, new_id, votes)``: how many witnesses met the new name next after the old.
 
     Among newcomers of the same season each witness draws its own lot, which shares the votes out.
+    A witness's timeline has one row per season, however many names it knows.
     """
-    lot = F.xxhash64("witness", "name")
-    events = F.stack(F.lit(2), "first_season", "name", "last_season", F.lit(None))
+    lot = F.when(F.col("id").isNotNull(), F.xxhash64("witness", "id"))
+    events = F.stack(F.lit(2), "first_season", "id", "last_season", F.lit(None))
     timeline = (
-        acquaintances.select("witness", events.alias("season", "name"))
+        company.select("witness", events.alias("season", "id"))
         .groupBy("witness", "season")
-        .agg(F.min_by("name", F.when(F.col("name").isNotNull(), lot)).alias("newcomer"))
-    )
-    later = Window.partitionBy("witness").orderBy(F.desc("season"))
-    next_newcomer = F.last("newcomer", ignorenulls=True).over(
-        later.rowsBetween(Window.unboundedPreceding, -1)
+        .agg(F.min_by("id", lot).alias("newcomer"))
     )
+    backwards = Window.partitionBy("witness").orderBy(F.desc("season"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     ballots = timeline.select(
-        F.struct("witness", "season").alias("moment"), next_newcomer.alias("new_name")
-    )
-    departures = acquaintances.select(
-        F.col("name").alias("old_name"), F.struct("witness", "last_season").alias("moment")
+        F.xxhash64("witness", "season").alias("moment"),
+        F.last("newcomer", ignorenulls=True).over(later).alias("new_id"),
     )
-    return (
-        having(lookup(departures, "moment", ballots), "new_name")
-        .groupBy("old_name", "new_name")
-        .agg(F.count("*").alias("votes"))
+    departures = company.select(
+        F.col("id").alias("old_id"), F.xxhash64("witness", "last_season").alias("moment")
     )
+    cast = lookup(departures, "moment", having(ballots, "new_id"))
+    return count_by(having(cast, "new_id"), ["old_id", "new_id"], "votes")
 
 
-def _finals_per_season(side: str) -> Column:
-    profile = F.col(side)
-    return profile["finals"] / (profile["last_season"] - profile["first_season"] + 1)
+def _profiles(careers: DataFrame, company: DataFrame, votes: DataFrame) -> DataFrame:
+    """The names that have a vote: each one's career, sketched company and highest vote."""
+    sketches = [
+        F.theta_sketch_agg(F.when(F.col("kind") == kind, F.col("witness")), SKETCH_BITS).alias(kind)
+        for kind in COMPANY
+    ]
+    ends = F.stack(F.lit(2), "old_id", "votes", F.lit(None), "new_id", F.lit(None), "votes")
+    highest_votes = (
+        votes.select(ends.alias("id", "as_old", "as_new"))
+        .groupBy("id")
+        .agg(F.max("as_old").alias("votes_as_old"), F.max("as_new").alias("votes_as_new"))
+    )
+    return company.groupBy("id").agg(*sketches).join(highest_votes, "id").join(careers, "id")
 
 
-def _evidence(votes: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each pair's figures, its ``features``, and a ``label`` if the old name's fate is known."""
-    hot = HotKeys(votes, ["old_name", "new_name"])
-    for side in ("old", "new"):
-        votes = lookup(votes, f"{side}_name", profiles.select("name", F.struct("*").alias(side)), hot)
-    old, new = F.col("old"), F.col("new")
-
-    size = F.theta_sketch_estimate
-    shared = {f"shared_{kind}": size(F.theta_intersection(old[kind], new[kind])) for kind in COMPANY}
-    old_pace, new_pace = _finals_per_season("old"), _finals_per_season("new")
+def _features(old: Column, new: Column) -> Column:
+    """What speaks for and against a renaming, from the profiles of its two names."""
+    old_pace, new_pace = (
+        side["finals"] / (side["last_season"] - side["first_season"] + 1) for side in (old, new)
+    )
     silence = new["first_season"] - old["last_season"] - 1
-    endings = [F.right(name, F.lit(NICKNAME_ENDING)) for name in ("old_name", "new_name")]
+    # The pair's own alias, if it has one, is the answer and must not leak into the evidence.
+    own_alias = old["successor"].eqNullSafe(new["team"]).cast("int")
+    overlaps = [
+        F.col(f"shared_{kind}") / (F.theta_sketch_estimate(side[kind]) + 1)
+        for kind in COMPANY
+        for side in (old, new)
+    ]
     features = [
         F.log("votes"),
+        F.col("votes") / old["votes_as_old"],
+        F.col("votes") / new["votes_as_new"],
         F.log(old["finals"]),
         F.log(new["finals"]),
         F.log1p(silence),
         F.log1p(silence * F.least(old_pace, new_pace)),
         F.abs(F.log(old_pace / new_pace)),
-        (endings[0] == endings[1]).cast("double"),
-        *[F.log1p(name) for name in shared],
-        *[F.col(f"shared_{kind}") / (size(side[kind]) + 1) for kind in COMPANY for side in (old, new)],
+        _nickname(old["team"]) == _nickname(new["team"]),
+        new["known"],
+        F.zeroifnull(new["predecessors"]) > own_alias,
+        *[F.log1p(f"shared_{kind}") for kind in COMPANY],
+        *overlaps,
     ]
-    fate_is_known = old["successor"].isNotNull() | old["conference"].isNotNull()
-    label = F.when(fate_is_known, old["successor"].eqNullSafe(F.col("new_name")).cast("double"))
+    return F.array(*[feature.cast("double") for feature in features])
+
+
+def _evidence(votes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each pair's figures, its ``features``, and a ``label`` if the old name's fate is known."""
+    hot = HotKeys(votes, ["old_id", "new_id"])
+    for side in ("old", "new"):
+        votes = lookup(votes, f"{side}_id", profiles.select("id", F.struct("*").alias(side)), hot)
+    old, new = F.col("old"), F.col("new")
+    shared = {
+        f"shared_{kind}": F.theta_sketch_estimate(F.theta_intersection(old[kind], new[kind]))
+        for kind in COMPANY
+    }
+    # An alias may point at the next name, or past it at the name that the team has today.
+    same_team = F.coalesce(old["successor"].isin(new["team"], new["successor"]), F.lit(False))
+    label = F.when(old["known"], same_team.cast("double"))
     return votes.withColumns(shared).select(
-        "old_name",
-        "new_name",
+        old["team"].alias("old_name"),
+        new["team"].alias("new_name"),
+        F.coalesce(new["successor"], new["team"]).alias("cleaned_name"),
         "old.last_season",
         "new.first_season",
         *shared,
-        F.array(*features).alias("features"),
+        _features(old, new).alias("features"),
         label.alias("label"),
     )
 
@@ -166,15 +210,18 @@ def suggest_missing_aliases(
 ) -> DataFrame:
     """The likeliest new name of each vanished team that has no alias and is on no roster.
 
-    The suggestions are for a person to confirm. Each comes with the old name's last season, the
-    new name's first, and the company that the two have in common. Results with an implausible
-    season are not evidence, because one slip would stretch a name's career over centuries.
+    The suggestions are for a person to confirm. Each comes with ``cleaned_name``, which is what
+    cleaning makes of the new name, the old name's last season, the new name's first, and the
+    company that the two have in common. Results with an implausible season are not evidence,
+    because one slip would stretch a name's career over centuries.
     """
     spark = results.sparkSession
-    sightings = _sightings(results.where(F.col("season").between(*plausible_seasons)))
+    dated = spread_if_small(results.where(F.col("season").between(*plausible_seasons)))
     with Scratch(spark) as scratch:
-        profiles = scratch.save(_profiles(sightings, aliases, members))
-        votes = scratch.save(_votes(scratch.save(_acquaintances(sightings, profiles))))
+        careers = scratch.save(_careers(dated, aliases, members))
+        company = scratch.save(_company(dated, careers))
+        votes = scratch.save(_votes(company))
+        profiles = scratch.save(_profiles(careers, company, votes))
         evidence, can_learn = scratch.save_and_measure(
             _evidence(votes, profiles), F.min("label") < F.max("label")
         )

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from titlebook.schemas import RAW_LINE
 from titlebook.sources.text import inspect_lines
-from titlebook.sources.uploads import upload_lines
+from titlebook.sources.uploads import upload_blocks, upload_lines
 
 
 def quarantine_malformed_lines(
@@ -47,12 +47,11 @@ def strict_file_gate(
     """Accept or reject each upload as a whole, and return the verdicts.
 
     The verdicts are stored in ``report``. The lines of accepted files, and only those, are written
-    to the text folder ``accepted``, ready for cleaning. Files are chosen while each is still one
-    row, so no line is shuffled.
+    to the text folder ``accepted``, ready for cleaning.
     """
     checked = check_files(uploads, schema)
     checked.write.parquet(report)
     verdicts = uploads.sparkSession.read.schema(checked.schema).parquet(report)
     sound = uploads.join(verdicts.where(~F.col("accepted")), "file_id", "left_anti")
-    upload_lines(sound).where(F.col("line_no").isNotNull()).select("line").write.text(accepted)
+    upload_blocks(sound).select("block").dropna().write.text(accepted)
     return verdicts

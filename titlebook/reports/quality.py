@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlebook.functions.keys import split_key
@@ -11,7 +11,7 @@ from titlebook.operators.counts import COUNT_KEYS, partial_titles, project_key
 from titlebook.operators.results import having
 from titlebook.rules import AREAS, BUCKETS, EAST, WEST, Aliases, Rules
 from titlebook.schemas import CLEANED_LINE, RAW_LINE
-from titlebook.sources.counts import delivered_records, parse_delivered
+from titlebook.sources.counts import CHUNK_RECORDS, parse_delivered, record_chunks
 from titlebook.sources.text import inspect_lines, parse_lines
 
 
@@ -74,30 +74,36 @@ def _belongs_in(file_name: Column, key: Column) -> Column:
     )
 
 
-def audit_count_files(files: DataFrame) -> DataFrame:
+def audit_count_files(files: DataFrame, chunk_size: int = CHUNK_RECORDS) -> DataFrame:
     """Per delivered count file: its valid records, and the malformed, misrouted and unsorted ones.
 
-    A file is one row and is checked where it is read. Only the figures are shuffled, to drop those
-    of files that came twice.
+    Each chunk of a file is checked on its own. Only the order across the seams needs the chunks
+    together, and for that their first and last keys are enough.
     """
     name, keys = F.col("file_name"), F.col("keys")
-    parsed = F.transform(
-        delivered_records(name, F.col("content")),
-        lambda record: parse_delivered(name, record)["key"],
-    )
-    misrouted = F.filter(keys, lambda key: ~_belongs_in(name, key))
-    out_of_order = F.filter(keys, lambda key, at: key <= F.get(keys, at - 1))
+    parsed = F.transform("records", lambda record: parse_delivered(name, record)["key"])
     figures = {
         "records": F.size(keys),
-        "malformed": F.size("parsed") - F.size(keys),
-        "misrouted": F.size(misrouted),
-        "out_of_order": F.size(out_of_order),
+        "malformed": F.size("records") - F.size(keys),
+        "misrouted": F.size(F.filter(keys, lambda key: ~_belongs_in(name, key))),
+        "out_of_order": F.size(F.filter(keys, lambda key, at: key <= F.get(keys, at - 1))),
     }
+    in_order = Window.partitionBy("file_id").orderBy("before")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    bad_seam = F.col("first_key") <= F.last("last_key", ignorenulls=True).over(earlier)
     return (
-        files.withColumn("parsed", parsed)
-        .withColumn("keys", F.array_compact("parsed"))
-        .select("file_id", *[value.cast("long").alias(label) for label, value in figures.items()])
-        .distinct()
+        record_chunks(files, chunk_size)
+        .withColumn("keys", F.array_compact(parsed))
+        .select(
+            "file_id",
+            "before",
+            F.get(keys, 0).alias("first_key"),
+            F.get(keys, F.size(keys) - 1).alias("last_key"),
+            *[value.alias(label) for label, value in figures.items()],
+        )
+        .withColumn("out_of_order", F.col("out_of_order") + F.when(bad_seam, 1).otherwise(0))
+        .groupBy("file_id")
+        .agg(*[F.sum(label).alias(label) for label in figures])
     )
 
 

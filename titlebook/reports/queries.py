@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from titlebook.reports import dictionaries, estimates, history, network, quality, standings
+from titlebook.rules import Rules
 from titlebook.sources.tables import Tables
 from titlebook.storage.workspace import new_folder
 
@@ -129,7 +130,8 @@ def dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlisted_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the champions from the cut-off on that no roster names."""
     tables = Tables(spark, data_dir)
-    return dictionaries.unlisted_champions(tables["finals"], tables.rules())
+    any_roster = Rules(tables["team_aliases"], tables["conference_members"])
+    return dictionaries.unlisted_champions(tables["finals"], any_roster)
 
 
 def near_miss_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from titlebook.operators.counts import count_titles, merge_counts, partial_title
 from titlebook.operators.lookup import NO_HOT_KEYS
 from titlebook.operators.results import appearances, as_pairs, having, latest_reports, meetings
 from titlebook.rules import AREAS, Aliases, Rules
+from titlebook.storage.workspace import materialize
 
 
 def titles_per_area(results: DataFrame, rules: Rules) -> DataFrame:
@@ -24,12 +25,11 @@ def titles_deduplicated(results: DataFrame, rules: Rules) -> DataFrame:
 def titles_rollup(results: DataFrame, rules: Rules) -> DataFrame:
     """Titles at the levels ``team``, ``area`` and ``all``, each with its share of all titles."""
     level = F.when(F.grouping("champion") == 0, "team").otherwise("area")
-    subtotals = (
-        titles_per_area(results, rules)
-        .groupingSets([("area", "champion"), ("area",)], "area", "champion")
-        .agg(level.alias("level"), F.sum("titles").alias("titles"))
+    counts = materialize(titles_per_area(results, rules))
+    subtotals = counts.groupingSets([("area", "champion"), ("area",)], "area", "champion").agg(
+        level.alias("level"), F.sum("titles").alias("titles")
     )
-    total = results.agg(F.count("champion").alias("titles"))
+    total = counts.agg(F.zeroifnull(F.sum("titles")).alias("titles"))
     levels = subtotals.unionByName(
         total.withColumn("level", F.lit("all")), allowMissingColumns=True
     )

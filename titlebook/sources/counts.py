@@ -16,22 +16,23 @@ from titlebook.schemas import INT, STRING
 # Other sites count in 32 bits, and these jobs in 64.
 DELIVERED_DIGITS = 10
 WRITTEN_DIGITS = 19
+CHUNK_RECORDS = 10_000
 
 
-def by_layout(file_name: Column, expression: Callable[[CountLayout], Column]) -> Column:
+def _by_layout(file_name: Column, expression: Callable[[CountLayout], Column]) -> Column:
     """Evaluate an expression in the layout that a delivered file's name calls for."""
     return F.when(file_name.endswith(".txt"), expression(NAMED)).otherwise(expression(NUMBERED))
 
 
-def delivered_records(file_name: Column, content: Column) -> Column:
+def _delivered_records(file_name: Column, content: Column) -> Column:
     """The non-empty records of a delivered file, without their endings."""
-    pieces = by_layout(file_name, lambda layout: F.split(content, layout.terminator))
+    pieces = _by_layout(file_name, lambda layout: F.split(content, layout.terminator))
     return F.array_remove(pieces, "")
 
 
 def parse_delivered(file_name: Column, record: Column) -> Column:
     """A delivered record as ``struct<key, count>``, or null when it is malformed."""
-    return by_layout(
+    return _by_layout(
         file_name, lambda layout: parse_count(record, layout.separator, DELIVERED_DIGITS)
     )
 
@@ -46,17 +47,36 @@ def _as_counts(records: DataFrame, parsed: Column, *keep: str) -> DataFrame:
     )
 
 
-def scan_count_files(files: DataFrame) -> DataFrame:
+def record_chunks(files: DataFrame, chunk_size: int = CHUNK_RECORDS) -> DataFrame:
+    """Delivered files as arrays of consecutive ``records``, each with the number ``before`` it.
+
+    One shuffle both drops the chunks of a file that came twice and spreads those of a large file
+    over many tasks. An empty file has one empty chunk.
+    """
+    records = F.col("records")
+    chunks = F.transform(
+        F.sequence(F.lit(0), F.size(records), F.lit(chunk_size)),
+        lambda start: F.struct(
+            start.alias("before"), F.slice(records, start + 1, chunk_size).alias("records")
+        ),
+    )
+    return (
+        files.withColumn("records", _delivered_records(F.col("file_name"), F.col("content")))
+        .select("file_id", "file_name", F.inline(chunks))
+        .dropDuplicates(["file_id", "before"])
+    )
+
+
+def scan_count_files(files: DataFrame, chunk_size: int = CHUNK_RECORDS) -> DataFrame:
     """The valid records of delivered files, taking a file that came twice only once.
 
     ``record_no`` counts a file's non-empty records from 1, malformed ones included.
     """
     name = F.col("file_name")
-    numbered = F.posexplode(delivered_records(name, F.col("content"))).alias("offset", "record")
     records = (
-        files.dropDuplicates(["file_id"])
-        .select("file_id", "file_name", numbered)
-        .withColumn("record_no", F.col("offset").cast("long") + 1)
+        record_chunks(files, chunk_size)
+        .select("file_id", name, "before", F.posexplode("records").alias("offset", "record"))
+        .withColumn("record_no", F.col("before").cast("long") + F.col("offset") + 1)
     )
     counts = _as_counts(records, parse_delivered(name, F.col("record")), "file_id", "record_no")
     return counts.where(F.col("titles").isNotNull())

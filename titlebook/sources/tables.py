@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from titlebook import schemas
-from titlebook.rules import Rules
+from titlebook.rules import EAST, WEST, Rules
 
 DECLARED_SCHEMAS = {
     "finals": schemas.FINALS,
@@ -36,5 +37,11 @@ class Tables:
         return reader.parquet(self.path(name))
 
     def rules(self) -> Rules:
-        """The standard rules with this folder's dictionaries."""
-        return Rules(aliases=self["team_aliases"], rosters=self["conference_members"])
+        """The standard rules with this folder's dictionaries: east first, then west, else none."""
+        search_order = F.array_position(F.lit([EAST, WEST]), F.col("conference"))
+        rosters = (
+            self["conference_members"]
+            .where(F.col("conference").isin(EAST, WEST))
+            .withColumn("priority", search_order)
+        )
+        return Rules(aliases=self["team_aliases"], rosters=rosters)

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 BLOCK_CHARACTERS = 1 << 20
 
 
-def _text_blocks(uploads: DataFrame, block_size: int) -> DataFrame:
-    """Decode each upload into blocks of whole lines, joined by LF, with each block's line number.
+def upload_blocks(uploads: DataFrame, block_size: int = BLOCK_CHARACTERS) -> DataFrame:
+    """Decode uploads into ``(file_id, first_line, block)``: runs of whole lines, joined by LF.
+
+    Uploads are UTF-8, gzipped if their name ends in ``.gz``, and their lines end at LF, CRLF or CR.
+    The unreadable rest of a damaged archive is a null block. Each file also has one row in which
+    only its id is filled, so that empty files remain visible.
 
     Spark has no expression that unzips a value, hence Python. It only cuts blocks, so a file is
     never inflated in one piece and no line is handled on its own. The helpers are local so that
@@ -54,15 +58,14 @@ def _text_blocks(uploads: DataFrame, block_size: int) -> DataFrame:
 def upload_lines(uploads: DataFrame, block_size: int = BLOCK_CHARACTERS) -> DataFrame:
     """``(file_id, line_no, line)`` for every line of every upload, numbered from 1.
 
-    Uploads are UTF-8, gzipped if their name ends in ``.gz``, and their lines end as those of
-    :func:`~titlebook.sources.text.scan_lines` do. The unreadable rest of a damaged archive appears
-    as one null line. Each file also has one row with a null ``line_no``, so that empty files
-    remain visible.
+    The rows of :func:`upload_blocks` without text each give one null line. The blocks are spread
+    over the cluster before they are split, so a very large file is shared by many tasks.
     """
     lines = F.posexplode_outer(F.split("block", "\n")).alias("offset", "line")
     line_no = F.col("first_line") + F.zeroifnull("offset")
     return (
-        _text_blocks(uploads, block_size)
+        upload_blocks(uploads, block_size)
+        .repartition("file_id", "first_line")
         .select("file_id", "first_line", lines)
         .select("file_id", line_no.alias("line_no"), "line")
     )

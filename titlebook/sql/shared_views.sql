@@ -1,6 +1,7 @@
 WITH listings AS (
-    SELECT team, first(conference ORDER BY priority, conference) AS conference
+    SELECT team, min(conference) AS conference
     FROM conference_members
+    WHERE conference IN ('E', 'W')
     GROUP BY team
 ),
 
