@@ -30,3 +30,12 @@ def test_list_describes_every_query_on_one_line(capsys):
 def test_unknown_query_is_a_usage_error():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "."])
+
+
+@pytest.mark.parametrize("command", ["clean", "count", "run"])
+def test_refusals_end_the_command_with_their_reason(tmp_path, command):
+    source = text_folder(tmp_path / "in", ["season,dates"])
+    with pytest.raises(SystemExit, match="malformed line"):
+        main([command, source, str(tmp_path / "out")])
+    with pytest.raises(SystemExit, match="exists"):
+        main([command, source, str(tmp_path)])

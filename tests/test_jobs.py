@@ -3,15 +3,14 @@
 import gzip
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests import plain_python
 from tests.support import bag, finals, frame, text_folder, written_outputs, written_text
 from titlebook import Rules
 from titlebook.plans import cleaning, counting, full_run, intake
 from titlebook.schemas import COUNT_FILES, RESULT_FILES, TAGGED_LINES
-from titlebook.session import temporary_settings
 from titlebook.sources.text import scan_cleaned, scan_lines
+from titlebook.storage.folders import Publication
 
 RULES = Rules({"Older": "Old", "Old": "A"}, {"E": ["A", "Both"], "W": ["B", "Both"]})
 
@@ -40,7 +39,7 @@ def modification_times(folder):
 def test_cleaning_rewrites_each_line_and_refuses_to_run_twice(spark, tmp_path):
     job = (spark, text_folder(tmp_path / "in", CLEANED), str(tmp_path / "out"), RULES)
     assert bag(cleaning.clean_results(*job)) == bag((line,) for line in CLEANED.values())
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         cleaning.clean_results(*job)
 
 
@@ -129,19 +128,30 @@ def test_retagging_writes_all_records_and_lists_the_changed_ones(tmp_path):
 
 
 def test_republishing_is_refused_unless_asked_and_then_leaves_no_stale_bucket(spark, tmp_path):
-    place = tmp_path / "counts"
-    job = (finals([(1980, "A", "B"), (1950, "A,\n", "B"), (1980, None, "B")]), RULES, str(place))
+    results = finals([(1980, "A", "B"), (1950, "A,\n", "B"), (1980, None, "B")])
+    job = (results, RULES, Publication(spark, str(tmp_path)))
     assert bag(counting.publish_counts(*job)) == bag([("A", "E", 1, 0), ("A,\n", None, 1, 2)])
 
-    first = modification_times(place)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    first = modification_times(tmp_path)
+    with pytest.raises(FileExistsError):
         counting.publish_counts(*job, tagged_only=True)
-    assert modification_times(place) == first
+    assert modification_times(tmp_path) == first
 
-    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        second = counting.publish_counts(*job, tagged_only=True, mode="overwrite")
+    second = counting.publish_counts(*job, tagged_only=True, overwrite=True)
     assert bag(second) == bag([("A", "E", 1, 0)])
-    assert not (place / "bucket=2").exists()
+    assert [bucket.name for bucket in tmp_path.rglob("bucket=*")] == ["bucket=0"]
+
+
+def test_later_run_supersedes_a_publication_without_deleting_it(spark, tmp_path):
+    def publish(season, **options):
+        place = Publication(spark, str(tmp_path))
+        return counting.publish_counts(finals([(season, "A", "B")]), RULES, place, **options)
+
+    earlier = publish(1950)
+    with pytest.raises(FileExistsError):
+        publish(1980)
+    assert bag(publish(1980, overwrite=True)) == bag([("A", "E", 1, 0)])
+    assert bag(earlier) == bag([("A", None, 1, 2)])
 
 
 def test_merged_count_files_keep_unwritable_totals_apart(spark, tmp_path):

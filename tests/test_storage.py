@@ -76,7 +76,7 @@ def test_only_this_runs_old_snapshots_are_removed(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), TITLE_COUNTS, merge_counts, keep=1)
     table.merge(2, one_title)
     table.merge(3, one_title)
-    assert sorted(path.name[-1] for path in tmp_path.glob("snapshot-*")) == ["1", "3"]
+    assert sorted(path.name[-1] for path in tmp_path.glob("edition-*")) == ["1", "3"]
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_job_ends(spark):

@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from titlebook.catalog import all_queries
@@ -108,4 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.command(args)
+    try:
+        args.command(args)
+    except (PySparkException, FileExistsError) as error:
+        raise SystemExit(f"titlebook: {error}") from error

@@ -53,11 +53,10 @@ def partial_titles(
 
     The rows are counted under their names as written, and only those counts are cleaned. The rows
     themselves are thus never joined. With ``weight``, each row counts as that column's value.
-    ``by`` names further key columns with few distinct values, such as the season.
+    ``by`` names further key columns with few distinct values, such as a batch number.
     """
-    keys = [rules.entity, *by] if rules.period in by else [rules.entity, *by, rules.era]
     amount = F.sum(weight) if weight else F.count("*")
-    subtotals = rows.groupBy(*keys).agg(amount.alias(rules.measure))
+    subtotals = rows.groupBy(rules.entity, rules.era, *by).agg(amount.alias(rules.measure))
     cleaned = clean(subtotals, rules.entity_only(), NO_HOT_KEYS)
     return cleaned.select(rules.entity, rules.tag, *by, rules.measure)
 

@@ -11,6 +11,8 @@ from titlebook.schemas import CLEANED_LINE, RAW_LINE
 from titlebook.sinks.lines import sink_lines, unwritable_reason
 from titlebook.sinks.records import sink_routed
 from titlebook.sources.text import OnError, parse_lines, scan_lines
+from titlebook.sources.typed import scan_routed
+from titlebook.storage.folders import require_new
 
 # A line that is rewritten keeps the spelling of its season, such as "+1970".
 _FIELDS_AS_WRITTEN = ["season_text", *RAW_LINE.names[1:]]
@@ -22,16 +24,12 @@ def _parse_for_rewriting(lines: DataFrame, schema: StructType, on_error: OnError
 
 
 def clean_results(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    rules: Rules,
-    on_error: OnError = "fail",
-    mode: str = "errorifexists",
+    spark: SparkSession, source: str, target: str, rules: Rules, on_error: OnError = "fail"
 ) -> DataFrame:
-    """Clean a folder of raw lines into a folder of cleaned lines, and return the written lines."""
+    """Clean a folder of raw lines into a new folder of cleaned lines, and return those."""
+    require_new(spark, target)
     results = _parse_for_rewriting(scan_lines(spark, source), RAW_LINE, on_error)
-    sink_lines(clean(results, rules), target, rules, _FIELDS_AS_WRITTEN, mode)
+    sink_lines(clean(results, rules), target, rules, _FIELDS_AS_WRITTEN)
     return scan_lines(spark, target)
 
 
@@ -42,6 +40,7 @@ def export_cleaned_lines(
 
     Rows that such text cannot carry go to ``quarantine`` unchanged, as Parquet with a ``reason``.
     """
+    require_new(results.sparkSession, target, quarantine)
     checked = results.withColumn("reason", unwritable_reason())
     sink_lines(clean(checked.where(F.col("reason").isNull()), rules), target, rules)
     checked.where(F.col("reason").isNotNull()).write.parquet(quarantine)
@@ -52,7 +51,9 @@ def route_records(
     results: DataFrame, rules: Rules, target: str, routes: Routes = BUCKETS
 ) -> DataFrame:
     """Clean typed results, store every record in its tag's output, and return the stored rows."""
-    return sink_routed(clean(results, rules), target, routes, rules.tag)
+    cleaned = clean(results, rules)
+    sink_routed(cleaned, target, routes, rules.tag)
+    return scan_routed(results.sparkSession, target, cleaned.schema, routes)
 
 
 def retag_archive(

@@ -1,6 +1,7 @@
 """The counting jobs: titles per champion and conference, written to one output per route.
 
-Each job refuses an existing output folder unless it is given another Spark save ``mode``.
+Each job refuses an existing output folder. To replace an output, write it through a
+:class:`~titlebook.storage.folders.Publication`, as :func:`publish_counts` does.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,31 +14,24 @@ from titlebook.sinks.counts import fits_layout, sink_bucketed, sink_counts, sink
 from titlebook.sinks.records import sink_routed
 from titlebook.sources.counts import scan_count_files, scan_counts
 from titlebook.sources.text import OnError, scan_cleaned
-from titlebook.sources.typed import scan_since
+from titlebook.sources.typed import scan_routed, scan_since
+from titlebook.storage.folders import Publication, require_new
 from titlebook.storage.workspace import materialize
 
 
 def titles_by_conference(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    on_error: OnError = "fail",
-    mode: str = "errorifexists",
+    spark: SparkSession, source: str, target: str, on_error: OnError = "fail"
 ) -> DataFrame:
     """Count a folder of cleaned lines into numbered outputs, and return the written records."""
-    sink_bucketed(count_by(scan_cleaned(spark, source, on_error=on_error)), target, mode)
+    sink_bucketed(count_by(scan_cleaned(spark, source, on_error=on_error)), target)
     return scan_counts(spark, target, NUMBERED)
 
 
 def titles_named(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    on_error: OnError = "fail",
-    mode: str = "errorifexists",
+    spark: SparkSession, source: str, target: str, on_error: OnError = "fail"
 ) -> DataFrame:
     """Count a folder of cleaned lines into named outputs, and return the written records."""
-    sink_named(count_by(scan_cleaned(spark, source, on_error=on_error)), target, mode)
+    sink_named(count_by(scan_cleaned(spark, source, on_error=on_error)), target)
     return scan_counts(spark, target, NAMED)
 
 
@@ -48,29 +42,30 @@ def titles_since(
     cutoff: int = FIRST_CONFERENCE_SEASON,
     layout: CountLayout = NUMBERED,
     on_error: OnError = "fail",
-    mode: str = "errorifexists",
 ) -> DataFrame:
     """Count the cleaned lines from a season on, tagged or not, and return the written records."""
     recent = scan_since(spark, source, "lines", CLEANED_LINE, cutoff=cutoff, on_error=on_error)
-    sink_counts(count_by(recent), target, layout, mode)
+    sink_counts(count_by(recent), target, layout)
     return scan_counts(spark, target, layout)
 
 
 def publish_counts(
     results: DataFrame,
     rules: Rules,
-    target: str,
+    place: Publication,
     tagged_only: bool = False,
-    mode: str = "errorifexists",
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Count typed results into one Parquet output per bucket, and return what ``target`` holds.
+    """Count typed results into one Parquet output per bucket, and return what is then published.
 
-    With ``mode="overwrite"`` the counts replace an earlier publication completely, including
-    buckets that have become empty.
+    Earlier counts are replaced only with ``overwrite``, and then completely, including buckets
+    that have become empty.
     """
     counts = count_titles(having(results, rules.entity), rules)
-    published = having(counts, rules.tag) if tagged_only else counts
-    return sink_routed(published, target, tag=rules.tag, mode=mode)
+    if tagged_only:
+        counts = having(counts, rules.tag)
+    edition = place.publish(lambda path: sink_routed(counts, path, tag=rules.tag), overwrite)
+    return scan_routed(results.sparkSession, edition.path, counts.schema)
 
 
 def merge_count_files(files: DataFrame, target: str, quarantine: str) -> DataFrame:
@@ -79,6 +74,7 @@ def merge_count_files(files: DataFrame, target: str, quarantine: str) -> DataFra
     A key from a named file may hold a line break, which a numbered file cannot. Such totals are
     returned like any other, but are written to ``quarantine`` as Parquet.
     """
+    require_new(files.sparkSession, target, quarantine)
     totals = materialize(merge_counts(scan_count_files(files)))
     sink_bucketed(totals.where(fits_layout(NUMBERED)), target)
     totals.where(~fits_layout(NUMBERED)).write.parquet(quarantine)

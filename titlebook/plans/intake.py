@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from titlebook.schemas import RAW_LINE
 from titlebook.sources.text import inspect_lines
 from titlebook.sources.uploads import upload_blocks, upload_lines
+from titlebook.storage.folders import require_new
 
 
 def quarantine_malformed_lines(
@@ -49,6 +50,7 @@ def strict_file_gate(
     The verdicts are stored in ``report``. The lines of accepted files, and only those, are written
     to the text folder ``accepted``, ready for cleaning.
     """
+    require_new(uploads.sparkSession, accepted, report)
     checked = check_files(uploads, schema)
     checked.write.parquet(report)
     verdicts = uploads.sparkSession.read.schema(checked.schema).parquet(report)

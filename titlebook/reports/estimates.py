@@ -11,6 +11,7 @@ from titlebook.operators.results import having
 from titlebook.operators.sketches import frequent_values
 from titlebook.reports.standings import titles_per_area
 from titlebook.rules import Aliases, Rules
+from titlebook.storage.folders import require_new
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -35,26 +36,20 @@ def distinct_winners(summaries: DataFrame) -> DataFrame:
 
     A season may have several summaries, for example one from each load.
     """
-    level = (
-        F.when(F.grouping("season") == 0, "season")
-        .when(F.grouping("decade") == 0, "decade")
-        .otherwise("all")
-    )
-    period = F.when(F.col("level") == "all", 0).otherwise(F.coalesce("season", "decade"))
-    return (
-        summaries.withColumn("decade", decade_of(F.col("season")))
-        .rollup("decade", "season")
-        .agg(
-            level.alias("level"),
-            F.sum("titles").alias("titles"),
-            F.hll_sketch_estimate(F.hll_union_agg("winners")).alias("champions"),
-        )
-        .select("level", period.alias("period"), "titles", "champions")
+    figures = [
+        F.zeroifnull(F.sum("titles")).alias("titles"),
+        F.hll_sketch_estimate(F.hll_union_agg("winners")).alias("champions"),
+    ]
+    seasons, decades = (
+        summaries.groupBy(F.lit(level).alias("level"), period.alias("period")).agg(*figures)
+        for level, period in [("season", F.col("season")), ("decade", decade_of(F.col("season")))]
     )
+    return seasons.union(decades).union(summaries.select(F.lit("all"), F.lit(0), *figures))
 
 
 def approx_distinct_winners(results: DataFrame, aliases: Aliases, path: str) -> DataFrame:
     """Store one summary per season at ``path``, and report the distinct winners from those."""
+    require_new(results.sparkSession, path)
     summaries = season_summaries(results, aliases)
     summaries.write.parquet(path)
     return distinct_winners(results.sparkSession.read.schema(summaries.schema).parquet(path))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from titlebook.functions.keys import split_key
 from titlebook.operators.cleanse import clean, rename
-from titlebook.operators.counts import COUNT_KEYS, partial_titles, project_key
+from titlebook.operators.counts import COUNT_KEYS, count_by, partial_titles, project_key
+from titlebook.operators.lookup import lookup
 from titlebook.operators.results import having
 from titlebook.rules import AREAS, BUCKETS, EAST, WEST, Aliases, Rules
 from titlebook.schemas import CLEANED_LINE, RAW_LINE
 from titlebook.sources.counts import CHUNK_RECORDS, parse_delivered, record_chunks
 from titlebook.sources.text import inspect_lines, parse_lines
+from titlebook.storage.workspace import materialize
 
 
 def feed_quality_report(lines: DataFrame, rules: Rules) -> DataFrame:
@@ -43,12 +45,18 @@ def feed_quality_report(lines: DataFrame, rules: Rules) -> DataFrame:
 
 
 def conflicting_finals(results: DataFrame, aliases: Aliases) -> DataFrame:
-    """League seasons whose reports disagree on the champion even after renaming."""
+    """League seasons whose reports disagree on the champion even after renaming.
+
+    Most seasons are reported once, so those are sifted out before any name is looked up.
+    """
+    slot = F.xxhash64("league_id", "season").alias("slot")
     reports = having(results, "season", "champion").select(
-        "result_id", "league_id", "season", "champion"
+        "result_id", "league_id", "season", "champion", slot
     )
+    repeats = materialize(count_by(reports, ["slot"], "times").where(F.col("times") > 1))
+    repeated = materialize(having(lookup(reports, "slot", repeats), "times"))
     return (
-        rename(reports, ["champion"], aliases)
+        rename(repeated, ["champion"], aliases)
         .groupBy("league_id", "season", "champion")
         .agg(
             F.count("*").alias("reports"),

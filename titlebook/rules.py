@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StringType
 
 EAST = "E"
 WEST = "W"
@@ -68,6 +69,10 @@ class Routes:
     by_tag: Mapping[str, int | str]
     default: int | str
 
+    @property
+    def data_type(self) -> DataType:
+        return IntegerType() if isinstance(self.default, int) else StringType()
+
     def of(self, tag: Column) -> Column:
         """The route of a tag, never null."""
         matches = [F.when(tag == known, route) for known, route in self.by_tag.items()]

@@ -10,7 +10,7 @@ from titlebook.functions.keys import compose_key, format_count
 from titlebook.operators.counts import COUNT_KEYS, route_bucket
 from titlebook.operators.ordering import sort_in_bucket
 from titlebook.rules import NAMED, NUMBERED, CountLayout
-from titlebook.sinks.records import partitioned_writer
+from titlebook.storage.folders import require_new
 
 
 def fits_layout(layout: CountLayout, keys: Sequence[str] = COUNT_KEYS) -> Column:
@@ -28,15 +28,15 @@ def sink_counts(
     counts: DataFrame,
     path: str,
     layout: CountLayout,
-    mode: str = "errorifexists",
     keys: Sequence[str] = COUNT_KEYS,
     measure: str = "titles",
 ) -> None:
-    """Write counts in a layout, failing on a key that the layout cannot carry.
+    """Write counts to a new folder, failing on a key that the layout cannot carry.
 
     A route may have several files. Taken in the order of their names, their records ascend by the
     UTF-8 bytes of the composite key.
     """
+    require_new(counts.sparkSession, path)
     entity, tag = keys
     route = layout.routes.column
     keyed = route_bucket(counts, layout.routes, tag).withColumn(
@@ -47,14 +47,14 @@ def sink_counts(
     records = sort_in_bucket(keyed, route, "_key").select(
         route, F.when(fits_layout(layout, keys), record).otherwise(refusal).alias("line")
     )
-    partitioned_writer(records, route, mode).text(path, lineSep=layout.terminator)
+    records.write.partitionBy(route).text(path, lineSep=layout.terminator)
 
 
-def sink_bucketed(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def sink_bucketed(counts: DataFrame, path: str) -> None:
     """Write tab-separated counts to ``bucket=0`` (east), ``bucket=1`` (west) and ``bucket=2``."""
-    sink_counts(counts, path, NUMBERED, mode)
+    sink_counts(counts, path, NUMBERED)
 
 
-def sink_named(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def sink_named(counts: DataFrame, path: str) -> None:
     """Write counts to ``area=areaEast``, ``area=areaWest`` and ``area=noArea``."""
-    sink_counts(counts, path, NAMED, mode)
+    sink_counts(counts, path, NAMED)

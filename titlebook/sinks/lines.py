@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from titlebook.functions.fields import breaks_line, format_record
 from titlebook.rules import Rules
 from titlebook.schemas import RAW_LINE, STRING
+from titlebook.storage.folders import require_new
 
 
 def cleaned_line(rules: Rules, fields: Sequence[str] = RAW_LINE.names) -> Column:
@@ -34,11 +35,8 @@ def unwritable_reason(schema: StructType = RAW_LINE) -> Column:
 
 
 def sink_lines(
-    cleaned: DataFrame,
-    path: str,
-    rules: Rules,
-    fields: Sequence[str] = RAW_LINE.names,
-    mode: str = "errorifexists",
+    cleaned: DataFrame, path: str, rules: Rules, fields: Sequence[str] = RAW_LINE.names
 ) -> None:
-    """Write cleaned rows to a UTF-8 text folder, one file per task and without a shuffle."""
-    cleaned.select(cleaned_line(rules, fields)).write.mode(mode).text(path)
+    """Write cleaned rows to a new UTF-8 text folder, one file per task and without a shuffle."""
+    require_new(cleaned.sparkSession, path)
+    cleaned.select(cleaned_line(rules, fields)).write.text(path)

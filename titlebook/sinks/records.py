@@ -1,31 +1,18 @@
 """Writing typed rows to one Parquet output per route."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from titlebook.operators.counts import route_bucket
 from titlebook.rules import BUCKETS, Routes
-
-
-def partitioned_writer(rows: DataFrame, column: str, mode: str) -> DataFrameWriter:
-    """A writer that makes one folder ``column=value`` for each value that occurs.
-
-    When the caller asks for ``overwrite``, that covers the whole output whatever the session's
-    default, so no folder of an earlier write is left among the new ones.
-    """
-    return rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(column)
+from titlebook.storage.folders import require_new
 
 
 def sink_routed(
-    rows: DataFrame,
-    path: str,
-    routes: Routes = BUCKETS,
-    tag: str = "conference",
-    mode: str = "errorifexists",
-) -> DataFrame:
-    """Store each row in its tag's output and return what the folder then holds.
+    rows: DataFrame, path: str, routes: Routes = BUCKETS, tag: str = "conference"
+) -> None:
+    """Store each row in its tag's output, in a new folder.
 
     Every task writes to all routes, so rows are not shuffled and a large route is no bottleneck.
     """
-    routed = route_bucket(rows, routes, tag)
-    partitioned_writer(routed, routes.column, mode).parquet(path)
-    return rows.sparkSession.read.schema(routed.schema).parquet(path)
+    require_new(rows.sparkSession, path)
+    route_bucket(rows, routes, tag).write.partitionBy(routes.column).parquet(path)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from titlebook.functions.keys import parse_count, split_key
 from titlebook.rules import NAMED, NUMBERED, CountLayout
-from titlebook.schemas import INT, STRING
 
 # Other sites count in 32 bits, and these jobs in 64.
 DELIVERED_DIGITS = 10
@@ -84,8 +83,7 @@ def scan_count_files(files: DataFrame, chunk_size: int = CHUNK_RECORDS) -> DataF
 
 def scan_counts(spark: SparkSession, path: str, layout: CountLayout) -> DataFrame:
     """A written count folder as ``champion, conference, titles``, route and the ``line`` itself."""
-    route = layout.routes.column
-    route_type = INT if isinstance(layout.routes.default, int) else STRING
+    route, route_type = layout.routes.column, layout.routes.data_type
     written = spark.read.text(path, lineSep=layout.terminator)
     # An output without any counts has no route folders to take the column from.
     folder = F.col(route) if route in written.columns else F.lit(None)

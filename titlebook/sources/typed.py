@@ -1,4 +1,4 @@
-"""Reading only the rows from a cut-off on."""
+"""Reading files with a known schema: from a cut-off on, or back from routed outputs."""
 
 from datetime import date
 from typing import Literal
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from titlebook.operators.cleanse import filter_since
-from titlebook.rules import FIRST_CONFERENCE_SEASON
+from titlebook.rules import BUCKETS, FIRST_CONFERENCE_SEASON, Routes
 from titlebook.sources.text import OnError, check_on_error, scan_results
 
 FileFormat = Literal["parquet", "csv", "lines"]
@@ -56,3 +56,11 @@ def scan_since(
     else:
         raise ValueError(f"unknown file format {file_format!r}")
     return filter_since(rows, column, cutoff)
+
+
+def scan_routed(
+    spark: SparkSession, path: str, schema: StructType, routes: Routes = BUCKETS
+) -> DataFrame:
+    """The rows of all Parquet outputs in a folder, each with the route that holds it."""
+    with_route = StructType(list(schema)).add(routes.column, routes.data_type)
+    return spark.read.schema(with_route).parquet(path)

@@ -2,12 +2,14 @@
 
 import posixpath
 import uuid
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 # Spark's readers skip names that start with an underscore.
 ATTEMPTS = "_attempts"
+EDITION_PREFIX = "edition-"
 
 
 class Location:
@@ -55,8 +57,7 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
-        if target.exists():
-            raise FileExistsError(target.path)
+        require_new(self.spark, target.path)
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -73,6 +74,13 @@ class OwnFolder(Location):
         self._files.delete(self._handle, True)
 
 
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Refuse outputs that exist. Spark's writers do too, but only after running every shuffle."""
+    for path in paths:
+        if Location(spark, path).exists():
+            raise FileExistsError(f"{path} already exists")
+
+
 def new_attempt(folder: Location, label: str) -> OwnFolder:
     """A place inside a folder where output can be put together out of sight of readers."""
     return OwnFolder.under(folder / ATTEMPTS, label)
@@ -85,10 +93,49 @@ def publish(target: Location, write: Callable[[str], object]) -> OwnFolder:
     under ``_attempts`` beside the target, where no reader looks, and the next attempt takes its
     place. This needs a file system with atomic renames and one writer per target.
     """
-    if target.exists():
-        raise FileExistsError(target.path)
+    require_new(target.spark, target.path)
     parent, name = posixpath.split(target.path)
     attempt = new_attempt(Location(target.spark, parent or "."), name)
     write(attempt.path)
     attempt.move_to(target)
     return OwnFolder(target.spark, target.path)
+
+
+class Publication:
+    """An output that can be replaced as a whole, by any writer, without a gap for its readers.
+
+    Each edition is a numbered subfolder and the highest is the output. Nothing of an older edition
+    shows through, and a replacement that fails leaves the output as it was.
+
+    Of the editions that this object publishes, all but the last ``keep`` are removed. Those of
+    earlier runs are superseded but left on disk.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 1):
+        if keep < 1:
+            raise ValueError("keep must be at least 1")
+        self.location = Location(spark, path)
+        self._keep = keep
+        self._published: deque[OwnFolder] = deque()
+
+    def _latest_number(self) -> int:
+        names = [name for name in self.location.children() if name.startswith(EDITION_PREFIX)]
+        return max((int(name.removeprefix(EDITION_PREFIX)) for name in names), default=0)
+
+    def _edition(self, number: int) -> Location:
+        return self.location / f"{EDITION_PREFIX}{number:08d}"
+
+    def current(self) -> Location | None:
+        """The folder to read, once there is one."""
+        number = self._latest_number()
+        return self._edition(number) if number else None
+
+    def publish(self, write: Callable[[str], object], overwrite: bool = False) -> Location:
+        """Let ``write`` fill the next edition. Replacing an earlier one must be asked for."""
+        number = self._latest_number()
+        if number and not overwrite:
+            raise FileExistsError(f"{self.location.path} already holds an output")
+        self._published.append(publish(self._edition(number + 1), write))
+        while len(self._published) > self._keep:
+            self._published.popleft().remove()
+        return self._edition(number + 1)

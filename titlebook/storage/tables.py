@@ -5,16 +5,14 @@ a batch in view. Each table expects a single writer.
 """
 
 import json
-from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from titlebook.storage.folders import Location, OwnFolder, new_attempt, publish
+from titlebook.storage.folders import Location, Publication, new_attempt
 
-SNAPSHOT_PREFIX = "snapshot-"
 BATCH_LIST = "_batches.json"
 
 
@@ -64,11 +62,9 @@ class SnapshotTable:
     """A table of one row per key, into which batches are folded.
 
     ``combine`` receives the stored rows together with a batch's rows and returns the new content.
-    Every merge publishes a numbered snapshot that also lists the batches it contains, so the rows
-    and the memory of what was merged cannot disagree.
-
-    Of the snapshots that this object writes, the last ``keep`` stay for readers that are still at
-    work. Snapshots of earlier runs are left alone.
+    Every merge publishes a snapshot that also lists the batches it contains, so the rows and the
+    memory of what was merged cannot disagree. The last ``keep`` snapshots stay for readers that
+    are still at work.
     """
 
     def __init__(
@@ -79,25 +75,14 @@ class SnapshotTable:
         combine: Callable[[DataFrame], DataFrame],
         keep: int = 3,
     ):
-        if keep < 1:
-            raise ValueError("keep must be at least 1")
         self.location = Location(spark, path)
         self.schema = schema
         self._combine = combine
-        self._keep = keep
-        self._written: deque[OwnFolder] = deque()
-
-    def _latest_number(self) -> int:
-        names = [name for name in self.location.children() if name.startswith(SNAPSHOT_PREFIX)]
-        return max((int(name.removeprefix(SNAPSHOT_PREFIX)) for name in names), default=0)
-
-    def _snapshot(self, number: int) -> Location:
-        return self.location / f"{SNAPSHOT_PREFIX}{number:08d}"
+        self._snapshots = Publication(spark, path, keep)
 
     def current(self) -> Location | None:
         """The folder of the latest snapshot, if there is one."""
-        number = self._latest_number()
-        return self._snapshot(number) if number else None
+        return self._snapshots.current()
 
     def batches(self) -> list[int | str]:
         """The batches merged so far, oldest first."""
@@ -125,9 +110,7 @@ class SnapshotTable:
             batch_list = Location(self.location.spark, path) / BATCH_LIST
             batch_list.write_text(json.dumps([*merged, batch]))
 
-        self._written.append(publish(self._snapshot(self._latest_number() + 1), write))
-        while len(self._written) > self._keep:
-            self._written.popleft().remove()
+        self._snapshots.publish(write, overwrite=True)
         return True
 
     def _read_snapshot(self, path: str) -> DataFrame:

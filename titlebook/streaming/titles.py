@@ -11,7 +11,7 @@ from titlebook.operators.counts import COUNT_KEYS, merge_counts, partial_titles,
 from titlebook.plans.corrections import CorrectedCounts
 from titlebook.rules import FIRST_CONFERENCE_SEASON, NAMED, Rules
 from titlebook.schemas import CLEANED_LINE, LONG, RAW_LINE, STRING, TITLE_COUNTS, table_schema
-from titlebook.session import temporary_settings
+from titlebook.session import shuffle_partitions, temporary_settings
 from titlebook.sinks.counts import sink_named
 from titlebook.sources.counts import scan_counts
 from titlebook.sources.text import OnError, parse_lines
@@ -83,13 +83,19 @@ def stream_deduplicated_titles(
     path: str,
     on_error: OnError = "fail",
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Like :func:`stream_title_counts`, but count each ``line`` only once per ``feed_id``.
 
     A line may come again at any time, so there is no watermark and no line is ever forgotten.
+    The lines are kept in ``state_partitions`` parts, by default the session's shuffle partitions.
+    Spark fixes that number at the first start, so choose it for the history to come.
     """
+    spark = lines.sparkSession
+    parts = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
     distinct = first_sightings(lines.select("feed_id", "line"))
-    with temporary_settings(lines.sparkSession, DISK_BACKED_STATE):
+    rules = prepare(rules)
+    with temporary_settings(spark, DISK_BACKED_STATE | parts):
         return stream_title_counts(distinct, rules, path, on_error, interval)
 
 
