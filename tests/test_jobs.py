@@ -43,6 +43,12 @@ def test_cleaning_rewrites_each_line_and_refuses_to_run_twice(spark, tmp_path):
         cleaning.clean_results(*job)
 
 
+def test_cleaning_fails_on_a_new_name_that_would_shift_the_fields(spark, tmp_path):
+    source = text_folder(tmp_path / "in", ["1950,d,Old,s,B"])
+    with pytest.raises(Exception, match="would break the line"):
+        cleaning.clean_results(spark, source, str(tmp_path / "out"), Rules({"Old": "A, Inc."}))
+
+
 @pytest.mark.parametrize(
     "job", [counting.titles_by_conference, counting.titles_named, counting.titles_since]
 )

@@ -4,8 +4,9 @@ from itertools import product
 import pytest
 
 from tests.plain_python import one_edit_apart
-from tests.support import bag, column_of, physical_plan
+from tests.support import alias_table, bag, column_of, finals, member_table, physical_plan
 from titlebook.operators.similarity import one_edit_pairs
+from titlebook.reports.dictionaries import spelling_variants
 from titlebook.reports.queries import near_miss_names
 
 
@@ -35,3 +36,13 @@ def test_near_misses_agree_with_comparing_all_pairs(spark, request, data):
         for name, other in product(mentions, known)
         if one_edit_apart(name, other)
     )
+
+
+def test_variants_differ_in_form_but_not_in_letters(either_join):
+    variants = ["MÖWEN", " Möwen", '"Möwen"', "Mo\u0308wen", "Möwen\u3000"]
+    results = finals((1, name, "灯塔 队") for name in [*variants, "Möwen", "Mowen", "", None])
+    found = spelling_variants(
+        results, alias_table({"Möwen": "灯  塔队"}), member_table({"E": ["灯塔队"]})
+    )
+    expected = [*[(name, "Möwen", 1, 1) for name in variants], ("灯塔 队", "灯塔队", 2, 9)]
+    assert bag(found) == bag(expected)

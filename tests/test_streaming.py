@@ -1,5 +1,6 @@
 """Every delivery is taken by a newly started stream, so each one is also a restart."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -127,6 +128,19 @@ def test_named_outputs_are_replaced_after_each_delivery(spark, tmp_path, out):
     }
 
 
+def test_file_is_read_however_long_ago_it_was_written(spark, tmp_path, out):
+    def count():
+        stream = watch_lines(spark, str(tmp_path / "in"))
+        assert titles.stream_title_counts(stream, RULES, out).awaitTermination(120)
+        return titles.open_title_counts(spark, out).read().first().titles
+
+    text_folder(tmp_path / "in/fresh", ["1970,d,A,s,B"])
+    assert count() == 1
+    text_folder(tmp_path / "in/from the attic", ["1971,d,A,s,B"])
+    os.utime(tmp_path / "in/from the attic/0.csv", (1, 1))
+    assert count() == 2
+
+
 def test_titles_are_taken_back_as_corrections_arrive(tmp_path, out):
     counted = (finals(corrected.RESULTS), corrected.RULES, out)
     inbox = Inbox(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebook.operators.cleanse import clean
+from titlebook.operators.counts import count_by
 from titlebook.operators.lookup import lookup
 from titlebook.operators.results import appearances, having
 from titlebook.operators.similarity import one_edit_pairs
@@ -88,17 +89,39 @@ def unlisted_champions(results: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _known_names(aliases: DataFrame, members: DataFrame) -> DataFrame:
+    both_sides = aliases.select(F.explode(F.array("old_name", "new_name")).alias("name"))
+    return both_sides.union(members.select("team")).distinct()
+
+
+def _unknown_names(results: DataFrame, known: DataFrame) -> DataFrame:
+    """The names in the results that are not known, with their number of ``mentions``."""
+    mentioned = count_by(appearances(results), ["team"], "mentions")
+    return mentioned.withColumnRenamed("team", "name").join(known, "name", "left_anti")
+
+
 def near_miss_names(results: DataFrame, aliases: DataFrame, members: DataFrame) -> DataFrame:
     """Names in the results that no dictionary knows, each with the known names one edit away."""
-    known = (
-        aliases.select(F.explode(F.array("old_name", "new_name")).alias("name"))
-        .union(members.select("team"))
-        .distinct()
+    known = _known_names(aliases, members)
+    unknown = materialize(_unknown_names(results, known))
+    return one_edit_pairs(unknown.select("name"), known).join(unknown, "name")
+
+
+def spelling_variants(results: DataFrame, aliases: DataFrame, members: DataFrame) -> DataFrame:
+    """Unknown names that are a known one but for case, white space, quotes or Unicode form.
+
+    ``lookalikes`` counts the known names that fit. Where there are several, ``known_name`` is the
+    shortest and then the first of them, and a person should choose.
+    """
+    form = F.collate(F.regexp_replace("name", r"(?U)[\s\"']", ""), "UNICODE_CI").alias("form")
+    known = _known_names(aliases, members)
+    forms = known.groupBy(form).agg(
+        F.min_by("name", F.struct(F.length("name"), "name")).alias("known_name"),
+        F.count("*").alias("lookalikes"),
     )
-    unknown = materialize(
-        appearances(results)
-        .groupBy(F.col("team").alias("name"))
-        .agg(F.count("*").alias("mentions"))
-        .join(known, "name", "left_anti")
+    return (
+        _unknown_names(results, known)
+        .select("*", form)
+        .join(forms, "form")
+        .select("name", "known_name", "lookalikes", "mentions")
     )
-    return one_edit_pairs(unknown.select("name"), known).join(unknown, "name")

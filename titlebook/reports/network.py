@@ -1,14 +1,16 @@
 """Teams seen as a network, linked by renamings or by the finals between them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebook.operators.cleanse import unique_aliases
-from titlebook.operators.counts import count_by, merge_counts
+from titlebook.operators.counts import count_by, count_titles, merge_counts
 from titlebook.operators.graph import connected_groups, follow_pointers, page_rank
 from titlebook.operators.lookup import NO_HOT_KEYS, lookup
 from titlebook.operators.results import having, meetings
-from titlebook.rules import Aliases
+from titlebook.rules import Aliases, Rules
 
 
 def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
@@ -21,6 +23,16 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
     )
 
 
+def titles_by_current_name(results: DataFrame, rules: Rules) -> DataFrame:
+    """Title counts under the name at the end of each chain in the alias table, not its next step.
+
+    A name that runs into a cycle has no such end and stays as it was written.
+    """
+    flat = resolve_alias_chains(rules.aliases).withColumnRenamed("current_name", "new_name")
+    to_the_end = replace(rules, aliases=having(flat, "new_name"))
+    return count_titles(having(results, "champion"), to_the_end)
+
+
 def titles_by_franchise(results: DataFrame, aliases: DataFrame) -> DataFrame:
     """Titles per franchise: all names that renamings link, under the first of those names."""
     franchises = connected_groups(aliases.select("old_name", "new_name"))

@@ -77,6 +77,12 @@ def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.resolve_alias_chains(Tables(spark, data_dir)["team_aliases"])
 
 
+def titles_by_current_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count titles under the name that each champion has after all its renamings."""
+    tables = Tables(spark, data_dir)
+    return network.titles_by_current_name(tables["finals"], tables.rules())
+
+
 def titles_by_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count titles per franchise, across all of its names."""
     tables = Tables(spark, data_dir)
@@ -142,6 +148,14 @@ def near_miss_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the names that miss a dictionary entry by case, spacing, quotes or Unicode form."""
+    tables = Tables(spark, data_dir)
+    return dictionaries.spelling_variants(
+        tables["finals"], tables["team_aliases"], tables["conference_members"]
+    )
+
+
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw line by its sender."""
     tables = Tables(spark, data_dir)

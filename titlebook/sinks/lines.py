@@ -37,6 +37,12 @@ def unwritable_reason(schema: StructType = RAW_LINE) -> Column:
 def sink_lines(
     cleaned: DataFrame, path: str, rules: Rules, fields: Sequence[str] = RAW_LINE.names
 ) -> None:
-    """Write cleaned rows to a new UTF-8 text folder, one file per task and without a shuffle."""
+    """Write cleaned rows to a new UTF-8 text folder, one file per task and without a shuffle.
+
+    A value with a comma or a line break would shift or split its line, and fails the job.
+    """
     require_new(cleaned.sparkSession, path)
-    cleaned.select(cleaned_line(rules, fields)).write.text(path)
+    line = cleaned_line(rules, fields)
+    refusal = F.raise_error(F.format_string("a value would break the line '%s'", line))
+    broken = breaks_line(F.concat_ws("", *fields, rules.tag))
+    cleaned.select(F.when(broken, refusal).otherwise(line)).write.text(path)

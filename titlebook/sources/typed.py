@@ -42,7 +42,8 @@ def scan_since(
     fails. Ragged ``lines`` are validated first and then filtered in the same pass.
 
     CSV values may hold line breaks, so each file is read by one task. Where they never do, pass
-    ``multiLine="false"`` to let Spark split large files.
+    ``multiLine="false"`` to let Spark split large files. Records end in LF unless ``lineSep`` says
+    otherwise.
     """
     check_on_error(on_error)
     reader = spark.read.schema(schema)

@@ -10,16 +10,18 @@ from titlebook.storage.tables import SnapshotTable
 
 CHECKPOINT = "_checkpoint"
 
+# Left to itself, Spark skips a file that was last changed a week before the newest one it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def watch_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The rows of the Parquet files that appear in a folder or below it."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**(EVERY_FILE | options)).parquet(path)
 
 
 def watch_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The lines of the text files that appear in a folder or below it."""
-    return spark.readStream.options(recursiveFileLookup="true", **options).text(path).toDF("line")
+    return spark.readStream.options(**(EVERY_FILE | options)).text(path).toDF("line")
 
 
 def for_each_delivery(

@@ -39,7 +39,7 @@ class NamedOutputs(SnapshotTable):
     """Title counts whose every snapshot is a complete set of sorted, named text outputs."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, NAMED_RECORDS, merge_counts)
+        super().__init__(spark, path, NAMED_RECORDS, merge_counts, keep=1)
 
     def _read_snapshot(self, path: str) -> DataFrame:
         return scan_counts(self.location.spark, path, NAMED)
