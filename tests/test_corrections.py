@@ -2,10 +2,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import bag, finals, frame
+from tests.support import bag, finals, frame, physical_plan
 from titlebook import Rules
 from titlebook.plans.corrections import (
     CorrectedCounts,
+    ResultsTable,
     adjust_counts_for_corrections,
     apply_result_corrections,
 )
@@ -37,6 +38,7 @@ SECOND = [
     replacement(6, result_id=2, batch=2, day=4, champion="Too old to revive"),
     replacement(7, result_id=3, batch=2, day=1, champion=None),
 ]
+CORRECTED_RESULTS = [(1, "D", None), (3, None, None), (4, "Untouched", "Z"), (9, "Old", None)]
 CORRECTED_COUNTS = [("A", "E", 1), ("D", None, 1), ("Untouched", None, 1)]
 
 
@@ -48,9 +50,18 @@ def corrections(rows):
 def test_latest_correction_stands_whatever_the_order_of_batches(tmp_path, offers):
     for offer in offers:
         table = apply_result_corrections(finals(RESULTS), corrections(offer), str(tmp_path))
-    assert bag(table.select("result_id", "champion", "runner_up")) == bag(
-        [(1, "D", None), (3, None, None), (4, "Untouched", "Z"), (9, "Old", None)]
-    )
+    assert bag(table.select("result_id", "champion", "runner_up")) == bag(CORRECTED_RESULTS)
+
+
+def test_compacted_table_is_read_without_a_join_and_still_ranks_late_corrections(spark, tmp_path):
+    merged = apply_result_corrections(finals(RESULTS), corrections(FIRST), str(tmp_path))
+    table = ResultsTable(spark, str(tmp_path))
+    table.compact()
+    assert "Join" not in physical_plan(table.read())
+    assert bag(table.read()) == bag(merged)
+
+    table.merge(corrections(SECOND))
+    assert bag(table.read().select("result_id", "champion", "runner_up")) == bag(CORRECTED_RESULTS)
 
 
 def test_adjustment_reports_what_moved_and_moves_it_once(tmp_path):

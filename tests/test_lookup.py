@@ -36,6 +36,12 @@ def test_table_is_broadcast_only_within_the_threshold(spark, small):
             assert ("BroadcastExchange" in plan) is broadcast
 
 
+@pytest.mark.parametrize(("entries", "join"), [(10**6, "ShuffledHash"), (10**9, "SortMerge")])
+def test_table_is_hashed_only_if_its_share_fits_a_task(spark, no_broadcast, entries, join):
+    table = spark.range(entries).withColumn("value", F.col("id"))
+    assert f"{join}Join" in physical_plan(lookup(spark.range(5), "id", table))
+
+
 def test_only_dominant_keys_are_hot(spark):
     rows = skewed(spark, "hot")
     assert bag(rows.where(HotKeys(rows, ["key"]).contains("key"))) == {("hot",): ROWS // 3}

@@ -30,11 +30,12 @@ def parse_int(text: Column) -> Column:
     """A 32-bit integer written as an optional sign and ASCII digits; null for anything else.
 
     The cast is strict about all but surrounding white space, so only the two ends need a check.
-    That is much cheaper than a regular expression, and this runs on every line.
+    That is much cheaper than a regular expression, and this runs on every line. Decimals are
+    common enough to be kept from the cast as well, because a cast that fails is slow.
     """
     starts_well = (text >= "+") & (text < ":")
     ends_well = F.right(text, F.lit(1)).between("0", "9")
-    return F.when(starts_well & ends_well, text.try_cast("int"))
+    return F.when(starts_well & ends_well & ~text.contains("."), text.try_cast("int"))
 
 
 def format_record(fields: Column, tag: Column, eligible: Column) -> Column:

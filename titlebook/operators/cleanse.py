@@ -154,14 +154,6 @@ def prepare(rules: Rules) -> Rules:
     return PreparedRules(**vars(rules), directory=directory)
 
 
-def _clean_by_directory(
-    rows: DataFrame, rules: Rules, directory: DataFrame, new_names: DataFrame, hot: HotKeys
-) -> DataFrame:
-    found = _take_new_name(lookup(rows, rules.entity, directory, hot), rules.entity)
-    tagged = found.withColumn(rules.tag, F.when(rules.eligible, F.col(_TAG))).drop(_TAG)
-    return _look_up_new_names(tagged, rules.other_names, new_names, hot)
-
-
 def clean(rows: DataFrame, rules: Rules, hot: HotKeys | None = None) -> DataFrame:
     """Rename the names, then tag the renamed entity from the cut-off on.
 
@@ -169,10 +161,12 @@ def clean(rows: DataFrame, rules: Rules, hot: HotKeys | None = None) -> DataFram
     shuffle.
     """
     hot = hot or HotKeys(rows, rules.names)
-    if isinstance(rules, PreparedRules):
-        new_names = rules.directory.where(F.col(_NEW_NAME).isNotNull()).drop(_TAG)
-        return _clean_by_directory(rows, rules, rules.directory, new_names, hot)
     if _uses_two_tables(rules) and not fits_broadcast(rules.rosters):
-        directory = _directory(rules.aliases, rules.rosters)
-        return _clean_by_directory(rows, rules, directory, _new_names(rules.aliases), hot)
-    return tag_since(rename(rows, rules.names, rules.aliases, hot), rules)
+        rules = prepare(rules)
+    if not isinstance(rules, PreparedRules):
+        return tag_since(rename(rows, rules.names, rules.aliases, hot), rules)
+
+    found = _take_new_name(lookup(rows, rules.entity, rules.directory, hot), rules.entity)
+    tagged = found.withColumn(rules.tag, F.when(rules.eligible, F.col(_TAG))).drop(_TAG)
+    new_names = rules.directory.where(F.col(_NEW_NAME).isNotNull()).drop(_TAG)
+    return _look_up_new_names(tagged, rules.other_names, new_names, hot)

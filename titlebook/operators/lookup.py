@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlebook.operators.sizing import fits_broadcast
+from titlebook.operators.sizing import fits_broadcast, hashed_if_small
 from titlebook.operators.sketches import frequent_values
 from titlebook.session import shuffle_partitions
 
@@ -87,7 +87,7 @@ def lookup(
     """
     if fits_broadcast(table):
         return _plain_join(rows, column, F.broadcast(table))
-    hot = hot or HotKeys(rows, [column])
+    hot, table = hot or HotKeys(rows, [column]), hashed_if_small(table)
     if not hot.hashes:
         return _plain_join(rows, column, table)
     salts = shuffle_partitions(rows.sparkSession)

@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from titlebook.session import shuffle_partitions
+
 PARQUET_ROW_GROUP_BYTES = 128 << 20
+# What one task may hold in a hash table, in compressed bytes. In memory it is several times more.
+TASK_HASH_TABLE_BYTES = 10 << 20
 
 
 def planned_bytes(table: DataFrame) -> int:
@@ -15,6 +19,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def hashed_if_small(table: DataFrame) -> DataFrame:
+    """Ask for a hash join, sparing the other side a sort, if each task's share of a table fits.
+
+    The table's keys must be unique, so that the shares are even.
+    """
+    share = planned_bytes(table) // shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash") if share <= TASK_HASH_TABLE_BYTES else table
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Use every core for heavy work on an input that one task might otherwise read alone.
 

@@ -14,8 +14,8 @@ from titlebook.operators.results import having
 from titlebook.plans.loading import new_batches
 from titlebook.rules import Rules
 from titlebook.schemas import FINALS, RESULT_CORRECTIONS, TITLE_COUNTS
-from titlebook.storage.folders import Location, publish
-from titlebook.storage.tables import SnapshotTable
+from titlebook.storage.folders import Location, Publication
+from titlebook.storage.tables import SnapshotTable, read_batch_list, write_batch_list
 
 UNCORRECTED = "uncorrected"
 
@@ -28,28 +28,45 @@ def _open_changes(spark: SparkSession, path: str) -> SnapshotTable:
 class ResultsTable:
     """Stored results that take updates, insertions and deletions.
 
-    The table has two parts: ``base``, the results as first stored, and ``changes``, which holds
-    every row that has since been replaced, added or withdrawn. A merge rewrites only the changes,
-    so its cost does not depend on the size of the base.
+    The table has two parts: ``base``, the results as last written in full, and ``changes``, which
+    holds every row that has been replaced, added or withdrawn. A merge rewrites only the changes,
+    so its cost does not depend on the size of the base. Reading joins the two until
+    :meth:`compact` brings the base up to date.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._base = Location(spark, path) / "base"
+        self._bases = Publication(spark, f"{path}/base", keep=2)
         self._changes = _open_changes(spark, path)
 
+    def _publish_base(self, results: DataFrame, batches: list[int]) -> None:
+        def write(path: str) -> None:
+            results.to(FINALS).write.parquet(path)
+            write_batch_list(Location(results.sparkSession, path), batches)
+
+        self._bases.publish(write, overwrite=True)
+
     def initialise(self, results: DataFrame) -> None:
         """Store the first results, unless the table exists already."""
-        if not self._base.exists():
-            publish(self._base, results.to(FINALS).write.parquet)
+        if self._bases.current() is None:
+            self._publish_base(results, [])
 
     def merge(self, corrections: DataFrame) -> None:
         """Merge each batch of corrections that is new to the table, in ascending order."""
         for number in new_batches(corrections, self._changes):
             self._changes.merge(number, corrections.where(F.col("batch_no") == number))
 
+    def compact(self) -> None:
+        """Write the table in full. The changes are kept, to outrank older ones that come late."""
+        self._publish_base(self.read(), self._changes.batches())
+
     def read(self) -> DataFrame:
-        base = self._base.spark.read.schema(FINALS).parquet(self._base.path)
-        return apply_corrections(base, self._changes.read())
+        base = self._bases.current()
+        if base is None:
+            raise FileNotFoundError(f"no results are stored in {self._bases.location.path}")
+        results = base.spark.read.schema(FINALS).parquet(base.path)
+        pending = set(self._changes.batches()) - set(read_batch_list(base))
+        changes = self._changes.read().where(F.col("batch_no").isin(pending))
+        return apply_corrections(results, changes) if pending else results
 
 
 class CorrectedCounts:

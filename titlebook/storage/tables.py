@@ -22,6 +22,15 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).where(F.lit(False))
 
 
+def write_batch_list(folder: Location, batches: Sequence[int | str]) -> None:
+    """Note which batches the rows in a folder include."""
+    (folder / BATCH_LIST).write_text(json.dumps(batches))
+
+
+def read_batch_list(folder: Location) -> list[int | str]:
+    return json.loads((folder / BATCH_LIST).read_text())
+
+
 class BatchTable:
     """An append-only table with one partition folder per batch."""
 
@@ -87,7 +96,7 @@ class SnapshotTable:
     def batches(self) -> list[int | str]:
         """The batches merged so far, oldest first."""
         current = self.current()
-        return json.loads((current / BATCH_LIST).read_text()) if current else []
+        return read_batch_list(current) if current else []
 
     def has(self, batch: int | str) -> bool:
         return batch in self.batches()
@@ -107,8 +116,7 @@ class SnapshotTable:
 
         def write(path: str) -> None:
             self._write_snapshot(content, path)
-            batch_list = Location(self.location.spark, path) / BATCH_LIST
-            batch_list.write_text(json.dumps([*merged, batch]))
+            write_batch_list(Location(self.location.spark, path), [*merged, batch])
 
         self._snapshots.publish(write, overwrite=True)
         return True
