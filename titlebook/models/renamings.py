@@ -181,7 +181,9 @@ def _evidence(votes: DataFrame, profiles: DataFrame) -> DataFrame:
     # An alias may point at the next name, or past it at the name that the team has today.
     same_team = F.coalesce(old["successor"].isin(new["team"], new["successor"]), F.lit(False))
     label = F.when(old["known"], same_team.cast("double"))
-    return votes.withColumns(shared).select(
+    # Votes are matched by hashes, so a collision could pair two names that overlap in time.
+    in_sequence = votes.where(old["last_season"] < new["first_season"])
+    return in_sequence.withColumns(shared).select(
         old["team"].alias("old_name"),
         new["team"].alias("new_name"),
         F.coalesce(new["successor"], new["team"]).alias("cleaned_name"),

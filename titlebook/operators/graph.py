@@ -1,7 +1,7 @@
 """Chains, groups and ratings over links between names.
 
 Every step is a join or an aggregation whose result is written to the shared folder, so a lost
-executor costs one step at most. No node's neighbours are ever gathered in one place.
+executor costs one step at most. No task ever needs all the neighbours of a node.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,18 @@ from titlebook.storage.workspace import Scratch, materialize
 BATCHES_IN_MEMORY = 50
 
 
+def _doubled(walks: DataFrame) -> DataFrame:
+    """Extend each unfinished walk by the walk that starts where it stands."""
+    onward = walks.toDF("via", "next", "more_hops", "next_ended")
+    longer = lookup(walks.where(~F.col("ended")), "target", onward).select(
+        "node",
+        F.coalesce("next", "target"),
+        F.col("hops") + F.zeroifnull("more_hops"),
+        F.coalesce("next_ended", F.lit(True)),
+    )
+    return walks.where("ended").union(longer)
+
+
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` links, one per node, to where they end.
 
@@ -33,23 +45,13 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     walks = pointers.select(
         "node", "target", (~stays).cast("long").alias("hops"), stays.alias("ended")
     )
-    finished, unfinished = walks.where("ended"), walks.where(~F.col("ended"))
     remaining = None
     with Scratch(pointers.sparkSession) as scratch:
         while True:
-            onward = finished.union(unfinished).toDF("via", "next", "more_hops", "next_ended")
-            longer = lookup(unfinished, "target", onward).select(
-                "node",
-                F.coalesce("next", "target").alias("target"),
-                (F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"),
-                F.coalesce("next_ended", F.lit(True)).alias("ended"),
-            )
-            walks, left = scratch.save_and_measure(longer, F.count_if(~F.col("ended")))
-            finished = finished.union(walks.where("ended"))
-            unfinished = walks.where(~F.col("ended"))
+            walks, left = scratch.save_and_measure(_doubled(walks), F.count_if(~F.col("ended")))
             if left in (0, remaining):
-                caught = unfinished.select("node", "ended")
-                return materialize(finished.unionByName(caught, allowMissingColumns=True))
+                outcome = {name: F.when(F.col("ended"), F.col(name)) for name in ("target", "hops")}
+                return materialize(walks.withColumns(outcome))
             remaining = left
 
 
