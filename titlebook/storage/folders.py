@@ -47,14 +47,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         stream = self._files.create(self._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
         require_new(self.spark, target.path)
