@@ -17,6 +17,8 @@ from titlebook.storage.workspace import Scratch, materialize
 
 # How many Arrow batches of edges, 10,000 each by default, a task links up at a time.
 BATCHES_IN_MEMORY = 50
+# The more edges a task holds, the further it sees, so small files are read together.
+EDGES_PER_TASK = 250_000
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the lowest-hashed node that any task can connect it with.
 
     A task follows the edges that it happens to hold. It always sees a node's direct neighbours,
-    and sees much further once the graph has shrunk.
+    and sees much further once the graph has shrunk. A node is ``disputed`` if tasks disagree.
     """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +89,14 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
             )
 
     ranked = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in ("a", "b")])
+    kind = edges.schema["a"].dataType.simpleString()
     return (
-        ranked.mapInArrow(propose, "node string, rank bigint, leader string")
+        ranked.mapInArrow(propose, f"node {kind}, rank bigint, leader {kind}")
         .groupBy("node")
-        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
+        .agg(
+            F.min_by("leader", "rank").alias("leader"),
+            (F.min("leader") != F.max("leader")).alias("disputed"),
+        )
     )
 
 
@@ -102,29 +108,38 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _undirected(edges.where(F.col("a") != F.col("b")))
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """Group the names that two columns of undirected links connect.
-
-    Returns ``(node, group_name, group_size)``, where a group is named after its smallest node.
+def group_leaders(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(node, leader)``, with one leader for all the nodes that two columns of links connect.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Each pass merges every node into a leader and leaves a fraction of the graph
     to the next, whatever its diameter. The leaders are then traced back from the last pass.
     """
+    edges = _undirected(links.toDF("a", "b"))
+    passes: list[DataFrame] = []
+    while True:
+        edges, count = scratch.save_and_measure(edges, F.count("*"))
+        chosen = _choose_leaders(edges.coalesce(count // EDGES_PER_TASK + 1), seed=len(passes))
+        leaders, disputes = scratch.save_and_measure(chosen, F.count_if("disputed"))
+        passes.append(leaders.drop("disputed"))
+        if not disputes:
+            break
+        edges = _contract(edges, passes[-1])
+
+    roots = passes.pop()
+    for leaders in reversed(passes):
+        traced = lookup(leaders, "leader", roots.withColumnRenamed("leader", "root"))
+        roots = scratch.save(traced.select("node", F.coalesce("root", "leader").alias("leader")))
+    return roots
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """Group the names that two columns of undirected links connect.
+
+    Returns ``(node, group_name, group_size)``, where a group is named after its smallest node.
+    """
     with Scratch(links.sparkSession) as scratch:
-        edges = scratch.save(_undirected(links.toDF("a", "b")))
-        passes: list[DataFrame] = []
-        edges_left = True
-        while edges_left:
-            passes.append(scratch.save(_choose_leaders(edges, seed=len(passes))))
-            edges, edges_left = scratch.save_and_measure(_contract(edges, passes[-1]), F.count("*"))
-
-        roots = passes.pop()
-        for leaders in reversed(passes):
-            traced = lookup(leaders, "leader", roots.withColumnRenamed("leader", "root"))
-            roots = scratch.save(
-                traced.select("node", F.coalesce("root", "leader").alias("leader"))
-            )
+        roots = group_leaders(links, scratch)
         groups = roots.groupBy("leader").agg(
             F.min("node").alias("group_name"), F.count("*").alias("group_size")
         )
