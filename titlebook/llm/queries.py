@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlebook.llm import boilerplate, decontamination, jaccard, language, quality, warc
+from titlebook.llm import boilerplate, decontamination, jaccard, language, quality, toxicity, warc
 from titlebook.llm.packing import pack_documents
 from titlebook.llm.token_counts import count_tokens
 from titlebook.llm.token_store import ids_checksum, read_token_store, write_token_store
@@ -15,6 +15,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 STORED_END_ID = 2
 PACKED_END_ID = 1
+TOXIC_FROM = 0.7
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -42,6 +43,18 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the labels of a held-out third."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(1, 3)
+    model = toxicity.train_toxicity(documents, Tables(spark, data_dir)["labels"].where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that five or more sources have."""
     cleaned = boilerplate.remove_boilerplate(_documents(spark, data_dir))
