@@ -1,10 +1,12 @@
 """Helpers for building small inputs and looking at results."""
 
 import io
+import json
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -81,6 +83,47 @@ def physical_plan(rows: DataFrame) -> str:
     return captured.getvalue()
 
 
+@contextmanager
+def _logged_events(folder: Path) -> Iterator[None]:
+    """Write Spark's event log for the length of a block. For a whole session it would be huge."""
+    spark = SparkSession.active()
+    context, jvm = spark._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+
+
+@contextmanager
+def work_done() -> Iterator[Counter]:
+    """Counts the rows that the jobs of a block have ``scanned`` and ``shuffled``, once it ends."""
+    work = Counter()
+    with TemporaryDirectory() as folder:
+        with _logged_events(Path(folder)):
+            yield work
+        for line in Path(folder, "events").read_bytes().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                work["scanned"] += task["Input Metrics"]["Records Read"]
+                work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    with work_done() as work:
+        rows.collect()
+    return work["scanned"]
+
+
 def _comparable(table: pa.Table) -> Counter:
     columns = [
         [f"{value:.9f}" if isinstance(value, float) else value for value in column.to_pylist()]

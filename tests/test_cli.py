@@ -4,6 +4,7 @@ from tests.support import bag, text_folder, written_text
 from titlebook.catalog import all_queries
 from titlebook.cli import main
 from titlebook.reports.queries import missing_seasons
+from titlebook.storage.folders import Publication
 
 
 def test_clean_takes_dictionaries_cutoff_and_error_policy(awkward, tmp_path):
@@ -27,6 +28,15 @@ def test_list_describes_every_query_on_one_line(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
 
 
+def test_current_names_the_folder_of_the_last_publication(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="nothing is published"):
+        main(["current", str(tmp_path)])
+    for rows in (5, 2):
+        Publication(spark, str(tmp_path)).publish(spark.range(rows).write.parquet, overwrite=True)
+    main(["current", str(tmp_path)])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 2
+
+
 def test_unknown_query_is_a_usage_error():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "."])

@@ -1,11 +1,21 @@
 """Batch jobs and what they leave on disk. The damaged input here is made up for the tests."""
 
 import gzip
+from dataclasses import replace
 
 import pytest
 
 from tests import plain_python
-from tests.support import bag, finals, frame, text_folder, written_outputs, written_text
+from tests.support import (
+    alias_table,
+    bag,
+    finals,
+    frame,
+    physical_plan,
+    text_folder,
+    written_outputs,
+    written_text,
+)
 from titlebook import Rules
 from titlebook.plans import cleaning, counting, full_run, intake
 from titlebook.schemas import COUNT_FILES, RESULT_FILES, TAGGED_LINES
@@ -43,6 +53,15 @@ def test_cleaning_rewrites_each_line_and_refuses_to_run_twice(spark, tmp_path):
         cleaning.clean_results(*job)
 
 
+def test_failed_cleaning_leaves_no_target_and_can_be_run_again(spark, tmp_path):
+    source, target = text_folder(tmp_path / "in", CLEANED, ["cut,short"]), tmp_path / "out"
+    with pytest.raises(Exception, match="malformed line"):
+        cleaning.clean_results(spark, source, str(target), RULES)
+    assert not target.exists()
+    (tmp_path / "in/1.csv").write_text("1950,d,A,s,B\n")
+    assert cleaning.clean_results(spark, source, str(target), RULES).count() == len(CLEANED) + 1
+
+
 def test_cleaning_fails_on_a_new_name_that_would_shift_the_fields(spark, tmp_path):
     source = text_folder(tmp_path / "in", ["1950,d,Old,s,B"])
     with pytest.raises(Exception, match="would break the line"):
@@ -69,20 +88,20 @@ def test_failed_stage_ends_the_run_and_publishes_nothing(spark, tmp_path):
     source, run = text_folder(tmp_path / "in", [*CLEANED, "cut,short"]), tmp_path / "run"
     with pytest.raises(Exception, match="malformed line"):
         full_run.clean_then_count_all(spark, source, str(run), RULES)
-    assert [path.name for path in run.iterdir()] == ["_attempts"]
+    assert list(run.glob("[!_]*")) == []
 
 
 def test_resumed_run_keeps_finished_stages_and_redoes_the_unfinished_one(spark, tmp_path):
     run = tmp_path / "run"
     job = (spark, text_folder(tmp_path / "in", CLEANED), str(run), RULES, ["numbered"])
-    stages = full_run.plan_stages(*job)
+    stages, inputs = full_run.plan_stages(*job), full_run.describe(*job[:2], RULES, "fail")
 
     def stop_after_writing(path):
         stages["numbered"](path)
         raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        full_run.run_stages(spark, str(run), stages | {"numbered": stop_after_writing})
+        full_run.run_stages(spark, str(run), stages | {"numbered": stop_after_writing}, inputs)
     assert not (run / "numbered").exists()
     with pytest.raises(FileExistsError):
         full_run.clean_then_count_all(*job)
@@ -97,6 +116,30 @@ def test_resumed_run_keeps_finished_stages_and_redoes_the_unfinished_one(spark,
     assert modification_times(run) == finished
 
 
+def test_run_is_resumed_only_with_the_inputs_that_it_began_with(spark, tmp_path):
+    rules = replace(RULES, aliases=alias_table(RULES.aliases))
+    begun = {"source": text_folder(tmp_path / "in", CLEANED), "rules": rules, "on_error": "fail"}
+
+    def run(**changes):
+        target = str(tmp_path / "run")
+        full_run.clean_then_count_all(spark, target=target, resume=True, **begun | changes)
+
+    run()
+    run(rules=replace(rules, aliases=rules.aliases.orderBy("new_name")))
+    for culprit, changes in {
+        "source": {"source": text_folder(tmp_path / "other", CLEANED)},
+        "error policy": {"on_error": "drop"},
+        "cut-off": {"rules": replace(rules, cutoff=1950)},
+        "aliases": {"rules": replace(rules, aliases=alias_table({"Older": "A", "Old": "Old"}))},
+        "rosters": {"rules": replace(rules, rosters=dict(reversed(RULES.rosters.items())))},
+    }.items():
+        with pytest.raises(ValueError, match=f"changed since: {culprit}$"):
+            run(**changes)
+    (tmp_path / "in/late.csv").write_text("1950,d,A,s,B\n")
+    with pytest.raises(ValueError, match="changed since: source$"):
+        run()
+
+
 def test_resumed_run_neither_trusts_nor_touches_a_folder_that_it_did_not_finish(spark, tmp_path):
     text_folder(tmp_path / "run/cleaned", ["1970,d,Stranger,s,B,m,E"])
     source = text_folder(tmp_path / "in", CLEANED)
@@ -125,17 +168,19 @@ def test_export_sets_aside_what_text_cannot_carry(spark, tmp_path):
 def test_retagging_writes_all_records_and_lists_the_changed_ones(tmp_path):
     archive = ["+1970,d,A,s,B,,E", "1960,d,A,s,B,m,E", "1980,d,Old,s,B,E", "1950,d,Z,s,B"]
     lines = frame(TAGGED_LINES, enumerate(archive))
-    changes = cleaning.retag_archive(lines, RULES, str(tmp_path / "out"))
+    rules = replace(RULES, aliases=alias_table(RULES.aliases))
+    changes = cleaning.retag_archive(lines, rules, str(tmp_path / "out"))
     assert bag(changes) == bag(
         [(1, "A", "A", "B", "B", "E", None), (2, "Old", "A", "B", "B", None, "E")]
     )
+    assert "Join" not in physical_plan(changes)
     rewritten = [archive[0], "1960,d,A,s,B,m", "1980,d,A,s,B,E,E", archive[3]]
     assert sorted(written_text(tmp_path / "out").splitlines()) == sorted(rewritten)
 
 
 def test_republishing_is_refused_unless_asked_and_then_leaves_no_stale_bucket(spark, tmp_path):
     results = finals([(1980, "A", "B"), (1950, "A,\n", "B"), (1980, None, "B")])
-    job = (results, RULES, Publication(spark, str(tmp_path)))
+    job = (results, RULES, Publication(spark, str(tmp_path), keep=1))
     assert bag(counting.publish_counts(*job)) == bag([("A", "E", 1, 0), ("A,\n", None, 1, 2)])
 
     first = modification_times(tmp_path)
@@ -158,6 +203,7 @@ def test_later_run_supersedes_a_publication_without_deleting_it(spark, tmp_path)
         publish(1980)
     assert bag(publish(1980, overwrite=True)) == bag([("A", "E", 1, 0)])
     assert bag(earlier) == bag([("A", None, 1, 2)])
+    assert bag(counting.read_published_counts(spark, str(tmp_path))) == bag([("A", "E", 1, 0)])
 
 
 def test_merged_count_files_keep_unwritable_totals_apart(spark, tmp_path):

@@ -4,12 +4,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, frame, work_done
 from titlebook.operators.counts import merge_counts
 from titlebook.schemas import INT, STRING, TITLE_COUNTS, table_schema
 from titlebook.session import temporary_settings
+from titlebook.storage import tables
+from titlebook.storage.buckets import BucketedTable
 from titlebook.storage.folders import Location, publish
-from titlebook.storage.tables import BatchTable, SnapshotTable
+from titlebook.storage.tables import BatchTable, LayeredTable, Manifest, SnapshotTable
 from titlebook.storage.workspace import Scratch, materialize, shared_folder
 
 NAMES = table_schema(name=STRING, batch=INT)
@@ -55,9 +57,10 @@ def test_failed_append_leaves_no_rows(spark, tmp_path):
     assert table.read().collect() == []
 
 
-def test_snapshot_table_survives_a_failed_merge_and_remembers_batches(spark, tmp_path):
+@pytest.mark.parametrize("kind", [SnapshotTable, LayeredTable])
+def test_table_survives_a_failed_merge_and_remembers_batches(spark, tmp_path, kind):
     def reopened():
-        return SnapshotTable(spark, str(tmp_path), TITLE_COUNTS, merge_counts)
+        return kind(spark, str(tmp_path), TITLE_COUNTS, merge_counts)
 
     one_title = frame(TITLE_COUNTS, [("A", None, 1)])
     assert reopened().merge(7, one_title)
@@ -79,6 +82,40 @@ def test_only_this_runs_old_snapshots_are_removed(spark, tmp_path):
     assert sorted(path.name[-1] for path in tmp_path.glob("edition-*")) == ["1", "3"]
 
 
+def test_consecutive_batches_are_remembered_as_one_run():
+    manifest = Manifest()
+    for batch in [*range(1000), 1002, "first", 1001, -5]:
+        manifest = manifest.including(batch)
+    assert manifest.runs == [[-5, -5], [0, 999], [1001, 1002]]
+    assert [batch in manifest for batch in (999, 1000, "first", "0")] == [True, False, True, False]
+    assert manifest.including(1000).runs == [[-5, -5], [0, 1002]]
+
+
+def test_layers_are_combined_in_tiers_and_old_readers_go_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_TIER", 3)
+    table = LayeredTable(spark, str(tmp_path), TITLE_COUNTS, merge_counts, keep=2)
+    parts = []
+    for batch in range(11):
+        opened_before = table.read()
+        table.merge(batch, frame(TITLE_COUNTS, [("A", None, 1)]))
+        assert sum(row.titles for row in opened_before.collect()) == batch
+        parts.append(len(table.manifest().parts))
+    assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert len(list(tmp_path.glob("edition-*"))) == 3
+    assert bag(table.read()) == bag([("A", None, 11)])
+
+
+def test_bucketed_rows_stay_put_when_they_are_fetched(spark, tmp_path, no_broadcast):
+    rows = spark.range(5000).withColumn("square", F.col("id") ** 2)
+    table = (spark, str(tmp_path / "it's here"), rows.schema, "id")
+    BucketedTable(*table).initialise(rows)
+    with work_done() as work:
+        fetched = bag(BucketedTable(*table).fetch(spark.range(4998, 5003)))
+    assert fetched == bag([(4998, 4998**2), (4999, 4999**2)])
+    assert work["shuffled"] == 5
+    assert spark.catalog.listTables() == []
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_job_ends(spark):
     with Scratch(spark) as scratch:
         saved, total = scratch.save_and_measure(spark.range(5), F.sum("id"))

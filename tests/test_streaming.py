@@ -128,6 +128,21 @@ def test_named_outputs_are_replaced_after_each_delivery(spark, tmp_path, out):
     }
 
 
+def test_reader_of_the_named_outputs_outlives_the_next_delivery(spark, tmp_path, out):
+    text_folder(tmp_path / "in/monday", ["1970,d,A,s,B,m,E"])
+    stream = watch_lines(spark, str(tmp_path / "in"))
+    query = titles.stream_titles_since_named(stream, out, interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        opened = titles.NamedOutputs(spark, out).read()
+        Path(text_folder(tmp_path / "next", ["1971,d,A,s,B,m,E"])).rename(tmp_path / "in/tuesday")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert opened.first().titles == 1
+    assert titles.NamedOutputs(spark, out).read().first().titles == 2
+
+
 def test_file_is_read_however_long_ago_it_was_written(spark, tmp_path, out):
     def count():
         stream = watch_lines(spark, str(tmp_path / "in"))
@@ -166,6 +181,18 @@ def test_late_rows_revise_their_own_day(spark, tmp_path, out):
     )
 
 
+def test_delivery_leaves_the_files_of_other_days_alone(spark, tmp_path, out, deliver_and_crash):
+    start = partial(monitors.stream_daily_feed_health, path=out)
+    inbox, table = Inbox(tmp_path / "in", RESULT_LINES, start), monitors.open_feed_health(spark, out)
+    inbox.deliver(*[line("", sent_at=datetime(2025, 3, day)) for day in (1, 2, 3)])
+    before = set(table.read().inputFiles())
+    deliver_and_crash(inbox, line("", sent_at=datetime(2025, 3, 2)))
+    changed = before ^ set(table.read().inputFiles())
+    assert {Path(file).parent.name for file in changed} == {"part=2025-03-02"}
+    assert [row.lines for row in sorted(table.read().collect())] == [1, 2, 1]
+    assert table.manifest().runs == [[0, 1]]
+
+
 def test_only_a_higher_season_or_a_later_report_takes_the_crown(spark, tmp_path, out):
     start = partial(monitors.stream_reigning_champions, rules=RULES, path=out)
     inbox = Inbox(tmp_path / "in", FINALS, start)

@@ -1,4 +1,4 @@
-"""The command line: ``python -m titlebook {clean,count,run,query,list} ...``."""
+"""The command line: ``python -m titlebook {clean,count,run,current,query,list} ...``."""
 
 import argparse
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from titlebook.presets import BASKETBALL
 from titlebook.rules import FIRST_CONFERENCE_SEASON, NAMED, NUMBERED, Rules
 from titlebook.session import build_session
 from titlebook.sources.tables import Tables
+from titlebook.storage.folders import published_folder
 
 
 def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
@@ -44,6 +45,10 @@ def _run(args: argparse.Namespace) -> None:
     )
 
 
+def _current(args: argparse.Namespace) -> None:
+    print(published_folder(build_session(args.master), args.place))
+
+
 def _query(args: argparse.Namespace) -> None:
     result = all_queries()[args.name](build_session(args.master), args.data_dir)
     if args.out:
@@ -97,6 +102,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="continue a run that has stopped")
     run.set_defaults(command=_run)
 
+    current = commands.add_parser("current", parents=[session], help="locate a published output")
+    current.add_argument("place", help="path at which the output is published")
+    current.set_defaults(command=_current)
+
     query = commands.add_parser("query", parents=[session], help="run a query on a data folder")
     query.add_argument("name", choices=list(all_queries()), metavar="name")
     query.add_argument("data_dir", help="folder of Parquet tables")
@@ -111,5 +120,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except (PySparkException, FileExistsError) as error:
+    except (PySparkException, OSError, ValueError) as error:
         raise SystemExit(f"titlebook: {error}") from error

@@ -31,14 +31,13 @@ def apply_corrections(results: DataFrame, winners: DataFrame) -> DataFrame:
 def signed_changes(results: DataFrame, earlier: DataFrame, corrections: DataFrame) -> DataFrame:
     """What new corrections do to results that the ``earlier`` corrections have already changed.
 
-    For each result that they name, the row that stood before has ``change`` -1 and the row that
-    stands afterwards +1. The two cancel out where the new correction is outranked.
+    For each result, the row that stood before has ``change`` -1 and the row that stands afterwards
+    +1. The two cancel out unless a new correction wins, so only the results that the new
+    corrections name need to be passed in.
     """
     # An original row enters as a correction without a date, which every real one outranks.
     originals = results.withColumn("withdrawn", F.lit(False))
-    history = originals.unionByName(earlier, allowMissingColumns=True).join(
-        corrections.select("result_id").distinct(), "result_id", "left_semi"
-    )
+    history = originals.unionByName(earlier, allowMissingColumns=True)
     versions = history.withColumn("_known", F.lit(True)).unionByName(
         corrections, allowMissingColumns=True
     )

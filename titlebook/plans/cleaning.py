@@ -13,6 +13,7 @@ from titlebook.sinks.records import sink_routed
 from titlebook.sources.text import OnError, parse_lines, scan_lines
 from titlebook.sources.typed import scan_routed
 from titlebook.storage.folders import require_new
+from titlebook.storage.workspace import Scratch, materialize
 
 # A line that is rewritten keeps the spelling of its season, such as "+1970".
 _FIELDS_AS_WRITTEN = ["season_text", *RAW_LINE.names[1:]]
@@ -64,11 +65,13 @@ def retag_archive(
     All records are written to the new folder ``target``; the old tags play no part. Returns the
     records in which a name or the tag changed, with old and new values side by side.
     """
+    require_new(lines.sparkSession, target)
     watched = [*rules.names, rules.tag]
     archived = _parse_for_rewriting(lines, CLEANED_LINE, on_error)
     recleaned = clean(archived.withColumns({f"old_{name}": F.col(name) for name in watched}), rules)
-    sink_lines(recleaned, target, rules, _FIELDS_AS_WRITTEN)
-
     changed = F.array(*watched) != F.array(*[f"old_{name}" for name in watched])
     side_by_side = [column for name in watched for column in (f"old_{name}", name)]
-    return recleaned.where(changed).select("line_id", *side_by_side)
+    with Scratch(lines.sparkSession) as scratch:
+        recleaned = scratch.save(recleaned)
+        sink_lines(recleaned, target, rules, _FIELDS_AS_WRITTEN)
+        return materialize(recleaned.where(changed).select("line_id", *side_by_side))

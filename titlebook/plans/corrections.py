@@ -14,23 +14,25 @@ from titlebook.operators.results import having
 from titlebook.plans.loading import new_batches
 from titlebook.rules import Rules
 from titlebook.schemas import FINALS, RESULT_CORRECTIONS, TITLE_COUNTS
+from titlebook.storage.buckets import BucketedTable
 from titlebook.storage.folders import Location, Publication
-from titlebook.storage.tables import SnapshotTable, read_batch_list, write_batch_list
+from titlebook.storage.tables import Batch, LayeredTable, Manifest
+from titlebook.storage.workspace import Scratch
 
 UNCORRECTED = "uncorrected"
 
 
-def _open_changes(spark: SparkSession, path: str) -> SnapshotTable:
+def _open_changes(spark: SparkSession, path: str) -> LayeredTable:
     """The correction in force for every result that has one."""
-    return SnapshotTable(spark, f"{path}/changes", RESULT_CORRECTIONS, winning_corrections)
+    return LayeredTable(spark, f"{path}/changes", RESULT_CORRECTIONS, winning_corrections)
 
 
 class ResultsTable:
     """Stored results that take updates, insertions and deletions.
 
     The table has two parts: ``base``, the results as last written in full, and ``changes``, which
-    holds every row that has been replaced, added or withdrawn. A merge rewrites only the changes,
-    so its cost does not depend on the size of the base. Reading joins the two until
+    holds every row that has been replaced, added or withdrawn. A merge only adds to the changes,
+    so its cost does not depend on the size of the table. Reading joins the two until
     :meth:`compact` brings the base up to date.
     """
 
@@ -38,17 +40,17 @@ class ResultsTable:
         self._bases = Publication(spark, f"{path}/base", keep=2)
         self._changes = _open_changes(spark, path)
 
-    def _publish_base(self, results: DataFrame, batches: list[int]) -> None:
+    def _publish_base(self, results: DataFrame, included: Manifest) -> None:
         def write(path: str) -> None:
             results.to(FINALS).write.parquet(path)
-            write_batch_list(Location(results.sparkSession, path), batches)
+            Manifest(included.runs).write(Location(results.sparkSession, path))
 
         self._bases.publish(write, overwrite=True)
 
     def initialise(self, results: DataFrame) -> None:
         """Store the first results, unless the table exists already."""
         if self._bases.current() is None:
-            self._publish_base(results, [])
+            self._publish_base(results, Manifest())
 
     def merge(self, corrections: DataFrame) -> None:
         """Merge each batch of corrections that is new to the table, in ascending order."""
@@ -57,46 +59,67 @@ class ResultsTable:
 
     def compact(self) -> None:
         """Write the table in full. The changes are kept, to outrank older ones that come late."""
-        self._publish_base(self.read(), self._changes.batches())
+        self._publish_base(self.read(), self._changes.manifest())
 
     def read(self) -> DataFrame:
         base = self._bases.current()
         if base is None:
             raise FileNotFoundError(f"no results are stored in {self._bases.location.path}")
         results = base.spark.read.schema(FINALS).parquet(base.path)
-        pending = set(self._changes.batches()) - set(read_batch_list(base))
-        changes = self._changes.read().where(F.col("batch_no").isin(pending))
-        return apply_corrections(results, changes) if pending else results
+        included = Manifest.read(base).runs
+        if included == self._changes.manifest().runs:
+            return results
+        changes = self._changes.read()
+        for first, last in included:
+            changes = changes.where(~F.col("batch_no").between(first, last))
+        return apply_corrections(results, changes)
 
 
 class CorrectedCounts:
-    """Stored title counts of some results, kept right by differences as corrections come in."""
+    """Stored title counts of some results, kept right by differences as corrections come in.
+
+    The three columns of the results that counting needs are stored once, bucketed and sorted by
+    id. A batch is sent to those buckets, and reads only the part between its least and greatest id.
+    """
 
     def __init__(self, results: DataFrame, rules: Rules, path: str):
         spark = results.sparkSession
         self._results = results.select("result_id", rules.period, rules.entity)
+        self._originals = BucketedTable(
+            spark, f"{path}/originals", self._results.schema, "result_id"
+        )
         self._rules = rules
-        self._counts = SnapshotTable(spark, f"{path}/counts", TITLE_COUNTS, net_counts)
+        self._counts = LayeredTable(spark, f"{path}/counts", TITLE_COUNTS, net_counts)
         self._changes = _open_changes(spark, path)
 
     def _count(self, rows: DataFrame, weight: str | None = None) -> DataFrame:
         return partial_titles(having(rows, self._rules.entity), self._rules, weight)
 
     def initialise(self) -> None:
-        """Store the counts of the uncorrected results, unless that was done before."""
+        """Store the uncorrected results and their counts, unless that was done before."""
+        self._originals.initialise(self._results)
         if not self._counts.has(UNCORRECTED):
-            self._counts.merge(UNCORRECTED, self._count(self._results))
+            self._counts.merge(UNCORRECTED, self._count(self._originals.rows))
 
-    def merge(self, batch: int | str, corrections: DataFrame) -> None:
+    def merge(self, batch: Batch, corrections: DataFrame) -> None:
         """Take back the titles of the rows that a batch displaces, and credit its new rows."""
-        counted = set(self._counts.batches())
-        if unfinished := counted - {UNCORRECTED, batch, *self._changes.batches()}:
-            raise RuntimeError(f"batch {unfinished.pop()} was left unfinished; offer it again")
-        if batch not in counted:
-            differences = signed_changes(self._results, self._changes.read(), corrections)
-            self._counts.merge(batch, self._count(differences, weight=CHANGE))
-        # Last, because the differences need the changes as they were before this batch.
-        self._changes.merge(batch, corrections)
+        counted, noted = self._counts.manifest(), self._changes.manifest()
+        if counted.last not in (UNCORRECTED, batch, noted.last):
+            raise RuntimeError(f"batch {counted.last} was left unfinished; offer it again")
+        if batch in noted:
+            return
+        with Scratch(corrections.sparkSession) as scratch:
+            winners, extent = scratch.save_and_measure(
+                winning_corrections(corrections), F.array(F.min("result_id"), F.max("result_id"))
+            )
+            if batch not in counted:
+                in_range = F.col("result_id").between(*extent)
+                results = self._originals.fetch(winners).where(in_range)
+                earlier = self._changes.layers().where(in_range).join(winners, "result_id", "semi")
+                differences = signed_changes(results, earlier, winners)
+                self._counts.merge(batch, self._count(differences, weight=CHANGE))
+            # Last, because the differences need the changes as they were before this batch.
+            self._changes.merge(batch, winners)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -125,7 +148,7 @@ def moved_counts(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def adjust_counts_for_corrections(
-    results: DataFrame, corrections: DataFrame, rules: Rules, path: str, batch: int | str
+    results: DataFrame, corrections: DataFrame, rules: Rules, path: str, batch: Batch
 ) -> DataFrame:
     """Apply corrections to the stored counts of ``results``, and report the counts that moved.
 

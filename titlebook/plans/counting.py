@@ -5,17 +5,18 @@ Each job refuses an existing output folder. To replace an output, write it throu
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from titlebook.operators.counts import count_by, count_titles, merge_counts, route_bucket
 from titlebook.operators.results import having
 from titlebook.rules import FIRST_CONFERENCE_SEASON, NAMED, NUMBERED, CountLayout, Rules
-from titlebook.schemas import CLEANED_LINE
+from titlebook.schemas import CLEANED_LINE, TITLE_COUNTS
 from titlebook.sinks.counts import fits_layout, sink_bucketed, sink_counts, sink_named
 from titlebook.sinks.records import sink_routed
 from titlebook.sources.counts import scan_count_files, scan_counts
 from titlebook.sources.text import OnError, scan_cleaned
 from titlebook.sources.typed import scan_routed, scan_since
-from titlebook.storage.folders import Publication, require_new
+from titlebook.storage.folders import Publication, published_folder, require_new
 from titlebook.storage.workspace import materialize
 
 
@@ -64,8 +65,15 @@ def publish_counts(
     counts = count_titles(having(results, rules.entity), rules)
     if tagged_only:
         counts = having(counts, rules.tag)
-    edition = place.publish(lambda path: sink_routed(counts, path, tag=rules.tag), overwrite)
-    return scan_routed(results.sparkSession, edition.path, counts.schema)
+    place.publish(lambda path: sink_routed(counts, path, tag=rules.tag), overwrite)
+    return read_published_counts(results.sparkSession, place.location.path, counts.schema)
+
+
+def read_published_counts(
+    spark: SparkSession, path: str, schema: StructType = TITLE_COUNTS
+) -> DataFrame:
+    """The counts that any run has last published at a path, each with its bucket."""
+    return scan_routed(spark, published_folder(spark, path), schema)
 
 
 def merge_count_files(files: DataFrame, target: str, quarantine: str) -> DataFrame:

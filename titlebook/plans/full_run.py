@@ -4,6 +4,8 @@ Each stage fills one subfolder of the target. A stage is written out of sight an
 it is complete, so a subfolder that exists is finished and anything unfinished is never read.
 """
 
+import hashlib
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from titlebook.operators.counts import COUNT_KEYS
 from titlebook.plans.cleaning import clean_results
-from titlebook.rules import NAMED, NUMBERED, CountLayout, Rules
+from titlebook.rules import NAMED, NUMBERED, Aliases, CountLayout, Rosters, Rules
 from titlebook.schemas import LONG, STRING, table_schema
 from titlebook.sinks.counts import sink_counts
 from titlebook.sources.counts import scan_counts
@@ -70,15 +72,45 @@ def plan_stages(
     return {"cleaned": write_cleaned, "tally": write_tally, **outputs}
 
 
-def run_stages(spark: SparkSession, target: str, stages: Mapping[str, Stage]) -> list[str]:
-    """Run the stages that are not finished yet and return their names. A failure ends the run."""
+def _fingerprint(dictionary: Aliases | Rosters) -> str:
+    """A digest of a dictionary's content. The order of a table's rows plays no part."""
+    if isinstance(dictionary, DataFrame):
+        row_hash = F.xxhash64(F.to_json(F.struct(*sorted(dictionary.columns))))
+        return str(dictionary.agg(F.sum(row_hash.cast("decimal(38)"))).first()[0])
+    return hashlib.sha256(json.dumps(dict(dictionary), default=sorted).encode()).hexdigest()
+
+
+def describe(spark: SparkSession, source: str, rules: Rules, on_error: OnError) -> dict[str, str]:
+    """Everything that the output of a run depends on. Files go by their path, size and date."""
+    files = spark.read.format("binaryFile").load(source)
+    return {
+        "source": _fingerprint(files.select("path", "length", F.unix_millis("modificationTime"))),
+        "error policy": on_error,
+        "cut-off": str(rules.cutoff),
+        "columns": " ".join([*rules.names, rules.period, rules.tag]),
+        "aliases": _fingerprint(rules.aliases),
+        "rosters": _fingerprint(rules.rosters),
+    }
+
+
+def run_stages(
+    spark: SparkSession, target: str, stages: Mapping[str, Stage], inputs: Mapping[str, str]
+) -> list[str]:
+    """Run the stages that are not finished yet and return their names. A failure ends the run.
+
+    Each finished stage records the run's ``inputs``, and is refused by a run with other ones.
+    """
 
     def write_and_mark(stage: Stage, path: str) -> None:
         stage(path)
-        (Location(spark, path) / FINISHED_MARKER).write_text("")
+        (Location(spark, path) / FINISHED_MARKER).write_text(json.dumps(inputs))
 
     root = Location(spark, target)
     pending = [name for name in stages if not (root / name / FINISHED_MARKER).exists()]
+    for name in stages.keys() - pending:
+        recorded = json.loads((root / name / FINISHED_MARKER).read_text())
+        if changed := [key for key, value in inputs.items() if recorded.get(key) != value]:
+            raise ValueError(f"{target} cannot be resumed; changed since: {', '.join(changed)}")
     for name in pending:
         publish(root / name, partial(write_and_mark, stages[name]))
     return pending
@@ -107,9 +139,10 @@ def clean_then_count_all(
     """Clean a folder of raw lines, write the chosen count outputs, and return their records.
 
     An existing target is refused unless ``resume`` is set. A resumed run keeps the finished
-    stages as they are, so it must be given the same source and rules.
+    stages as they are, and is refused if the source, the rules or the error policy have changed.
     """
     if not resume and Location(spark, target).exists():
         raise FileExistsError(f"{target} exists; resume the run or choose another folder")
-    run_stages(spark, target, plan_stages(spark, source, target, rules, jobs, on_error))
+    stages = plan_stages(spark, source, target, rules, jobs, on_error)
+    run_stages(spark, target, stages, describe(spark, source, rules, on_error))
     return reduce(DataFrame.union, [read_counts(spark, target, job) for job in jobs])

@@ -10,7 +10,7 @@ from titlebook.rules import Rules
 from titlebook.schemas import INT, LONG, RAW_LINE, RESULT_FIELDS, STRING, table_schema
 from titlebook.session import shuffle_partitions
 from titlebook.sources.text import OnError, parse_lines
-from titlebook.storage.tables import BatchTable, SnapshotTable
+from titlebook.storage.tables import BatchTable, LayeredTable, SnapshotTable
 from titlebook.storage.workspace import Scratch
 
 CLEANED_TABLE = table_schema(line_id=LONG, batch_no=INT, **RESULT_FIELDS, conference=STRING)
@@ -54,9 +54,9 @@ def _add_up(counts: DataFrame) -> DataFrame:
     )
 
 
-def open_count_table(spark: SparkSession, path: str) -> SnapshotTable:
+def open_count_table(spark: SparkSession, path: str) -> LayeredTable:
     """The table of title counts, which also notes the last batch that added to each."""
-    return SnapshotTable(spark, path, COUNT_TABLE, _add_up)
+    return LayeredTable(spark, path, COUNT_TABLE, _add_up)
 
 
 def upsert_title_counts(

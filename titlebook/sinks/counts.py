@@ -10,7 +10,7 @@ from titlebook.functions.keys import compose_key, format_count
 from titlebook.operators.counts import COUNT_KEYS, route_bucket
 from titlebook.operators.ordering import sort_in_bucket
 from titlebook.rules import NAMED, NUMBERED, CountLayout
-from titlebook.storage.folders import require_new
+from titlebook.storage.folders import Location, publish
 
 
 def fits_layout(layout: CountLayout, keys: Sequence[str] = COUNT_KEYS) -> Column:
@@ -36,7 +36,6 @@ def sink_counts(
     A route may have several files. Taken in the order of their names, their records ascend by the
     UTF-8 bytes of the composite key.
     """
-    require_new(counts.sparkSession, path)
     entity, tag = keys
     route = layout.routes.column
     keyed = route_bucket(counts, layout.routes, tag).withColumn(
@@ -47,7 +46,8 @@ def sink_counts(
     records = sort_in_bucket(keyed, route, "_key").select(
         route, F.when(fits_layout(layout, keys), record).otherwise(refusal).alias("line")
     )
-    records.write.partitionBy(route).text(path, lineSep=layout.terminator)
+    writer = records.write.partitionBy(route).option("lineSep", layout.terminator)
+    publish(Location(counts.sparkSession, path), writer.text)
 
 
 def sink_bucketed(counts: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from titlebook.functions.fields import breaks_line, format_record
 from titlebook.rules import Rules
 from titlebook.schemas import RAW_LINE, STRING
-from titlebook.storage.folders import require_new
+from titlebook.storage.folders import Location, publish
 
 
 def cleaned_line(rules: Rules, fields: Sequence[str] = RAW_LINE.names) -> Column:
@@ -40,9 +40,10 @@ def sink_lines(
     """Write cleaned rows to a new UTF-8 text folder, one file per task and without a shuffle.
 
     A value with a comma or a line break would shift or split its line, and fails the job.
+    The folder appears only when it is complete.
     """
-    require_new(cleaned.sparkSession, path)
     line = cleaned_line(rules, fields)
     refusal = F.raise_error(F.format_string("a value would break the line '%s'", line))
     broken = breaks_line(F.concat_ws("", *fields, rules.tag))
-    cleaned.select(F.when(broken, refusal).otherwise(line)).write.text(path)
+    lines = cleaned.select(F.when(broken, refusal).otherwise(line))
+    publish(Location(cleaned.sparkSession, path), lines.write.text)

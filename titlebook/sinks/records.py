@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from titlebook.operators.counts import route_bucket
 from titlebook.rules import BUCKETS, Routes
-from titlebook.storage.folders import require_new
+from titlebook.storage.folders import Location, publish
 
 
 def sink_routed(
@@ -14,5 +14,5 @@ def sink_routed(
 
     Every task writes to all routes, so rows are not shuffled and a large route is no bottleneck.
     """
-    require_new(rows.sparkSession, path)
-    route_bucket(rows, routes, tag).write.partitionBy(routes.column).parquet(path)
+    writer = route_bucket(rows, routes, tag).write.partitionBy(routes.column)
+    publish(Location(rows.sparkSession, path), writer.parquet)

@@ -3,12 +3,13 @@
 import posixpath
 import uuid
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # Spark's readers skip names that start with an underscore.
-ATTEMPTS = "_attempts"
+ATTEMPT = "_attempt"
 EDITION_PREFIX = "edition-"
 
 
@@ -24,8 +25,16 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._handle).toString()
+
     def uri(self) -> str:
-        """The absolute address, with its scheme."""
+        """The absolute address, with its scheme and with special characters escaped."""
         return self._files.makeQualified(self._handle).toUri().toString()
 
     def exists(self) -> bool:
@@ -47,6 +56,17 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, size: int) -> bytes:
+        """The first bytes of a file, decompressed if its name says that it is compressed."""
+        codecs = self.spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec = codecs(self._files.getConf()).getCodec(self._handle)
+        stream = self._files.open(self._handle)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         stream = self._files.create(self._handle, False)
@@ -84,61 +104,86 @@ def require_new(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{path} already exists")
 
 
-def new_attempt(folder: Location, label: str) -> OwnFolder:
-    """A place inside a folder where output can be put together out of sight of readers."""
-    return OwnFolder.under(folder / ATTEMPTS, label)
+@contextmanager
+def attempt_in(folder: Location) -> Iterator[Location]:
+    """An unused path inside a folder, where output can be put together out of sight of readers.
+
+    What is still there after the block is removed. Only a process that is killed or interrupted
+    leaves its attempt behind.
+    """
+    hidden = OwnFolder.under(folder, ATTEMPT)
+    try:
+        yield hidden / "output"
+    except Exception:
+        hidden.remove()
+        raise
+    hidden.remove()
 
 
 def publish(target: Location, write: Callable[[str], object]) -> OwnFolder:
     """Let ``write`` fill a hidden folder, then give that folder the name ``target``.
 
-    The target therefore exists only once it is complete. An attempt that stops halfway stays
-    under ``_attempts`` beside the target, where no reader looks, and the next attempt takes its
-    place. This needs a file system with atomic renames and one writer per target.
+    The target therefore exists only once it is complete, and a job that failed can be run again.
+    This needs a file system with atomic renames and one writer per target.
     """
     require_new(target.spark, target.path)
-    parent, name = posixpath.split(target.path)
-    attempt = new_attempt(Location(target.spark, parent or "."), name)
-    write(attempt.path)
-    attempt.move_to(target)
+    with attempt_in(Location(target.spark, posixpath.dirname(target.path) or ".")) as attempt:
+        write(attempt.path)
+        attempt.move_to(target)
     return OwnFolder(target.spark, target.path)
 
 
+def _latest_number(place: Location) -> int:
+    names = [name for name in place.children() if name.startswith(EDITION_PREFIX)]
+    return max((int(name.removeprefix(EDITION_PREFIX)) for name in names), default=0)
+
+
+def _edition(place: Location, number: int) -> Location:
+    return place / f"{EDITION_PREFIX}{number:08d}"
+
+
+def latest_edition(place: Location) -> Location | None:
+    number = _latest_number(place)
+    return _edition(place, number) if number else None
+
+
+def next_edition(place: Location) -> Location:
+    return _edition(place, _latest_number(place) + 1)
+
+
+def published_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds what is now published at a path, whichever run published it."""
+    edition = latest_edition(Location(spark, path))
+    if edition is None:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return edition.path
+
+
 class Publication:
-    """An output that can be replaced as a whole, by any writer, without a gap for its readers.
+    """An output that can be replaced as a whole, by any writer, and is complete at every moment.
 
-    Each edition is a numbered subfolder and the highest is the output. Nothing of an older edition
-    shows through, and a replacement that fails leaves the output as it was.
+    Each edition is a numbered subfolder, and :func:`published_folder` finds the current one.
+    Nothing of an older edition shows through, and a replacement that fails changes nothing.
 
-    Of the editions that this object publishes, all but the last ``keep`` are removed. Those of
-    earlier runs are superseded but left on disk.
+    Of the editions that this object publishes, all but the last ``keep`` are removed, so a reader
+    survives ``keep - 1`` replacements. Those of earlier runs are superseded but left on disk.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep: int = 1):
+    def __init__(self, spark: SparkSession, path: str, keep: int = 3):
         if keep < 1:
             raise ValueError("keep must be at least 1")
         self.location = Location(spark, path)
         self._keep = keep
         self._published: deque[OwnFolder] = deque()
 
-    def _latest_number(self) -> int:
-        names = [name for name in self.location.children() if name.startswith(EDITION_PREFIX)]
-        return max((int(name.removeprefix(EDITION_PREFIX)) for name in names), default=0)
-
-    def _edition(self, number: int) -> Location:
-        return self.location / f"{EDITION_PREFIX}{number:08d}"
-
     def current(self) -> Location | None:
         """The folder to read, once there is one."""
-        number = self._latest_number()
-        return self._edition(number) if number else None
+        return latest_edition(self.location)
 
-    def publish(self, write: Callable[[str], object], overwrite: bool = False) -> Location:
+    def publish(self, write: Callable[[str], object], overwrite: bool = False) -> None:
         """Let ``write`` fill the next edition. Replacing an earlier one must be asked for."""
-        number = self._latest_number()
-        if number and not overwrite:
+        if self.current() and not overwrite:
             raise FileExistsError(f"{self.location.path} already holds an output")
-        self._published.append(publish(self._edition(number + 1), write))
+        self._published.append(publish(next_edition(self.location), write))
         while len(self._published) > self._keep:
             self._published.popleft().remove()
-        return self._edition(number + 1)

@@ -1,34 +1,77 @@
 """Parquet tables that take each batch exactly once.
 
-Both kinds change only by gaining a complete folder, so a job that stops halfway leaves no part of
+All kinds change only by gaining a complete folder, so a job that stops halfway leaves no part of
 a batch in view. Each table expects a single writer.
 """
 
 import json
+from collections import deque
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from titlebook.storage.folders import Location, Publication, new_attempt
+from titlebook.storage.folders import (
+    Location,
+    OwnFolder,
+    attempt_in,
+    latest_edition,
+    next_edition,
+    publish,
+)
+from titlebook.storage.workspace import cached
 
-BATCH_LIST = "_batches.json"
+MANIFEST = "_manifest.json"
+# This many parts of one size are combined into one of the next size.
+PARTS_PER_TIER = 8
+
+Batch = int | str
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer can drop from a plan."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(0).select(*columns).where(F.lit(False))
 
 
-def write_batch_list(folder: Location, batches: Sequence[int | str]) -> None:
-    """Note which batches the rows in a folder include."""
-    (folder / BATCH_LIST).write_text(json.dumps(batches))
+@dataclass(frozen=True)
+class Manifest:
+    """Which batches a table includes, and in which of its folders the rows are.
+
+    Batch numbers are kept as ``runs`` of first and last. A stream numbers its batches
+    consecutively, so all it ever stores is its high-water mark.
+    """
+
+    runs: list[list[int]] = field(default_factory=list)
+    names: list[str] = field(default_factory=list)
+    last: Batch | None = None
+    parts: list[str] = field(default_factory=list)
+
+    @classmethod
+    def read(cls, folder: Location | None) -> "Manifest":
+        return cls(**json.loads((folder / MANIFEST).read_text())) if folder else cls()
+
+    def write(self, folder: Location) -> None:
+        (folder / MANIFEST).write_text(json.dumps(asdict(self)))
+
+    def __contains__(self, batch: Batch) -> bool:
+        if isinstance(batch, str):
+            return batch in self.names
+        return any(first <= batch <= last for first, last in self.runs)
 
+    def batch_count(self) -> int:
+        return len(self.names) + sum(last - first + 1 for first, last in self.runs)
 
-def read_batch_list(folder: Location) -> list[int | str]:
-    return json.loads((folder / BATCH_LIST).read_text())
+    def including(self, batch: Batch) -> "Manifest":
+        if isinstance(batch, str):
+            return replace(self, names=[*self.names, batch], last=batch)
+        runs: list[list[int]] = []
+        for first, last in sorted([*self.runs, [batch, batch]]):
+            joins_previous = runs and runs[-1][1] + 1 == first
+            runs.append([runs.pop()[0] if joins_previous else first, last])
+        return replace(self, runs=runs, last=batch)
 
 
 class BatchTable:
@@ -52,13 +95,13 @@ class BatchTable:
 
     def append(self, rows: DataFrame) -> None:
         """Store whole batches, in one pass however many there are. Known batches are ignored."""
-        attempt = new_attempt(self.location, "batches")
         writer = rows.to(self.schema).write.partitionBy(self._batch_column, *self._partition_by)
-        writer.parquet(attempt.path)
-        for name in attempt.children():
-            if name.startswith(f"{self._batch_column}=") and not (self.location / name).exists():
-                (attempt / name).move_to(self.location / name)
-        attempt.remove()
+        with attempt_in(self.location) as attempt:
+            writer.parquet(attempt.path)
+            for name in attempt.children():
+                target = self.location / name
+                if name.startswith(f"{self._batch_column}=") and not target.exists():
+                    (attempt / name).move_to(target)
 
     def read(self) -> DataFrame:
         spark = self.location.spark
@@ -68,12 +111,12 @@ class BatchTable:
 
 
 class SnapshotTable:
-    """A table of one row per key, into which batches are folded.
+    """A table of one row per key, into which batches are folded by rewriting it in full.
 
-    ``combine`` receives the stored rows together with a batch's rows and returns the new content.
-    Every merge publishes a snapshot that also lists the batches it contains, so the rows and the
-    memory of what was merged cannot disagree. The last ``keep`` snapshots stay for readers that
-    are still at work.
+    ``combine`` receives stored rows together with a batch's rows and returns one row per key.
+    Every merge publishes an edition with a :class:`Manifest`, so the rows and the memory of what
+    was merged cannot disagree. The last ``keep`` states stay readable for readers that are still
+    at work. Editions that an earlier run wrote are superseded but left on disk.
     """
 
     def __init__(
@@ -87,42 +130,101 @@ class SnapshotTable:
         self.location = Location(spark, path)
         self.schema = schema
         self._combine = combine
-        self._snapshots = Publication(spark, path, keep)
+        self._recent: deque[set[str]] = deque(maxlen=keep)
+        self._own_editions: dict[str, OwnFolder] = {}
 
     def current(self) -> Location | None:
-        """The folder of the latest snapshot, if there is one."""
-        return self._snapshots.current()
+        """The folder of the latest edition, if there is one."""
+        return latest_edition(self.location)
 
-    def batches(self) -> list[int | str]:
-        """The batches merged so far, oldest first."""
-        current = self.current()
-        return read_batch_list(current) if current else []
+    def manifest(self) -> Manifest:
+        return Manifest.read(self.current())
 
-    def has(self, batch: int | str) -> bool:
-        return batch in self.batches()
+    def has(self, batch: Batch) -> bool:
+        return batch in self.manifest()
 
     def read(self) -> DataFrame:
-        current = self.current()
-        if current is None:
-            return empty_table(self.location.spark, self.schema)
-        return self._read_snapshot(current.path)
+        return self._rows_of(self.manifest().parts)
 
-    def merge(self, batch: int | str, rows: DataFrame) -> bool:
+    def merge(self, batch: Batch, rows: DataFrame) -> bool:
         """Fold a batch in unless it was merged before. Returns whether the table changed."""
-        merged = self.batches()
-        if batch in merged:
+        before = self.manifest()
+        if batch in before:
             return False
-        content = self._combine(self.read().select(rows.columns).unionByName(rows))
+        after, edition = before.including(batch), next_edition(self.location)
+        outdated = self._parts_to_rewrite(after, rows)
+        untouched = [part for part in before.parts if part not in outdated]
+        content = self._combine(self._rows_of(outdated).select(rows.columns).unionByName(rows))
 
         def write(path: str) -> None:
-            self._write_snapshot(content, path)
-            write_batch_list(Location(self.location.spark, path), [*merged, batch])
-
-        self._snapshots.publish(write, overwrite=True)
+            folder = Location(self.location.spark, path)
+            written = [f"{edition.name}/{part}" for part in self._write_parts(content, folder)]
+            replace(after, parts=untouched + written).write(folder)
+
+        self._own_editions[edition.name] = publish(edition, write)
+        self._recent.append({edition.name, *(part.partition("/")[0] for part in untouched)})
+        for name in self._own_editions.keys() - set().union(*self._recent):
+            self._own_editions.pop(name).remove()
         return True
 
-    def _read_snapshot(self, path: str) -> DataFrame:
-        return self.location.spark.read.schema(self.schema).parquet(path)
+    def _rows_of(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return empty_table(self.location.spark, self.schema)
+        return self._read_parts([(self.location / part).path for part in parts])
+
+    def _parts_to_rewrite(self, manifest: Manifest, rows: DataFrame) -> list[str]:
+        return manifest.parts
+
+    def _read_parts(self, paths: list[str]) -> DataFrame:
+        return self.location.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write_parts(self, content: DataFrame, folder: Location) -> list[str]:
+        """Store rows in an edition, and return the paths of the new parts relative to it."""
+        content.to(self.schema).write.parquet(folder.path)
+        return [""]
+
+
+class PartitionedTable(SnapshotTable):
+    """A table with a part for each value of a key column that is a date or a number, never null.
+
+    A merge rewrites only the parts that its batch has rows for.
+    """
+
+    def __init__(self, *args, partition_by: str, **kwargs):
+        super().__init__(*args, **kwargs)
+        self._part = F.col(partition_by).cast("string").alias("part")
+
+    def merge(self, batch: Batch, rows: DataFrame) -> bool:
+        with cached(self._combine(rows)) as summary:
+            return super().merge(batch, summary)
+
+    def _parts_to_rewrite(self, manifest: Manifest, rows: DataFrame) -> list[str]:
+        touched = {row.part for row in rows.select(self._part).distinct().collect()}
+        return [part for part in manifest.parts if part.partition("=")[2] in touched]
+
+    def _write_parts(self, content: DataFrame, folder: Location) -> list[str]:
+        labelled = content.to(self.schema).select("*", self._part)
+        labelled.hint("rebalance", "part").write.partitionBy("part").parquet(folder.path)
+        return [name for name in folder.children() if name.startswith("part=")]
+
+
+class LayeredTable(SnapshotTable):
+    """A table that stores each batch as a further part, and combines the parts when it is read.
+
+    Parts are merged like the digits of a counter carry over, so after n batches there are
+    O(log n) parts and a row has been rewritten O(log n) times. ``combine`` must give the same
+    result however the rows are grouped.
+    """
+
+    def layers(self) -> DataFrame:
+        """The rows of all parts, not yet combined."""
+        return super().read()
+
+    def read(self) -> DataFrame:
+        return self._combine(self.layers()).select(self.schema.names)
 
-    def _write_snapshot(self, content: DataFrame, path: str) -> None:
-        content.to(self.schema).write.parquet(path)
+    def _parts_to_rewrite(self, manifest: Manifest, rows: DataFrame) -> list[str]:
+        count, carried = manifest.batch_count(), 0
+        while count % PARTS_PER_TIER == 0:
+            count, carried = count // PARTS_PER_TIER, carried + PARTS_PER_TIER - 1
+        return manifest.parts[len(manifest.parts) - carried :]

@@ -5,6 +5,8 @@ it needs to choose joins in the next step of an iterative job.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,6 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_reopen(rows, new_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a block uses twice on the executors. What is lost there is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Scratch:
     """The intermediate tables of one job, removed when its ``with`` block ends."""
 

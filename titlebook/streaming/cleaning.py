@@ -9,6 +9,7 @@ from titlebook.rules import Rules
 from titlebook.schemas import LONG, RAW_LINE, RESULT_FIELDS, STRING, table_schema
 from titlebook.sources.text import inspect_lines
 from titlebook.storage.tables import BatchTable
+from titlebook.storage.workspace import cached
 from titlebook.streaming.deliveries import for_each_delivery
 
 CLEANED_ROWS = table_schema(line_id=LONG, **RESULT_FIELDS, conference=STRING, delivery=LONG)
@@ -32,8 +33,9 @@ def stream_clean_results(
     rules = prepare(rules)
 
     def store(batch: DataFrame, number: int) -> None:
-        inspected = inspect_lines(batch, RAW_LINE).withColumn("delivery", F.lit(number))
-        cleaned.append(clean(inspected.where(F.col("reason").isNull()), rules))
-        quarantine.append(inspected.where(F.col("reason").isNotNull()))
+        parsed = inspect_lines(batch, RAW_LINE).withColumn("delivery", F.lit(number))
+        with cached(parsed) as inspected:
+            cleaned.append(clean(inspected.where(F.col("reason").isNull()), rules))
+            quarantine.append(inspected.where(F.col("reason").isNotNull()))
 
     return for_each_delivery(lines.select("line_id", "line"), path, store, interval)

@@ -10,7 +10,7 @@ from titlebook.operators.results import having
 from titlebook.rules import FIRST_CONFERENCE_SEASON, Rules
 from titlebook.schemas import DATE, INT, LONG, RAW_LINE, STRING, table_schema
 from titlebook.sources.text import inspect_lines
-from titlebook.storage.tables import SnapshotTable
+from titlebook.storage.tables import LayeredTable, PartitionedTable
 from titlebook.streaming.deliveries import fold_into
 
 FEED_HEALTH = table_schema(feed_id=LONG, day=DATE, lines=LONG, malformed=LONG, since_cutoff=LONG)
@@ -24,8 +24,8 @@ def _sum_per_day(figures: DataFrame) -> DataFrame:
     return figures.groupBy("feed_id", "day").agg(*totals)
 
 
-def open_feed_health(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, FEED_HEALTH, _sum_per_day)
+def open_feed_health(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, FEED_HEALTH, _sum_per_day, partition_by="day")
 
 
 def stream_daily_feed_health(
@@ -53,8 +53,8 @@ def _latest_per_league(results: DataFrame) -> DataFrame:
     return results.groupBy("league_id").agg(latest.alias("latest")).select("league_id", "latest.*")
 
 
-def open_reigning_champions(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, REIGNING_CHAMPIONS, _latest_per_league)
+def open_reigning_champions(spark: SparkSession, path: str) -> LayeredTable:
+    return LayeredTable(spark, path, REIGNING_CHAMPIONS, _latest_per_league)
 
 
 def stream_reigning_champions(

@@ -15,7 +15,8 @@ from titlebook.session import shuffle_partitions, temporary_settings
 from titlebook.sinks.counts import sink_named
 from titlebook.sources.counts import scan_counts
 from titlebook.sources.text import OnError, parse_lines
-from titlebook.storage.tables import SnapshotTable
+from titlebook.storage.folders import Location
+from titlebook.storage.tables import LayeredTable, SnapshotTable
 from titlebook.streaming.deliveries import fold_into, for_each_delivery
 
 NAMED_RECORDS = table_schema(
@@ -31,21 +32,22 @@ DISK_BACKED_STATE = {
 }
 
 
-def open_title_counts(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, TITLE_COUNTS, merge_counts)
+def open_title_counts(spark: SparkSession, path: str) -> LayeredTable:
+    return LayeredTable(spark, path, TITLE_COUNTS, merge_counts)
 
 
 class NamedOutputs(SnapshotTable):
-    """Title counts whose every snapshot is a complete set of sorted, named text outputs."""
+    """Title counts whose every edition is a complete set of sorted, named text outputs."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, NAMED_RECORDS, merge_counts, keep=1)
+        super().__init__(spark, path, NAMED_RECORDS, merge_counts)
 
-    def _read_snapshot(self, path: str) -> DataFrame:
-        return scan_counts(self.location.spark, path, NAMED)
+    def _read_parts(self, paths: list[str]) -> DataFrame:
+        return scan_counts(self.location.spark, *paths, NAMED)
 
-    def _write_snapshot(self, content: DataFrame, path: str) -> None:
-        sink_named(content, path)
+    def _write_parts(self, content: DataFrame, folder: Location) -> list[str]:
+        sink_named(content, folder.path)
+        return [""]
 
 
 def stream_title_counts(
