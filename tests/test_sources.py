@@ -15,12 +15,14 @@ from titlebook.schemas import (
     RAW_LINE,
     STRING,
     line_schema,
+    table_schema,
 )
 from titlebook.sources.counts import scan_count_files
 from titlebook.sources.text import inspect_lines, scan_cleaned, scan_lines, scan_results
 from titlebook.sources.typed import CSV_DIALECT, scan_since
-from titlebook.sources.uploads import upload_lines
+from titlebook.sources.uploads import block_lines, upload_blocks
 
+SHORT_CSV = table_schema(number=INT, season=INT, mvp=STRING)
 MALFORMED = {
     "": "blank",
     ",,,,,": "too_few_fields",
@@ -101,11 +103,37 @@ def test_typed_files_are_filtered_in_the_reader_and_lose_nothing(
     assert bag(recent) == bag(awkward["finals"].where("season >= 1971"))
 
 
-def test_malformed_csv_fails_unless_dropping_is_asked_for(spark, tmp_path):
-    folder = text_folder(tmp_path / "in", ["1,1,1980,d,A,s,B,m", "x,1,1980,d,A,s,B,m"])
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        scan_since(spark, folder, "csv", FINALS).collect()
-    assert len(scan_since(spark, folder, "csv", FINALS, on_error="drop").collect()) == 1
+@pytest.mark.parametrize("multi_line", ["true", "false"])
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_csv_records_may_end_either_way(spark, tmp_path, ending, multi_line):
+    values = {"m": "m", "": None, '""': "", '"a,""b"""': 'a,"b"', " m ": " m "}
+    if multi_line == "true":
+        values |= {f'"{text}"': text for text in ["a\nb", "a\r\nb", "a\rb", "m\r", "\r\n"]}
+    (tmp_path / "0.csv").write_bytes("".join(f"1,1980,{text}{ending}" for text in values).encode())
+    rows = scan_since(spark, str(tmp_path), "csv", SHORT_CSV, multiLine=multi_line)
+    assert bag(rows) == bag((1, 1980, value) for value in values.values())
+
+
+def test_each_csv_file_has_its_own_ending_whatever_its_first_value_holds(spark, tmp_path):
+    (tmp_path / "a b.csv.gz").write_bytes(gzip.compress(b'1,1980,"x\ny"\r\n2,1980,\r\n'))
+    (tmp_path / "c.csv").write_bytes(b'3,1980,"%s\r\n"\n4,1980,m' % (b"z" * 5000))
+    rows = scan_since(spark, str(tmp_path), "csv", SHORT_CSV).select("number", "mvp")
+    assert dict(rows.collect()) == {1: "x\ny", 2: None, 3: "z" * 5000 + "\r\n", 4: "m"}
+
+
+@pytest.mark.parametrize("multi_line", ["true", "false"])
+@pytest.mark.parametrize("malformed", ["x,1980,m", "1,1980", "1,1980,m,extra"])
+def test_malformed_csv_is_noticed_whichever_columns_are_used(
+    spark, tmp_path, malformed, multi_line
+):
+    source = (spark, text_folder(tmp_path / "in", ["1,1980,m", malformed]), "csv", SHORT_CSV)
+    strict, lenient = (
+        scan_since(*source, on_error=policy, multiLine=multi_line) for policy in ("fail", "drop")
+    )
+    for use in (strict.count, strict.select("mvp").collect, strict.collect):
+        with pytest.raises(Exception, match="malformed record"):
+            use()
+    assert lenient.count() == len(lenient.select("mvp").collect()) == len(lenient.collect()) == 1
 
 
 @pytest.mark.parametrize("block_size", [1, 50, 10**6])
@@ -116,7 +144,7 @@ def test_uploads_give_their_numbered_lines_at_any_block_size(awkward, block_size
         for file_id, name, content in uploads.collect()
         for numbered in [(None, None), *enumerate(plain_python.file_lines(name, content), start=1)]
     ]
-    assert bag(upload_lines(uploads, block_size)) == bag(expected)
+    assert bag(block_lines(upload_blocks(uploads, block_size))) == bag(expected)
 
 
 @pytest.mark.parametrize("chunk_size", [1, 3, 100])

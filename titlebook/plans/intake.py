@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from titlebook.schemas import RAW_LINE
 from titlebook.sources.text import inspect_lines
-from titlebook.sources.uploads import upload_blocks, upload_lines
-from titlebook.storage.folders import require_new
+from titlebook.sources.uploads import block_lines, upload_blocks
+from titlebook.storage.folders import Location, publish, require_new
+from titlebook.storage.workspace import Scratch
 
 
 def quarantine_malformed_lines(
@@ -22,16 +23,16 @@ def quarantine_malformed_lines(
     sorted_out = inspect_lines(lines, schema).select(
         *lines.columns, "reason", status.alias("status")
     )
-    sorted_out.write.partitionBy("status").parquet(target)
+    publish(Location(lines.sparkSession, target), sorted_out.write.partitionBy("status").parquet)
     stored = lines.sparkSession.read.schema(sorted_out.schema).parquet(target)
     return stored.where(F.col("status") == "quarantined").drop("status")
 
 
-def check_files(uploads: DataFrame, schema: StructType = RAW_LINE) -> DataFrame:
-    """One verdict per upload. A file is accepted when none of its lines is malformed."""
+def check_files(blocks: DataFrame, schema: StructType = RAW_LINE) -> DataFrame:
+    """One verdict per decoded upload. A file is accepted when none of its lines is malformed."""
     bad_line = F.when(F.col("reason").isNotNull(), F.col("line_no"))
     return (
-        inspect_lines(upload_lines(uploads), schema)
+        inspect_lines(block_lines(blocks), schema)
         .groupBy("file_id")
         .agg(
             F.count("line_no").alias("lines"),
@@ -50,10 +51,13 @@ def strict_file_gate(
     The verdicts are stored in ``report``. The lines of accepted files, and only those, are written
     to the text folder ``accepted``, ready for cleaning.
     """
-    require_new(uploads.sparkSession, accepted, report)
-    checked = check_files(uploads, schema)
-    checked.write.parquet(report)
-    verdicts = uploads.sparkSession.read.schema(checked.schema).parquet(report)
-    sound = uploads.join(verdicts.where(~F.col("accepted")), "file_id", "left_anti")
-    upload_blocks(sound).select("block").dropna().write.text(accepted)
+    spark = uploads.sparkSession
+    require_new(spark, accepted, report)
+    with Scratch(spark) as scratch:
+        blocks = scratch.save(upload_blocks(uploads))
+        checked = check_files(blocks, schema)
+        publish(Location(spark, report), checked.write.parquet)
+        verdicts = spark.read.schema(checked.schema).parquet(report)
+        sound = blocks.join(verdicts.where(~F.col("accepted")), "file_id", "left_anti")
+        publish(Location(spark, accepted), sound.select("block").dropna().write.text)
     return verdicts

@@ -72,17 +72,20 @@ def inspect_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, schema: StructType, on_error: OnError = "fail") -> DataFrame:
-    """Replace the ``line`` column by the schema's fields. A malformed line fails or is dropped.
+def keep_sound(rows: DataFrame, sound: Column, message: Column, on_error: OnError) -> DataFrame:
+    """Fail on the rows that are not sound, or drop them.
 
     The check is a filter, so it runs whichever columns are selected afterwards.
     """
     check_on_error(on_error)
-    valid = F.col("reason").isNull()
-    if on_error == "fail":
-        message = F.format_string("malformed line (%s): %s", "reason", "line")
-        valid = F.assert_true(valid, message).isNull()
-    return inspect_lines(lines, schema).where(valid).drop("line", "reason")
+    return rows.where(F.assert_true(sound, message).isNull() if on_error == "fail" else sound)
+
+
+def parse_lines(lines: DataFrame, schema: StructType, on_error: OnError = "fail") -> DataFrame:
+    """Replace the ``line`` column by the schema's fields. A malformed line fails or is dropped."""
+    message = F.format_string("malformed line (%s): %s", "reason", "line")
+    inspected = inspect_lines(lines, schema)
+    return keep_sound(inspected, F.col("reason").isNull(), message, on_error).drop("line", "reason")
 
 
 def scan_results(

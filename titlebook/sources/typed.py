@@ -1,14 +1,21 @@
 """Reading files with a known schema: from a cut-off on, or back from routed outputs."""
 
+import codecs
+import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from typing import Literal
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from titlebook.operators.cleanse import filter_since
 from titlebook.rules import BUCKETS, FIRST_CONFERENCE_SEASON, Routes
-from titlebook.sources.text import OnError, check_on_error, scan_results
+from titlebook.sources.text import OnError, check_on_error, keep_sound, scan_results
+from titlebook.storage.folders import Location
 
 FileFormat = Literal["parquet", "csv", "lines"]
 
@@ -17,15 +24,58 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
 }
-CSV_MODES = {"fail": "FAILFAST", "drop": "DROPMALFORMED"}
+_CSV_FIELD = rb'(?:(?:"[^"]*+")++[^,\n"]*+|(?!")[^,\n]*+)'
+_CSV_RECORD = re.compile(rb"%s(?:,%s)*+\n" % (_CSV_FIELD, _CSV_FIELD))
+SNIFFED_BYTES = (4 << 10, 16 << 20)
+SNIFFING_THREADS = 16
+_UNPARSED = "_unparsed_record"
 
 # Spark reads a quoted empty string as null unless null has some other spelling. This one consists
 # of code points that Unicode reserves as non-characters. An unquoted empty field stays null.
 _UNUSED_NULL_SPELLING = "\ufdd0\ufdd1\ufdd2"
 
 
+def _record_ending(spark: SparkSession, uri: str) -> str:
+    """How the first record of a CSV file ends."""
+    for size in SNIFFED_BYTES:
+        start = Location(spark, unquote(uri)).read_start(size).removeprefix(codecs.BOM_UTF8)
+        if record := _CSV_RECORD.match(start):
+            return "\r\n" if record[0].endswith(b"\r\n") else "\n"
+    return "\n"
+
+
+def _read_by_ending(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
+    """Read each file with its own record ending.
+
+    Spark's parser takes one ending, and if left to detect it, also rewrites those inside quotes.
+    """
+    files = reader.csv(path).inputFiles()
+    with ThreadPoolExecutor(SNIFFING_THREADS) as pool:
+        endings = pool.map(partial(_record_ending, spark), files)
+    crlf_files = [file for file, ending in zip(files, endings) if ending == "\r\n"]
+    if len(crlf_files) in (0, len(files)):
+        return reader.csv(path, lineSep="\r\n" if crlf_files else "\n")
+    # The metadata column spells an address that has no host with a single slash.
+    is_crlf = F.col("_metadata.file_path").isin([uri.replace(":///", ":/") for uri in crlf_files])
+    crlf, lf = (reader.csv(path, lineSep=ending) for ending in ("\r\n", "\n"))
+    return crlf.where(is_crlf).union(lf.where(~is_crlf))
+
+
+def _scan_csv(
+    spark: SparkSession, path: str, schema: StructType, on_error: OnError, options: dict[str, str]
+) -> DataFrame:
+    options = {"multiLine": "true", "nullValue": _UNUSED_NULL_SPELLING, **CSV_DIALECT, **options}
+    options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED}
+    reader = spark.read.schema(StructType(list(schema)).add(_UNPARSED, "string")).options(**options)
+    ending_is_open = str(options["multiLine"]).lower() == "true" and "lineSep" not in options
+    rows = _read_by_ending(spark, reader, path) if ending_is_open else reader.csv(path)
+    # Spark checks only the fields that a query uses, so the description of a fault uses them all.
+    fault = F.when(F.col(_UNPARSED).isNotNull(), F.to_json(F.struct(*rows.columns)))
+    message = F.concat(F.lit("malformed record: "), fault)
+    return keep_sound(rows, fault.isNull(), message, on_error).drop(_UNPARSED)
+
+
 def scan_since(
     spark: SparkSession,
     path: str,
@@ -42,16 +92,15 @@ def scan_since(
     fails. Ragged ``lines`` are validated first and then filtered in the same pass.
 
     CSV values may hold line breaks, so each file is read by one task. Where they never do, pass
-    ``multiLine="false"`` to let Spark split large files. Records end in LF unless ``lineSep`` says
-    otherwise.
+    ``multiLine="false"`` to let Spark split large files. Each file's records end in LF or in
+    CRLF; passing ``lineSep`` saves a look at the start of every file. Records are checked whole,
+    whichever columns are selected afterwards.
     """
     check_on_error(on_error)
-    reader = spark.read.schema(schema)
     if file_format == "parquet":
-        rows = reader.parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
     elif file_format == "csv":
-        defaults = {"multiLine": "true", "nullValue": _UNUSED_NULL_SPELLING, **CSV_DIALECT}
-        rows = reader.options(**(defaults | csv_options)).csv(path, mode=CSV_MODES[on_error])
+        rows = _scan_csv(spark, path, schema, on_error, csv_options)
     elif file_format == "lines":
         rows = scan_results(spark, path, schema, on_error)
     else:

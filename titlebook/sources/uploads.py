@@ -55,17 +55,16 @@ def upload_blocks(uploads: DataFrame, block_size: int = BLOCK_CHARACTERS) -> Dat
     )
 
 
-def upload_lines(uploads: DataFrame, block_size: int = BLOCK_CHARACTERS) -> DataFrame:
-    """``(file_id, line_no, line)`` for every line of every upload, numbered from 1.
+def block_lines(blocks: DataFrame) -> DataFrame:
+    """``(file_id, line_no, line)`` for every line of :func:`upload_blocks`, numbered from 1.
 
-    The rows of :func:`upload_blocks` without text each give one null line. The blocks are spread
-    over the cluster before they are split, so a very large file is shared by many tasks.
+    The rows without text each give one null line. The blocks are spread over the cluster before
+    they are split, so a very large file is shared by many tasks.
     """
     lines = F.posexplode_outer(F.split("block", "\n")).alias("offset", "line")
     line_no = F.col("first_line") + F.zeroifnull("offset")
     return (
-        upload_blocks(uploads, block_size)
-        .repartition("file_id", "first_line")
+        blocks.repartition("file_id", "first_line")
         .select("file_id", "first_line", lines)
         .select("file_id", line_no.alias("line_no"), "line")
     )
