@@ -14,6 +14,7 @@ from titlebook.operators.counts import (
     route_bucket,
 )
 from titlebook.schemas import CONFERENCE_MEMBERS, TEAM_ALIASES
+from titlebook.storage import workspace
 
 ALIASES = {"Older": "Old", "Old": "A", "B": "Gone"}
 ROSTERS = {"E": ["A", "Both", "Older"], "W": ["B", "C", "Both"]}
@@ -46,6 +47,20 @@ def test_names_change_by_one_step_before_they_are_tagged(either_join, form):
     assert bag(clean(frame(RESULT, CLEANED), FORMS[form]())) == bag(CLEANED.values())
 
 
+def test_stream_is_cleaned_with_dictionaries_of_any_size(spark, either_join, tmp_path):
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
+    frame(RESULT, CLEANED).write.parquet(source)
+    cleaned = clean(spark.readStream.schema(RESULT).parquet(source), FORMS["tables"]())
+    writer = cleaned.writeStream.trigger(availableNow=True)
+    assert writer.start(target, checkpointLocation=str(tmp_path / "state")).awaitTermination(120)
+    assert bag(spark.read.parquet(target)) == bag(CLEANED.values())
+
+
+def test_cleaning_needs_no_shared_folder_at_any_size(either_join, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: pytest.fail("no folder is set"))
+    assert bag(clean(frame(RESULT, CLEANED), FORMS["tables"]())) == bag(CLEANED.values())
+
+
 def test_empty_rules_only_add_the_tag_column():
     assert bag(clean(frame(RESULT, CLEANED), Rules())) == bag((*row, None) for row in CLEANED)
 
@@ -55,9 +70,9 @@ def test_alias_table_may_not_repeat_a_name_even_an_unused_one(either_join, secon
     aliases = frame(TEAM_ALIASES, [("Twice", "A"), ("Twice", second_new_name)])
     results = frame(RESULT, CLEANED)
     with pytest.raises(Exception, match="repeats the old name Twice"):
-        rename(results, ["champion"], aliases).collect()
+        rename(results, ["champion"], aliases).count()
     with pytest.raises(Exception, match="repeats the old name Twice"):
-        clean(results, Rules(aliases, member_table(ROSTERS))).collect()
+        clean(results, Rules(aliases, member_table(ROSTERS))).count()
 
 
 def test_lowest_priority_wins_and_then_the_first_conference():

@@ -47,6 +47,13 @@ def test_only_dominant_keys_are_hot(spark):
     assert bag(rows.where(HotKeys(rows, ["key"]).contains("key"))) == {("hot",): ROWS // 3}
 
 
+@pytest.mark.parametrize(("tasks", "hot_keys"), [(8, 0), (2000, 1)])
+def test_key_is_hot_once_it_would_fill_a_task(spark, tasks, hot_keys):
+    key = F.when(F.col("id") % 1000 == 0, 0).otherwise(F.col("id"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        assert len(HotKeys(spark.range(ROWS).select(key.alias("key")), ["key"]).hashes) == hot_keys
+
+
 @pytest.mark.parametrize("dominant", ["hot", None])
 def test_dominant_key_is_shared_between_tasks(spark, no_broadcast, many_tasks, dominant):
     table = frame("name string, value int", [("hot", 1), ("1", 1)])

@@ -21,18 +21,15 @@ _TAG = "_tag"
 
 
 def unique_aliases(aliases: DataFrame) -> DataFrame:
-    """The alias table, failing the job that uses it if an old name is listed twice.
+    """The alias table, after a check that no old name is listed twice.
 
     A repeated key would multiply the rows that it matches, and with them their titles.
     """
-    message = F.concat(F.lit("the alias dictionary repeats the old name "), F.col("old_name"))
-    return (
-        aliases.where(F.col("old_name").isNotNull())
-        .groupBy("old_name")
-        .agg(F.count("*").alias("entries"), F.min("new_name").alias("new_name"))
-        .where(F.assert_true(F.col("entries") == 1, message).isNull())
-        .select("old_name", "new_name")
-    )
+    keyed = aliases.where(F.col("old_name").isNotNull()).select("old_name", "new_name")
+    repeated = keyed.groupBy("old_name").count().where("count > 1").agg(F.min("old_name"))
+    if (name := repeated.first()[0]) is not None:
+        raise ValueError(f"the alias dictionary repeats the old name {name}")
+    return keyed
 
 
 def first_listings(members: DataFrame) -> DataFrame:
@@ -122,15 +119,10 @@ def filter_since(rows: DataFrame, column: str, cutoff: int | date) -> DataFrame:
     return rows.where(F.col(column) >= F.lit(cutoff))
 
 
-def _directory(aliases: DataFrame, members: DataFrame) -> DataFrame:
+def _directory(new_names: DataFrame, members: DataFrame) -> DataFrame:
     """Both dictionaries in one: a name as written, its new name, and the tag after renaming."""
     listings = first_listings(members)
-    renamed = lookup(
-        _new_names(aliases),
-        _NEW_NAME,
-        listings.withColumnRenamed("conference", _TAG),
-        HotKeys(aliases, ["new_name"]),
-    )
+    renamed = lookup(new_names, _NEW_NAME, listings.withColumnRenamed("conference", _TAG))
     tag = F.when(F.col(_NEW_NAME).isNull(), F.col("conference")).otherwise(F.col(_TAG))
     return renamed.join(listings, "team", "full").select("team", _NEW_NAME, tag.alias(_TAG))
 
@@ -150,23 +142,26 @@ def prepare(rules: Rules) -> Rules:
     """Do the work on the dictionaries once, for a job that cleans batch after batch."""
     if isinstance(rules, PreparedRules) or not _uses_two_tables(rules):
         return rules
-    directory = materialize(_directory(rules.aliases, rules.rosters))
+    directory = materialize(_directory(_new_names(rules.aliases), rules.rosters))
     return PreparedRules(**vars(rules), directory=directory)
 
 
 def clean(rows: DataFrame, rules: Rules, hot: HotKeys | None = None) -> DataFrame:
     """Rename the names, then tag the renamed entity from the cut-off on.
 
-    Rosters too large to broadcast are joined with the aliases first, which saves the rows one
-    shuffle.
+    The rows may be a stream, and nothing is written. Rosters too large to broadcast are joined
+    with the aliases first, which saves the rows one shuffle.
     """
     hot = hot or HotKeys(rows, rules.names)
-    if _uses_two_tables(rules) and not fits_broadcast(rules.rosters):
-        rules = prepare(rules)
-    if not isinstance(rules, PreparedRules):
+    if isinstance(rules, PreparedRules):
+        directory = rules.directory
+        new_names = directory.where(F.col(_NEW_NAME).isNotNull()).drop(_TAG)
+    elif _uses_two_tables(rules) and not fits_broadcast(rules.rosters):
+        new_names = _new_names(rules.aliases)
+        directory = _directory(new_names, rules.rosters)
+    else:
         return tag_since(rename(rows, rules.names, rules.aliases, hot), rules)
 
-    found = _take_new_name(lookup(rows, rules.entity, rules.directory, hot), rules.entity)
+    found = _take_new_name(lookup(rows, rules.entity, directory, hot), rules.entity)
     tagged = found.withColumn(rules.tag, F.when(rules.eligible, F.col(_TAG))).drop(_TAG)
-    new_names = rules.directory.where(F.col(_NEW_NAME).isNotNull()).drop(_TAG)
     return _look_up_new_names(tagged, rules.other_names, new_names, hot)

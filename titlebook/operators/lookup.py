@@ -8,25 +8,31 @@ tasks by a salt, and that key's single table row is copied to every salt.
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlebook.operators.sizing import fits_broadcast, hashed_if_small
 from titlebook.operators.sketches import frequent_values
 from titlebook.session import shuffle_partitions
 
-HOT_SHARE = 0.002
+# The finest share that a sketch of a million counters can resolve.
+LEAST_HOT_SHARE = 1.25e-5
 _KEY = "_lookup_key"
 _SALT = "_lookup_salt"
 _COPY = "_lookup_copy"
 
 
+def hot_share(spark: SparkSession) -> float:
+    """The share of all rows from which a key is salted: half of what the mean task gets."""
+    return max(0.5 / shuffle_partitions(spark), LEAST_HOT_SHARE)
+
+
 class HotKeys:
     """The values, null among them, that dominate some columns.
 
     They are found on first use, so a lookup that broadcasts never pays for the search. They are
-    held as at most ``2 / HOT_SHARE`` hashes and only decide where rows are joined, never what
-    they are joined with.
+    held as at most ``2 / hot_share`` hashes and only decide where rows are joined, never what
+    they are joined with. A stream cannot be searched in advance and is joined unsalted.
     """
 
     def __init__(self, rows: DataFrame | None = None, columns: Sequence[str] = ()):
@@ -35,12 +41,12 @@ class HotKeys:
 
     @cached_property
     def hashes(self) -> list[int]:
-        if not self._columns:
+        if not self._columns or self._rows.isStreaming:
             return []
         cells = F.array(*[F.xxhash64(column) for column in self._columns])
         hashed = self._rows.select(F.explode(cells).alias("hash"))
-        frequent = frequent_values(hashed, "hash", HOT_SHARE, error=HOT_SHARE / 2)
-        return [row.hash for row in frequent.collect()]
+        share = hot_share(hashed.sparkSession)
+        return [row.hash for row in frequent_values(hashed, "hash", share, share / 2).collect()]
 
     def contains(self, column: str) -> Column:
         return F.xxhash64(column).isin(self.hashes)
