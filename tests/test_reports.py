@@ -2,10 +2,18 @@
 
 import pytest
 
-from tests.support import alias_table, assert_matches_sql, bag, finals, member_table
+from tests.support import (
+    alias_table,
+    assert_matches_sql,
+    bag,
+    finals,
+    member_table,
+    work_done,
+)
 from titlebook import Rules
-from titlebook.reports import dictionaries, history, network, quality, queries, standings
+from titlebook.reports import dictionaries, estimates, history, network, quality, queries, standings
 from titlebook.sql import sql_for
+from titlebook.storage.workspace import materialize
 
 ALIASES = {"Old": "A"}
 RULES = Rules(ALIASES, {"E": ["A"], "W": ["B"]})
@@ -80,3 +88,19 @@ def test_audit_finds_each_kind_of_dictionary_fault():
 def test_count_file_audit_does_not_depend_on_the_size_of_its_chunks(awkward, chunk_size):
     audit = quality.audit_count_files(awkward["count_files"], chunk_size)
     assert_matches_sql(audit, sql_for(queries.audit_count_files), awkward.folder)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        quality.conflicting_finals,
+        history.title_timeline,
+        estimates.season_summaries,
+        lambda results, aliases: history.conference_balance_by_season(results, Rules(aliases)),
+    ],
+)
+def test_report_scans_the_results_once_without_broadcasts(no_broadcast, report):
+    results = materialize(champions((1980, "B"), *[(season, "Old") for season in range(5000)]))
+    with work_done() as work:
+        assert report(results, alias_table(ALIASES)).collect()
+    assert 3000 < work["scanned"] < 5100

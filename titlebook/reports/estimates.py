@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from titlebook.functions.series import decade_of
 from titlebook.operators.cleanse import rename
+from titlebook.operators.counts import count_by
+from titlebook.operators.lookup import NO_HOT_KEYS
 from titlebook.operators.results import having
 from titlebook.operators.sketches import frequent_values
 from titlebook.reports.standings import titles_per_area
 from titlebook.rules import Aliases, Rules
-from titlebook.storage.folders import require_new
+from titlebook.storage.folders import Location, publish
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -21,13 +23,13 @@ RANK_ACCURACY = 10_000
 
 def season_summaries(results: DataFrame, aliases: Aliases) -> DataFrame:
     """Per season, the exact number of ``titles`` and a sketch of the distinct ``winners``."""
-    titles = having(results, "season", "champion").select("season", "champion")
+    titles = count_by(having(results, "season", "champion"), ["season", "champion"])
     # Names are hashed first because the sketch would ignore the empty string.
     winners = F.hll_sketch_agg(F.xxhash64("champion"), REGISTER_BITS)
     return (
-        rename(titles, ["champion"], aliases)
+        rename(titles, ["champion"], aliases, NO_HOT_KEYS)
         .groupBy("season")
-        .agg(F.count("*").alias("titles"), winners.alias("winners"))
+        .agg(F.sum("titles").alias("titles"), winners.alias("winners"))
     )
 
 
@@ -49,9 +51,8 @@ def distinct_winners(summaries: DataFrame) -> DataFrame:
 
 def approx_distinct_winners(results: DataFrame, aliases: Aliases, path: str) -> DataFrame:
     """Store one summary per season at ``path``, and report the distinct winners from those."""
-    require_new(results.sparkSession, path)
     summaries = season_summaries(results, aliases)
-    summaries.write.parquet(path)
+    publish(Location(results.sparkSession, path), summaries.write.parquet)
     return distinct_winners(results.sparkSession.read.schema(summaries.schema).parquet(path))
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from titlebook.functions.series import WINS_NEEDED, days_spanned, decade_of, games_played
 from titlebook.operators.cleanse import clean, rename
-from titlebook.operators.counts import count_by
-from titlebook.operators.lookup import HotKeys
+from titlebook.operators.counts import count_by, merge_counts
+from titlebook.operators.lookup import NO_HOT_KEYS, HotKeys
 from titlebook.operators.results import having, latest_reports
 from titlebook.rules import EAST, WEST, Aliases, Rules
 
@@ -23,14 +23,14 @@ def _seasons_since_previous(owner: str) -> Column:
 
 def conference_balance_by_season(results: DataFrame, rules: Rules) -> DataFrame:
     """East, west and unlisted titles per season from the cut-off on, with the east's lead."""
-    recent = having(results, "champion").where(rules.eligible)
+    recent = count_by(having(results, "champion").where(rules.eligible), ["champion", "season"])
     sides = [
-        F.count_if(F.col("conference").eqNullSafe(tag)).alias(name)
+        F.sum(F.when(F.col("conference").eqNullSafe(tag), F.col("titles")).otherwise(0)).alias(name)
         for name, tag in {"east": EAST, "west": WEST, "unlisted": None}.items()
     ]
     east, west = F.col("east"), F.col("west")
     return (
-        clean(recent, rules.entity_only())
+        clean(recent, rules.entity_only(), NO_HOT_KEYS)
         .groupBy("season")
         .agg(*sides)
         .withColumn("east_share", F.try_divide(east, east + west))
@@ -42,7 +42,8 @@ def title_timeline(results: DataFrame, aliases: Aliases) -> DataFrame:
     """Each team's winning seasons, with its titles so far and the drought before each."""
     keys = ["champion", "season"]
     career = Window.partitionBy("champion").orderBy("season")
-    return count_by(rename(having(results, *keys), ["champion"], aliases), keys).withColumns(
+    as_written = count_by(having(results, *keys), keys)
+    return merge_counts(rename(as_written, ["champion"], aliases, NO_HOT_KEYS), keys).withColumns(
         {
             "titles_to_date": F.sum("titles").over(career),
             "drought": _seasons_since_previous("champion"),

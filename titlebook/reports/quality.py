@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from titlebook.functions.keys import split_key
 from titlebook.operators.cleanse import clean, rename
-from titlebook.operators.counts import COUNT_KEYS, count_by, partial_titles, project_key
-from titlebook.operators.lookup import lookup
+from titlebook.operators.counts import COUNT_KEYS, partial_titles, project_key
 from titlebook.operators.results import having
 from titlebook.rules import AREAS, BUCKETS, EAST, WEST, Aliases, Rules
 from titlebook.schemas import CLEANED_LINE, RAW_LINE
@@ -47,22 +46,24 @@ def feed_quality_report(lines: DataFrame, rules: Rules) -> DataFrame:
 def conflicting_finals(results: DataFrame, aliases: Aliases) -> DataFrame:
     """League seasons whose reports disagree on the champion even after renaming.
 
-    Most seasons are reported once, so those are sifted out before any name is looked up.
+    Most seasons have one name as written, so those are sifted out before any name is looked up.
     """
-    slot = F.xxhash64("league_id", "season").alias("slot")
-    reports = having(results, "season", "champion").select(
-        "result_id", "league_id", "season", "champion", slot
+
+    def per_name(reports: DataFrame) -> DataFrame:
+        return reports.groupBy("league_id", "season", "champion").agg(
+            F.sum("reports").alias("reports"),
+            F.min("first_report").alias("first_report"),
+            F.max("last_report").alias("last_report"),
+        )
+
+    report = F.col("result_id")
+    single = having(results, "season", "champion").withColumns(
+        {"reports": F.lit(1), "first_report": report, "last_report": report}
     )
-    repeats = materialize(count_by(reports, ["slot"], "times").where(F.col("times") > 1))
-    repeated = materialize(having(lookup(reports, "slot", repeats), "times"))
+    names = F.count("*").over(Window.partitionBy("league_id", "season"))
+    disputed = materialize(per_name(single).withColumn("names", names).where("names > 1"))
     return (
-        rename(repeated, ["champion"], aliases)
-        .groupBy("league_id", "season", "champion")
-        .agg(
-            F.count("*").alias("reports"),
-            F.min("result_id").alias("first_report"),
-            F.max("result_id").alias("last_report"),
-        )
+        per_name(rename(disputed, ["champion"], aliases))
         .groupBy("league_id", "season")
         .agg(
             F.sum("reports").alias("reports"),
