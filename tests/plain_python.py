@@ -2,9 +2,12 @@
 
 import gzip
 import re
-from collections import Counter
+import unicodedata
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
+import regex
+
 
 def split_fields(line: str) -> list[str]:
     fields = line.split(",")
@@ -55,3 +58,44 @@ def page_rank(links: list[tuple[str, str]], steps: int, damping: float = 0.85) -
             inflow[target] += ratings[source] / outgoing[source]
         ratings = {node: (1 - damping) / len(nodes) + damping * inflow[node] for node in nodes}
     return ratings
+
+
+def name_form(name: str) -> str:
+    folded = unicodedata.normalize("NFKC", name).casefold()
+    return regex.sub(r"""[\p{White_Space}"'‘’“”]""", "", folded)
+
+
+def mended_names(finals: list, aliases: dict[str, str], members: list) -> list[tuple]:
+    leagues = defaultdict(set)
+    for final in finals:
+        for name in {final.champion, final.runner_up} - {None}:
+            leagues[name].add(final.league_id)
+    forms = {entry: name_form(entry) for entry in {*aliases, *(row.team for row in members)}}
+    titles, listed = Counter(final.champion for final in finals), {row[:2] for row in members}
+
+    def steps(name: str) -> list[str]:
+        if name in forms:
+            return [aliases[name]] if aliases.get(name, name) != name else []
+        own_form = name_form(name)
+        return [entry for entry, form in forms.items() if form == own_form] or [
+            entry
+            for entry in forms
+            if (entry not in leagues or leagues[entry] & leagues.get(name, set()))
+            and one_edit_apart(name, entry)
+        ]
+
+    def verdict(name: str) -> tuple[str, str]:
+        path = [name]
+        while len(onward := steps(path[-1])) == 1:
+            if onward[0] in path:
+                return name, "cyclic"
+            path += onward
+        if onward:
+            return path[-1], "ambiguous"
+        return path[-1], "unchanged" if path[-1] == aliases.get(name, name) else "mended"
+
+    def conference(team: str) -> str | None:
+        return next((tag for tag in "EW" if (team, tag) in listed), None)
+
+    verdicts = {name: verdict(name) for name in leagues}
+    return [(name, *end, conference(end[0]), titles[name]) for name, end in verdicts.items()]

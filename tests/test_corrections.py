@@ -2,7 +2,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import bag, finals, frame, physical_plan
+from tests.support import bag, finals, frame, physical_plan, work_done
 from titlebook import Rules
 from titlebook.plans.corrections import (
     CorrectedCounts,
@@ -10,6 +10,7 @@ from titlebook.plans.corrections import (
     adjust_counts_for_corrections,
     apply_result_corrections,
 )
+from titlebook.plans.history import ResultHistory, result_history
 from titlebook.schemas import RESULT_CORRECTIONS
 from titlebook.storage.tables import SnapshotTable
 
@@ -92,3 +93,42 @@ def test_counts_stay_right_after_a_stop_between_their_two_tables(tmp_path, monke
     counts.merge(1, corrections(FIRST))
     counts.merge(2, corrections(SECOND))
     assert bag(counts.read()) == bag(CORRECTED_COUNTS)
+
+
+def test_results_are_shuffled_once_and_not_for_each_delivery(tmp_path, no_broadcast):
+    results = finals([*RESULTS, *[(1980, f"team {number}", "Z") for number in range(20_000)]])
+    CorrectedCounts(results, RULES, str(tmp_path)).initialise()
+    counts = CorrectedCounts(results, RULES, str(tmp_path))
+    with work_done() as work:
+        counts.initialise()
+        counts.merge(1, corrections(FIRST))
+        counts.merge(2, corrections(SECOND))
+        counts.merge(3, corrections([]))
+    assert 0 < work["shuffled"] < 200
+    assert bag(counts.read().where("champion NOT LIKE 'team %'")) == bag(CORRECTED_COUNTS)
+
+
+def test_late_correction_takes_its_place_between_the_stored_versions(spark, tmp_path):
+    for offer in (FIRST, SECOND, FIRST):
+        stored = result_history(finals(RESULTS), corrections(offer), str(tmp_path))
+    periods = stored.selectExpr(
+        "result_id", "version", "correction_id", "day(valid_from)", "day(valid_to)", "champion"
+    )
+    assert sorted(periods.where("result_id != 3").collect()) == [
+        (1, 1, None, None, 5, "A"),
+        (1, 2, 1, 5, 5, "Loses the tie"),
+        (1, 3, 5, 5, None, "D"),
+        (2, 1, None, None, 4, "B"),
+        (2, 2, 6, 4, 5, "Too old to revive"),
+        (2, 3, 2, 5, None, None),
+        (4, 1, None, None, None, "Untouched"),
+        (9, 1, 3, 5, None, "Old"),
+        (77, 1, 4, 5, None, None),
+    ]
+
+    def champions_on(day):
+        results = ResultHistory(spark, str(tmp_path)).as_of(datetime(2025, 1, day))
+        return dict(results.select("result_id", "champion").collect())
+
+    assert champions_on(4) == {1: "A", 2: "Too old to revive", 3: None, 4: "Untouched"}
+    assert champions_on(5) == {number: champion for number, champion, _ in CORRECTED_RESULTS}

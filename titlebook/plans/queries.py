@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlebook.plans import cleaning, corrections, counting, intake, orders
+from titlebook.plans import cleaning, corrections, counting, history, intake, mending, orders
 from titlebook.rules import EAST, WEST, Rules
 from titlebook.sources.tables import Tables
 from titlebook.storage.workspace import new_folder
@@ -76,6 +76,22 @@ def adjust_counts_for_corrections(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def result_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each result, with the period in which it was valid."""
+    tables = Tables(spark, data_dir)
+    return history.result_history(
+        tables["finals"], tables["result_corrections"], new_folder(spark, "history")
+    )
+
+
+def mend_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a one-step dictionary that also covers alias chains and misspellings."""
+    tables, path = Tables(spark, data_dir), new_folder(spark, "mended")
+    return mending.mend_dictionary(
+        tables["finals"], tables.rules(), tables["conference_members"], path
+    )
+
+
 def _nation_rosters(nations: DataFrame) -> DataFrame:
     """Regions 0 and 1 are the east. Regions 2 and 3 are the west, which also lists NATION_1."""
     region, name = F.col("n_regionkey"), F.col("n_name")
