@@ -6,11 +6,13 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import alias_table, bag, finals
+from tests.support import alias_table, bag, finals, frame, member_table
 from titlebook import Rules
 from titlebook.models.conference import infer_conference
 from titlebook.models.odds import fit_strengths, predict_final_winner
-from titlebook.models.renamings import SUGGESTIONS, suggest_missing_aliases
+from titlebook.models.renamings import SUGGESTIONS, candidate_renamings, suggest_missing_aliases
+from titlebook.schemas import FINALS
+from titlebook.storage.workspace import Scratch
 
 
 def conferences(results, rules):
@@ -74,6 +76,43 @@ def test_beating_the_strong_counts_for_more_than_beating_the_weak():
     assert strengths["Bold"] > strengths["Timid"] > strengths["Weak"]
 
 
+def test_strengths_are_fitted_until_wins_and_prior_balance():
+    games = [("A", "B")] * 30 + [("B", "C")] * 30 + [("C", "A"), ("C", "D")]
+    results = finals((1, *game) for game in games)
+    strength = dict(fit_strengths(results, tolerance=1e-3).collect())
+    surprise = Counter()
+    for winner, loser in games:
+        unexpected = 1 / (1 + math.exp(strength[winner] - strength[loser]))
+        surprise.update({winner: unexpected, loser: -unexpected})
+    assert strength == pytest.approx(dict(surprise), abs=0.02)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_strengths(results, max_steps=2)
+
+
+def test_candidates_keep_rare_names_ties_and_exact_evidence_without_pairing_a_hub(spark):
+    games = [
+        *[(league, 1950, "Small", f"early {league}") for league in range(19)],
+        (19, None, "Small", "Undated"),
+        (20, 9999, "Small", "Undated"),
+        *[(league, 1951, "Famous", None) for league in range(20_000)],
+        (-1, 1960, "Once", None),
+        (-1, 1961, "Twin 1", "Twin 2"),
+        *[(-league, 1970, "Hub", f"old {league}") for league in range(2, 102)],
+        *[(-league, 1971, "Hub", f"new {league}") for league in range(2, 102)],
+    ]
+    rows = [
+        (number, league, season, None, champion, None, runner_up, None)
+        for number, (league, season, champion, runner_up) in enumerate(games)
+    ]
+    with Scratch(spark) as scratch:
+        found = candidate_renamings(frame(FINALS, rows), alias_table({}), member_table({}), scratch)
+        pairs = {(row.old_name, row.new_name): row for row in found.collect()}
+    assert pairs["Small", "Famous"].shared_leagues == 21
+    assert pairs["Small", "Famous"].last_season == 1950
+    assert {("Once", "Twin 1"), ("Once", "Twin 2")} <= pairs.keys()
+    assert sum(old.startswith("old") for old, _ in pairs) == 100
+
+
 def test_hidden_aliases_are_suggested_again(medium):
     aliases = dict(medium["team_aliases"].collect())
     hidden = {old: aliases.pop(old) for old in sorted(aliases)[::4]}

@@ -14,8 +14,8 @@ from titlebook.rules import Aliases
 from titlebook.storage.workspace import Scratch, materialize
 
 PRIOR_PRECISION = 1.0
-# All teams move at once, so each takes only part of its Newton step, and never a long one.
-STEP_SIZE = 0.75
+# Repeating part of the last move carries a whole league to its level in far fewer steps.
+MOMENTUM = 0.5
 LONGEST_STEP = 1.5
 # No final is ever certain.
 LEAST_CHANCE = 1e-6
@@ -40,41 +40,46 @@ def _with_strengths(
 ) -> DataFrame:
     """Add ``<column>_strength`` for each column of team names."""
     for column in columns:
-        rows = lookup(rows, column, strengths, hot)
+        rows = lookup(rows, column, strengths.select("team", "strength"), hot)
         rows = rows.withColumn(f"{column}_strength", F.zeroifnull("strength")).drop("strength")
     return rows
 
 
 def _improved(pairs: DataFrame) -> DataFrame:
-    """One damped Newton step for every team, holding its opponents' strengths fixed."""
-    strength = F.col("team_strength")
-    chance = win_chance(strength, F.col("opponent_strength"))
-    expected_wins = F.col("games") * chance
-    slope = _repeatable_sum(F.col("wins") - expected_wins) - PRIOR_PRECISION * F.max(strength)
+    """One Newton step with momentum for every team, holding its opponents' strengths fixed."""
+    chance = win_chance(F.col("strength"), F.col("opponent_strength"))
+    expected_wins, strength = F.col("games") * chance, F.max("strength")
+    slope = _repeatable_sum(F.col("wins") - expected_wins) - PRIOR_PRECISION * strength
     curvature = _repeatable_sum(expected_wins * (1 - chance)) + PRIOR_PRECISION
-    step = _clamp(STEP_SIZE * slope / curvature, -LONGEST_STEP, LONGEST_STEP)
-    return pairs.groupBy("team").agg((F.max(strength) + step).alias("strength"))
+    move = _clamp(slope / curvature + MOMENTUM * F.max("move"), -LONGEST_STEP, LONGEST_STEP)
+    return pairs.groupBy("team").agg((strength + move).alias("strength"), move.alias("move"))
 
 
-def fit_strengths(finals: DataFrame, steps: int = 4) -> DataFrame:
-    """Learn ``(team, strength)`` from rows ``(champion, runner_up)``."""
+def fit_strengths(finals: DataFrame, tolerance: float = 0.01, max_steps: int = 200) -> DataFrame:
+    """Learn ``(team, strength)`` from rows ``(champion, runner_up)``.
+
+    The fit ends when no strength moves by more than ``tolerance``, and fails if it never does.
+    """
     with Scratch(finals.sparkSession) as scratch:
         pairs = scratch.save(both_ways(finals))
         hot = HotKeys(pairs, ["team"])
-        level = {"team_strength": F.lit(0.0), "opponent_strength": F.lit(0.0)}
-        strengths = _improved(pairs.withColumns(level))
-        for _ in range(steps - 1):
-            known = scratch.save(strengths)
-            strengths = _improved(_with_strengths(pairs, ["team", "opponent"], known, hot))
-        return materialize(strengths)
+        rated = pairs.withColumns(
+            dict.fromkeys(["strength", "move", "opponent_strength"], F.lit(0.0))
+        )
+        for _ in range(max_steps):
+            known, moved = scratch.save_and_measure(_improved(rated), F.max(F.abs("move")))
+            if (moved or 0) <= tolerance:
+                return materialize(known.drop("move"))
+            rated = lookup(_with_strengths(pairs, ["opponent"], known, hot), "team", known, hot)
+    raise RuntimeError(f"the strengths have not settled after {max_steps} steps")
 
 
 def predict_final_winner(
-    results: DataFrame, aliases: Aliases, first_season: int = 2010
+    results: DataFrame, aliases: Aliases, first_season: int = 2010, tolerance: float = 0.01
 ) -> DataFrame:
     """The chance of ``team_a`` in each final from a season on, learned from earlier ones only."""
     season = F.col("season")
-    strengths = fit_strengths(meetings(results.where(season < first_season), aliases))
+    strengths = fit_strengths(meetings(results.where(season < first_season), aliases), tolerance)
     fixtures = materialize(
         as_pairs(meetings(results.where(season >= first_season), aliases, "result_id")).select(
             "result_id", "team_a", "team_b", "a_won"

@@ -1,10 +1,10 @@
 """Proposing renamings that the alias dictionary has missed.
 
 A renamed team vanishes, and soon a new name appears in its leagues, against its opponents and with
-its players. Each of those *witnesses* votes for one successor: the next newcomer that it meets
-after the old name's last season. A league votes a second time, among names with the same nickname.
-The work is thus linear in the results, and no two names are compared just because they share a
-league.
+its players. Each of those *witnesses* votes for the newcomers that it meets first after the old
+name's last season. Witnesses vote within a league: the league itself, and there each opponent,
+player and nickname. A league meets only a few names in a season, so all ties are kept, and yet a
+team that plays everywhere does not pair all its opponents with each other.
 
 A logistic regression then weighs the evidence for every pair that got a vote. It learns from the
 names whose fate is known: those with an alias were renamed, and those on a roster were not.
@@ -42,8 +42,7 @@ SUGGESTIONS = table_schema(
 COMPANY = ("leagues", "opponents", "players")
 # Teams that move tend to keep their nickname, which ends the name in Latin and Chinese script.
 NICKNAME_ENDING = 3
-# A theta sketch holds up to 2^8 members exactly and estimates beyond that.
-SKETCH_BITS = 8
+PLAUSIBLE_SEASONS = (1850, 2100)
 
 
 def _nickname(name: str | Column) -> Column:
@@ -51,10 +50,7 @@ def _nickname(name: str | Column) -> Column:
 
 
 def _careers(results: DataFrame, aliases: DataFrame, members: DataFrame) -> DataFrame:
-    """When each name was in use, and what the dictionaries say about it.
-
-    A name that was seen only once and is in no dictionary is most likely a slip, and is left out.
-    """
+    """When each name was in use, and what the dictionaries say about it."""
     careers = (
         appearances(results, "season")
         .groupBy("team")
@@ -71,9 +67,7 @@ def _careers(results: DataFrame, aliases: DataFrame, members: DataFrame) -> Data
     ):
         careers = lookup(careers, "team", table, NO_HOT_KEYS)
     fate_is_known = F.col("successor").isNotNull() | F.col("listings").isNotNull()
-    return careers.withColumns({"id": F.xxhash64("team"), "known": fate_is_known}).where(
-        (F.col("finals") > 1) | F.col("known")
-    )
+    return careers.withColumns({"id": F.xxhash64("team"), "known": fate_is_known})
 
 
 def _company(results: DataFrame, careers: DataFrame) -> DataFrame:
@@ -83,12 +77,18 @@ def _company(results: DataFrame, careers: DataFrame) -> DataFrame:
         hashed = F.xxhash64(F.lit(kind), *witness).alias("witness")
         return F.struct(F.xxhash64(team).alias("id"), F.lit(kind).alias("kind"), hashed)
 
-    encounters = [F.when(F.col("mvp") != "", seen_with("champion", "players", "mvp"))]
+    awarded = F.col("mvp") != ""
+    encounters = [
+        F.when(awarded, seen_with("champion", "players", "mvp")),
+        F.when(awarded, seen_with("champion", "league players", "league_id", "mvp")),
+    ]
     for team, opponent in permutations(SIDES):
+        named = F.col(opponent).isNotNull()
         encounters += [
             seen_with(team, "leagues", "league_id"),
-            seen_with(team, "namesakes", "league_id", _nickname(team)),
-            F.when(F.col(opponent).isNotNull(), seen_with(team, "opponents", opponent)),
+            seen_with(team, "league namesakes", "league_id", _nickname(team)),
+            F.when(named, seen_with(team, "opponents", opponent)),
+            F.when(named, seen_with(team, "league opponents", "league_id", opponent)),
         ]
     distinct = results.select(F.inline(F.array(*encounters))).distinct()
     hot = HotKeys(results.select(*[F.xxhash64(side).alias(side) for side in SIDES]), SIDES)
@@ -99,42 +99,75 @@ def _company(results: DataFrame, careers: DataFrame) -> DataFrame:
 def _votes(company: DataFrame) -> DataFrame:
     """``(old_id, new_id, votes)``: how many witnesses met the new name next after the old.
 
-    Among newcomers of the same season each witness draws its own lot, which shares the votes out.
-    A witness's timeline has one row per season, however many names it knows.
+    Newcomers of the same season share the vote. A witness's timeline has one row per season,
+    however many names it knows.
     """
-    lot = F.when(F.col("id").isNotNull(), F.xxhash64("witness", "id"))
-    events = F.stack(F.lit(2), "first_season", "id", "last_season", F.lit(None))
+    voters = company.where(F.col("kind").startswith("league"))
+    events = F.stack(F.lit(2), "first_season", F.lit(1), "last_season", F.lit(0))
     timeline = (
-        company.select("witness", events.alias("season", "id"))
+        voters.select("witness", events.alias("season", "newcomer"))
         .groupBy("witness", "season")
-        .agg(F.min_by("id", lot).alias("newcomer"))
+        .agg(F.sum("newcomer").alias("newcomers"))
     )
     backwards = Window.partitionBy("witness").orderBy(F.desc("season"))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    arrival = F.when(F.col("newcomers") > 0, F.struct("season", "newcomers"))
     ballots = timeline.select(
-        F.xxhash64("witness", "season").alias("moment"),
-        F.last("newcomer", ignorenulls=True).over(later).alias("new_id"),
+        "witness",
+        F.col("season").alias("last_season"),
+        F.last(arrival, ignorenulls=True).over(later).alias("next"),
     )
-    departures = company.select(
-        F.col("id").alias("old_id"), F.xxhash64("witness", "last_season").alias("moment")
+    departures = voters.selectExpr("id AS old_id", "witness", "last_season")
+    arrivals = voters.selectExpr("id AS new_id", "witness", "first_season AS season")
+    return (
+        departures.join(having(ballots, "next"), ["witness", "last_season"])
+        .select("old_id", "witness", "next.*")
+        .join(arrivals, ["witness", "season"])
+        .groupBy("old_id", "new_id")
+        .agg(F.sum(1 / F.col("newcomers")).alias("votes"))
     )
-    cast = lookup(departures, "moment", having(ballots, "new_id"))
-    return count_by(having(cast, "new_id"), ["old_id", "new_id"], "votes")
 
 
 def _profiles(careers: DataFrame, company: DataFrame, votes: DataFrame) -> DataFrame:
-    """The names that have a vote: each one's career, sketched company and highest vote."""
-    sketches = [
-        F.theta_sketch_agg(F.when(F.col("kind") == kind, F.col("witness")), SKETCH_BITS).alias(kind)
-        for kind in COMPANY
-    ]
+    """The names that have a vote: each one's career, numbers of witnesses and highest vote."""
+    sizes = [F.count_if(F.col("kind") == kind).alias(kind) for kind in COMPANY]
     ends = F.stack(F.lit(2), "old_id", "votes", F.lit(None), "new_id", F.lit(None), "votes")
     highest_votes = (
         votes.select(ends.alias("id", "as_old", "as_new"))
         .groupBy("id")
         .agg(F.max("as_old").alias("votes_as_old"), F.max("as_new").alias("votes_as_new"))
     )
-    return company.groupBy("id").agg(*sketches).join(highest_votes, "id").join(careers, "id")
+    return company.groupBy("id").agg(*sizes).join(highest_votes, "id").join(careers, "id")
+
+
+def _pairs(votes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The votes with the profiles of their ``old`` and ``new`` name."""
+    hot = HotKeys(votes, ["old_id", "new_id"])
+    for side in ("old", "new"):
+        votes = lookup(votes, f"{side}_id", profiles.select("id", F.struct("*").alias(side)), hot)
+    # Votes are matched by hashes, so a collision could pair two names that overlap in time.
+    return votes.where("old.last_season < new.first_season")
+
+
+def _shared_company(pairs: DataFrame, company: DataFrame) -> DataFrame:
+    """The exact number of witnesses of each kind that the two names of a pair have in common.
+
+    The witnesses of the name that has fewer are looked up for the other, so a pair with a famous
+    team costs no more than its lesser side.
+    """
+    witnesses = company.where(F.col("kind").isin(*COMPANY)).select("id", "kind", "witness")
+    old, new = (
+        F.struct(sum(F.col(side)[kind] for kind in COMPANY).alias("size"), f"{side}.id")
+        for side in ("old", "new")
+    )
+    lesser, greater = F.least(old, new)["id"], F.greatest(old, new)["id"]
+    return (
+        pairs.select("old_id", "new_id", lesser.alias("id"), greater.alias("other_id"))
+        .join(witnesses, "id")
+        .join(witnesses.selectExpr("id AS other_id", "witness"), ["other_id", "witness"], "semi")
+        .groupBy("old_id", "new_id")
+        .agg(*[F.count_if(F.col("kind") == kind).alias(f"shared_{kind}") for kind in COMPANY])
+    )
 
 
 def _features(old: Column, new: Column) -> Column:
@@ -146,7 +179,7 @@ def _features(old: Column, new: Column) -> Column:
     # The pair's own alias, if it has one, is the answer and must not leak into the evidence.
     own_alias = old["successor"].eqNullSafe(new["team"]).cast("int")
     overlaps = [
-        F.col(f"shared_{kind}") / (F.theta_sketch_estimate(side[kind]) + 1)
+        F.col(f"shared_{kind}") / (side[kind] + 1)
         for kind in COMPANY
         for side in (old, new)
     ]
@@ -168,22 +201,15 @@ def _features(old: Column, new: Column) -> Column:
     return F.array(*[feature.cast("double") for feature in features])
 
 
-def _evidence(votes: DataFrame, profiles: DataFrame) -> DataFrame:
+def _evidence(pairs: DataFrame, company: DataFrame) -> DataFrame:
     """Each pair's figures, its ``features``, and a ``label`` if the old name's fate is known."""
-    hot = HotKeys(votes, ["old_id", "new_id"])
-    for side in ("old", "new"):
-        votes = lookup(votes, f"{side}_id", profiles.select("id", F.struct("*").alias(side)), hot)
     old, new = F.col("old"), F.col("new")
-    shared = {
-        f"shared_{kind}": F.theta_sketch_estimate(F.theta_intersection(old[kind], new[kind]))
-        for kind in COMPANY
-    }
+    shared = [f"shared_{kind}" for kind in COMPANY]
+    counted = pairs.join(_shared_company(pairs, company), ["old_id", "new_id"], "left")
     # An alias may point at the next name, or past it at the name that the team has today.
     same_team = F.coalesce(old["successor"].isin(new["team"], new["successor"]), F.lit(False))
     label = F.when(old["known"], same_team.cast("double"))
-    # Votes are matched by hashes, so a collision could pair two names that overlap in time.
-    in_sequence = votes.where(old["last_season"] < new["first_season"])
-    return in_sequence.withColumns(shared).select(
+    return counted.fillna(0, shared).select(
         old["team"].alias("old_name"),
         new["team"].alias("new_name"),
         F.coalesce(new["successor"], new["team"]).alias("cleaned_name"),
@@ -195,10 +221,31 @@ def _evidence(votes: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def candidate_renamings(
+    results: DataFrame,
+    aliases: DataFrame,
+    members: DataFrame,
+    scratch: Scratch,
+    plausible_seasons: tuple[int, int] = PLAUSIBLE_SEASONS,
+) -> DataFrame:
+    """Every pair of an old and a new name that a witness votes for, with the evidence on it.
+
+    An implausible season does not date a name, since one slip would stretch its career over
+    centuries. The league, opponent and player of such a result still count.
+    """
+    season = F.when(F.col("season").between(*plausible_seasons), F.col("season"))
+    results = spread_if_small(results.withColumn("season", season))
+    careers = scratch.save(_careers(results, aliases, members))
+    company = scratch.save(_company(results, careers))
+    votes = scratch.save(_votes(company))
+    profiles = scratch.save(_profiles(careers, company, votes))
+    return _evidence(scratch.save(_pairs(votes, profiles)), company)
+
+
 def _fit_probability(examples: DataFrame) -> Column:
     """Fit the regression to labelled pairs and return it as an expression of ``features``."""
     vectors = examples.select("label", array_to_vector(F.col("features")).alias("features"))
-    model = LogisticRegression(regParam=1e-4, maxIter=40).fit(vectors)
+    model = LogisticRegression(regParam=1e-4, maxIter=1000, tol=1e-5).fit(vectors)
     terms = [F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
@@ -208,24 +255,19 @@ def suggest_missing_aliases(
     aliases: DataFrame,
     members: DataFrame,
     least_probability: float = 0.5,
-    plausible_seasons: tuple[int, int] = (1850, 2100),
+    plausible_seasons: tuple[int, int] = PLAUSIBLE_SEASONS,
 ) -> DataFrame:
     """The likeliest new name of each vanished team that has no alias and is on no roster.
 
     The suggestions are for a person to confirm. Each comes with ``cleaned_name``, which is what
     cleaning makes of the new name, the old name's last season, the new name's first, and the
-    company that the two have in common. Results with an implausible season are not evidence,
-    because one slip would stretch a name's career over centuries.
+    company that the two have in common.
     """
     spark = results.sparkSession
-    dated = spread_if_small(results.where(F.col("season").between(*plausible_seasons)))
     with Scratch(spark) as scratch:
-        careers = scratch.save(_careers(dated, aliases, members))
-        company = scratch.save(_company(dated, careers))
-        votes = scratch.save(_votes(company))
-        profiles = scratch.save(_profiles(careers, company, votes))
         evidence, can_learn = scratch.save_and_measure(
-            _evidence(votes, profiles), F.min("label") < F.max("label")
+            candidate_renamings(results, aliases, members, scratch, plausible_seasons),
+            F.min("label") < F.max("label"),
         )
         if not can_learn:
             return empty_table(spark, SUGGESTIONS)
