@@ -104,7 +104,7 @@ def _corpus_frequencies(texts: DataFrame, wanted: ShingleFilter) -> DataFrame:
 
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """The rarest shingle of each distinct window. If the corpus lacks it, the window is left out."""
+    """The rarest shingle of each distinct window, unless the corpus lacks it altogether."""
     rarity = F.struct(F.zeroifnull("frequency").alias("frequency"), "shingle", "place")
     return (
         shingles.join(frequencies, "shingle", "left")

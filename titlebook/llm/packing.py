@@ -81,7 +81,7 @@ def balance(lengths: list[int], capacity: int, cost: AttentionCost) -> list[Plac
 def _encoded_loads(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, max_tokens: int
 ) -> Iterator[list[tuple[pa.Array, np.ndarray, np.ndarray]]]:
-    """Document ids, token ids and lengths of a pool; in several loads if repeats have swollen it."""
+    """A pool's document ids, token ids and lengths; in several loads if repeats have swollen it."""
     load, held = [], 0
     for rows, texts in text_slices(batches):
         if held > max_tokens:

@@ -5,12 +5,17 @@ blocks. Each block sends the counts of its shingles, as arrays of short keys, to
 sum up a range of keys, and is told the totals of those that occur in more than one text. A shingle
 that is in every text thus costs one entry per block.
 
+Beyond some hundred gigabytes a block would have next to nothing to send to each range, and a range
+would hear from too many blocks. The counts then travel by way of relays, each of which merges
+what some blocks have for some ranges. The totals are the same either way.
+
 A short key can stand for two shingles. That makes them look more common than they are, which
 costs a little pruning and changes no result.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -35,11 +40,13 @@ from titlebook.llm.workers import ship_package
 # The text that one task shingles at a time, and the text whose share of keys one task sums up.
 BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 8 << 20
+MAX_DIRECT_RANGES = 1 << 14
 
 # A shingle's rank is a long: the octave of its frequency, then this many bits of its hash.
 HASH_BITS = 57
 LOW_HALF = 0xFFFFFFFF
 
+MESSAGES = "sender long, receiver long, keys binary, values binary"
 SETS = pa.schema(
     {
         "digest": pa.binary(),
@@ -89,35 +96,89 @@ def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.take(order.take(run_bounds(kinds)[:-1]))
 
 
-def _sum_range(counted: pa.Table) -> pa.Table:
-    """Answer each block with the totals of those of its keys that occur more than once."""
-    keys, bounds = from_binaries(counted["keys"].to_pylist(), np.uint32)
-    counts, _ = from_binaries(counted["counts"].to_pylist(), np.uint32)
+@dataclass(frozen=True)
+class _Hop:
+    """Messages between senders and the receivers that ``2 ** range_bits`` ranges each belong to.
+
+    A sender asks with its count of each key. It is answered with the *octave* of each key that
+    several texts have, which is the whole part of log2 of their number.
+    """
+
+    range_bits: int = 0
+
+    @property
+    def _key_type(self) -> type:
+        """The receiver of a single range knows the high half of its keys."""
+        return np.uint64 if self.range_bits else np.uint32
+
+    def keys(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys, bounds = from_binaries(messages["keys"].to_pylist(), self._key_type)
+        high = messages["receiver"].to_numpy().astype(np.uint64) << 32 + self.range_bits
+        return np.repeat(high, np.diff(bounds)) | keys, bounds
+
+    def ask(self, sender: pa.Scalar, ordered_keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        receivers = ordered_keys >> 32 + self.range_bits
+        bounds = run_bounds(receivers)
+        return pa.table(
+            {
+                "sender": pa.repeat(sender, len(bounds) - 1),
+                "receiver": receivers[bounds[:-1]].view(np.int64),
+                "keys": as_binaries(ordered_keys.astype(self._key_type), bounds),
+                "values": as_binaries(counts.clip(max=LOW_HALF).astype(np.uint32), bounds),
+            }
+        )
+
+    def answer(self, asked: pa.Table, octaves: np.ndarray) -> pa.Table:
+        keys, bounds = from_binaries(asked["keys"].to_pylist(), self._key_type)
+        repeated = np.flatnonzero(octaves)
+        answered = np.searchsorted(repeated, bounds)
+        return pa.table(
+            {
+                "sender": asked["sender"],
+                "receiver": asked["receiver"],
+                "keys": as_binaries(keys[repeated], answered),
+                "values": as_binaries(octaves[repeated], answered),
+            }
+        )
+
+    def octaves(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+        octaves, _ = from_binaries(answers["values"].to_pylist(), np.uint8)
+        found = pc.index_in(keys, value_set=pa.array(self.keys(answers)[0]))
+        return pa.array(octaves).take(found).fill_null(0).to_numpy()
+
+
+def _counts(asked: pa.Table) -> np.ndarray:
+    return from_binaries(asked["values"].to_pylist(), np.uint32)[0].astype(np.int64)
+
+
+def _sum_range(asked: pa.Table) -> pa.Table:
+    keys, _ = _Hop().keys(asked)
     # Sorting each key together with its position is several times faster than an argsort.
-    ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+    ordered = np.sort(keys << 32 | np.arange(len(keys), dtype=np.uint64))
     order, runs = (ordered & LOW_HALF).view(np.int64), run_bounds(ordered >> 32)
-    totals = run_sums(counts[order].astype(np.int64), runs)
+    totals = run_sums(_counts(asked)[order], runs)
     octaves = np.empty(len(keys), np.uint8)
     octaves[order] = np.repeat(np.log2(totals).astype(np.uint8), np.diff(runs))
-    repeated = np.flatnonzero(octaves)
-    answered = np.searchsorted(repeated, bounds)
-    return pa.table(
-        {
-            "block": counted["block"],
-            "range": counted["range"],
-            "keys": as_binaries(keys[repeated], answered),
-            "octaves": as_binaries(octaves[repeated], answered),
-        }
-    )
+    return _Hop().answer(asked, octaves)
+
 
+def _answers(questions: DataFrame, hop: _Hop, ranges: int) -> DataFrame:
+    if not hop.range_bits:
+        return questions.groupBy("receiver").applyInArrow(_sum_range, MESSAGES)
 
-def _octaves(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """The whole part of log2 of the number of texts that have each key."""
-    low, bounds = from_binaries(answers["keys"].to_pylist(), np.uint32)
-    high = np.repeat(answers["range"].to_numpy().astype(np.uint64), np.diff(bounds))
-    octaves, _ = from_binaries(answers["octaves"].to_pylist(), np.uint8)
-    found = pc.index_in(keys, value_set=pa.array(high << 32 | low))
-    return pa.array(octaves).take(found).fill_null(0).to_numpy()
+    def forward(asked: pa.Table) -> pa.Table:
+        keys, places = np.unique(hop.keys(asked)[0], return_inverse=True)
+        return _Hop().ask(asked["relay"][0], keys, np.bincount(places, _counts(asked)))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return hop.answer(asked, _Hop().octaves(hop.keys(asked)[0], answers))
+
+    # A relay serves as many senders as there are receivers, so it holds about one block's keys.
+    receivers = (ranges >> hop.range_bits) + 1
+    relay = F.col("sender") - F.col("sender") % receivers + F.col("receiver")
+    relays = questions.withColumn("relay", relay).groupBy("relay")
+    answers = _answers(relays.applyInArrow(forward, MESSAGES), _Hop(), ranges)
+    return relays.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, MESSAGES)
 
 
 def ranked_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -130,24 +191,16 @@ def ranked_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
     ship_package(texts.sparkSession)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     blocks, ranges = (math.ceil(total_bytes / share) for share in (BLOCK_BYTES, RANGE_BYTES))
+    hop = _Hop(ranges.bit_length() // 2 if ranges > MAX_DIRECT_RANGES else 0)
 
     def count_block(block: pa.Table) -> pa.Table:
         hashes, _ = shingle(block["text"].to_pylist(), words)
-        keys, counts = tally(_short_keys(hashes, ranges))
-        bounds = run_bounds(keys >> 32)
-        return pa.table(
-            {
-                "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                "range": (keys[bounds[:-1]] >> 32).view(np.int64),
-                "keys": as_binaries(keys.astype(np.uint32), bounds),
-                "counts": as_binaries(counts.astype(np.uint32), bounds),
-            }
-        )
+        return hop.ask(block["block"][0], *tally(_short_keys(hashes, ranges)))
 
     def rank_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = block.sort_by("digest")
         hashes, bounds = shingle(block["text"].to_pylist(), words)
-        octaves = _octaves(_short_keys(hashes, ranges), answers)
+        octaves = hop.octaves(_short_keys(hashes, ranges), answers)
         shared = np.flatnonzero(octaves)
         shared_bounds, sizes = np.searchsorted(shared, bounds), np.diff(bounds)
         lengths = np.diff(shared_bounds)
@@ -172,14 +225,9 @@ def ranked_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
         .groupBy("block", "digest")
         .agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
     )
-    answers = (
-        distinct.groupBy("block")
-        .applyInArrow(count_block, "block long, range long, keys binary, counts binary")
-        .groupBy("range")
-        .applyInArrow(_sum_range, "block long, range long, keys binary, octaves binary")
-    )
+    questions = distinct.groupBy("block").applyInArrow(count_block, MESSAGES)
     return (
         distinct.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        .cogroup(_answers(questions, hop, ranges).groupBy("sender"))
         .applyInArrow(rank_block, from_arrow_schema(SETS))
     )
