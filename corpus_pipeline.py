@@ -5,6 +5,8 @@ cheap filter comes first, and boilerplate goes before near duplicates are sought
 menus neither link different pages nor hide copies.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from titlebook.llm.packing import pack_documents
 from titlebook.llm.quality import judge_quality
 from titlebook.llm.queries import PACKED_END_ID, SEQUENCE_TOKENS, VOCABULARY_FILE
 from titlebook.llm.tokens import Vocabulary
+from titlebook.session import build_session
 from titlebook.sources.tables import Tables
-from titlebook.storage.workspace import Scratch, materialize
+from titlebook.storage.folders import Location, publish, require_new
+from titlebook.storage.workspace import Scratch, new_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -65,11 +69,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, writing each result as Parquet for the next.
+
+    The last result goes to the new folder ``target``, by default one in the shared folder.
+    """
+    target = target or new_folder(spark, "sequences")
+    require_new(spark, target)
     docs = Tables(spark, sf_dir)["documents"]
     *earlier, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in earlier:
             docs = scratch.save(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        result = last(spark, docs, sf_dir)
+        publish(Location(spark, target), result.write.parquet)
+    return spark.read.schema(result.schema).parquet(target)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="output folder, which must not exist yet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.target)
+
+
+if __name__ == "__main__":
+    main()
