@@ -183,7 +183,8 @@ def test_late_rows_revise_their_own_day(spark, tmp_path, out):
 
 def test_delivery_leaves_the_files_of_other_days_alone(spark, tmp_path, out, deliver_and_crash):
     start = partial(monitors.stream_daily_feed_health, path=out)
-    inbox, table = Inbox(tmp_path / "in", RESULT_LINES, start), monitors.open_feed_health(spark, out)
+    inbox = Inbox(tmp_path / "in", RESULT_LINES, start)
+    table = monitors.open_feed_health(spark, out)
     inbox.deliver(*[line("", sent_at=datetime(2025, 3, day)) for day in (1, 2, 3)])
     before = set(table.read().inputFiles())
     deliver_and_crash(inbox, line("", sent_at=datetime(2025, 3, 2)))

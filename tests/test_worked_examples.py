@@ -1,4 +1,4 @@
-"""Queries on one tiny data folder, with results worked out by hand. The damaged rows are made up."""
+"""Queries on one tiny data folder, made up for the tests, with results worked out by hand."""
 
 from datetime import datetime
 
@@ -62,7 +62,11 @@ RESULTS = {
         ("", 2, 0, 0, 2, 1.0),
         ("b", 1, 1, 0, 0, 0.5),
     ],
-    "head_to_head": [("A", "B", 3, 2, 1, 1971), ("", "b", 1, 1, 0, 1979), ("B", "b", 1, 0, 1, None)],
+    "head_to_head": [
+        ("A", "B", 3, 2, 1, 1971),
+        ("", "b", 1, 1, 0, 1979),
+        ("B", "b", 1, 0, 1, None),
+    ],
     "mvp_awards": [("Kim", 2, 2, "A"), ("Lee", 2, 2, ""), ("Park", 1, 0, None)],
     "series_length_by_decade": [
         (-10, 1, 0, None, None),

@@ -79,7 +79,7 @@ class ResultHistory:
             self._timelines.merge(number, _timelines(versions))
 
     def read(self) -> DataFrame:
-        """One row per version. It holds from ``valid_from`` to before ``valid_to``; null is open."""
+        """One row per version, valid from ``valid_from`` to before ``valid_to``; null is open."""
         corrected = self._timelines.layers().where(F.col("version") == 1)
         untouched = self._originals.rows.join(corrected, "result_id", "anti")
         return _first_versions(untouched).union(self._timelines.read().drop("versions"))

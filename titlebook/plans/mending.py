@@ -63,7 +63,7 @@ def _guesses(
 ) -> DataFrame:
     """For each name that is no entry and has ``candidates``: their number, and an ``entry``."""
     entries = aliases.selectExpr("old_name AS entry").union(members.select("team")).distinct()
-    strangers = leagues.select("name").union(aliases.select("new_name")).distinct().subtract(entries)
+    strangers = leagues.select("name").union(aliases.select("new_name")).subtract(entries)
     forms = _candidate_summary(entries.withColumn("form", name_form("entry")), "form")
     by_form = scratch.save(
         strangers.withColumn("form", name_form("name")).join(forms, "form", "left").drop("form")

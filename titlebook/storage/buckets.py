@@ -17,7 +17,7 @@ BUCKET_COUNT = "_buckets"
 
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
-    """Spark knows of buckets only through its catalog. Dropping an external table keeps its files."""
+    """Spark knows buckets only through its catalog. An external table's files outlive it."""
     name = f"titlebook_{uuid.uuid4().hex}"
     try:
         yield name

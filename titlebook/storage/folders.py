@@ -133,27 +133,31 @@ def publish(target: Location, write: Callable[[str], object]) -> OwnFolder:
     return OwnFolder(target.spark, target.path)
 
 
-def _latest_number(place: Location) -> int:
-    names = [name for name in place.children() if name.startswith(EDITION_PREFIX)]
-    return max((int(name.removeprefix(EDITION_PREFIX)) for name in names), default=0)
+class Editions:
+    """The numbered subfolders of a place, of which the highest is the latest."""
 
+    def __init__(self, place: Location, prefix: str = EDITION_PREFIX):
+        self._place = place
+        self._prefix = prefix
 
-def _edition(place: Location, number: int) -> Location:
-    return place / f"{EDITION_PREFIX}{number:08d}"
+    def _highest(self) -> int:
+        names = [name for name in self._place.children() if name.startswith(self._prefix)]
+        return max((int(name.removeprefix(self._prefix)) for name in names), default=0)
 
+    def _numbered(self, number: int) -> Location:
+        return self._place / f"{self._prefix}{number:08d}"
 
-def latest_edition(place: Location) -> Location | None:
-    number = _latest_number(place)
-    return _edition(place, number) if number else None
+    def latest(self) -> Location | None:
+        number = self._highest()
+        return self._numbered(number) if number else None
 
-
-def next_edition(place: Location) -> Location:
-    return _edition(place, _latest_number(place) + 1)
+    def next(self) -> Location:
+        return self._numbered(self._highest() + 1)
 
 
 def published_folder(spark: SparkSession, path: str) -> str:
     """The folder that holds what is now published at a path, whichever run published it."""
-    edition = latest_edition(Location(spark, path))
+    edition = Editions(Location(spark, path)).latest()
     if edition is None:
         raise FileNotFoundError(f"nothing is published at {path}")
     return edition.path
@@ -178,12 +182,12 @@ class Publication:
 
     def current(self) -> Location | None:
         """The folder to read, once there is one."""
-        return latest_edition(self.location)
+        return Editions(self.location).latest()
 
     def publish(self, write: Callable[[str], object], overwrite: bool = False) -> None:
         """Let ``write`` fill the next edition. Replacing an earlier one must be asked for."""
         if self.current() and not overwrite:
             raise FileExistsError(f"{self.location.path} already holds an output")
-        self._published.append(publish(next_edition(self.location), write))
+        self._published.append(publish(Editions(self.location).next(), write))
         while len(self._published) > self._keep:
             self._published.popleft().remove()

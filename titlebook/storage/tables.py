@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from titlebook.storage.folders import (
+    EDITION_PREFIX,
+    Editions,
     Location,
     OwnFolder,
     attempt_in,
-    latest_edition,
-    next_edition,
     publish,
 )
 from titlebook.storage.workspace import cached
 
 MANIFEST = "_manifest.json"
+# Marks the editions that hold only some of a table's rows, so that none is taken for the whole.
+INCREMENT_PREFIX = "increment-"
 # This many parts of one size are combined into one of the next size.
 PARTS_PER_TIER = 8
 
@@ -119,6 +121,8 @@ class SnapshotTable:
     at work. Editions that an earlier run wrote are superseded but left on disk.
     """
 
+    _prefix = EDITION_PREFIX
+
     def __init__(
         self,
         spark: SparkSession,
@@ -130,12 +134,13 @@ class SnapshotTable:
         self.location = Location(spark, path)
         self.schema = schema
         self._combine = combine
+        self._editions = Editions(self.location, self._prefix)
         self._recent: deque[set[str]] = deque(maxlen=keep)
         self._own_editions: dict[str, OwnFolder] = {}
 
     def current(self) -> Location | None:
         """The folder of the latest edition, if there is one."""
-        return latest_edition(self.location)
+        return self._editions.latest()
 
     def manifest(self) -> Manifest:
         return Manifest.read(self.current())
@@ -151,7 +156,7 @@ class SnapshotTable:
         before = self.manifest()
         if batch in before:
             return False
-        after, edition = before.including(batch), next_edition(self.location)
+        after, edition = before.including(batch), self._editions.next()
         outdated = self._parts_to_rewrite(after, rows)
         untouched = [part for part in before.parts if part not in outdated]
         content = self._combine(self._rows_of(outdated).select(rows.columns).unionByName(rows))
@@ -190,6 +195,8 @@ class PartitionedTable(SnapshotTable):
     A merge rewrites only the parts that its batch has rows for.
     """
 
+    _prefix = INCREMENT_PREFIX
+
     def __init__(self, *args, partition_by: str, **kwargs):
         super().__init__(*args, **kwargs)
         self._part = F.col(partition_by).cast("string").alias("part")
@@ -216,6 +223,8 @@ class LayeredTable(SnapshotTable):
     result however the rows are grouped.
     """
 
+    _prefix = INCREMENT_PREFIX
+
     def layers(self) -> DataFrame:
         """The rows of all parts, not yet combined."""
         return super().read()
