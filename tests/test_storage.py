@@ -101,7 +101,7 @@ def test_layers_are_combined_in_tiers_and_old_readers_go_on(spark, tmp_path, mon
         assert sum(row.titles for row in opened_before.collect()) == batch
         parts.append(len(table.manifest().parts))
     assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
-    assert len(list(tmp_path.glob("edition-*"))) == 3
+    assert len(list(tmp_path.glob("increment-*"))) == 3
     assert bag(table.read()) == bag([("A", None, 11)])
 
 

@@ -4,7 +4,7 @@ Every step is a join or an aggregation whose result is written to the shared fol
 executor costs one step at most. No task ever needs all the neighbours of a node.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -33,11 +33,14 @@ def _doubled(walks: DataFrame) -> DataFrame:
     return walks.where("ended").union(longer)
 
 
-def follow_pointers(pointers: DataFrame) -> DataFrame:
+def follow_pointers(
+    pointers: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Follow ``(node, target)`` links, one per node, to where they end.
 
     A walk ends at a node that has no link or links to itself. Returns ``(node, target, hops,
     ended)``. A walk that is caught in a cycle has not ended, and its target and hops are null.
+    The result is written by ``store``.
 
     Each pass doubles the distance covered, so a chain of length n takes about log2(n) passes.
     While any unfinished walk has an end, a pass finishes at least one. A pass that finishes none
@@ -53,7 +56,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             walks, left = scratch.save_and_measure(_doubled(walks), F.count_if(~F.col("ended")))
             if left in (0, remaining):
                 outcome = {name: F.when(F.col("ended"), F.col(name)) for name in ("target", "hops")}
-                return materialize(walks.withColumns(outcome))
+                return store(walks.withColumns(outcome))
             remaining = left
 
 

@@ -82,7 +82,7 @@ def _verdicts(results: DataFrame, rules: Rules, members: DataFrame, scratch: Scr
     )
     guesses = _guesses(played.drop("titles"), aliases, members, scratch)
     steps = aliases.union(guesses.where("candidates = 1").select("name", "entry"))
-    walks = follow_pointers(steps.toDF("node", "target"))
+    walks = follow_pointers(steps.toDF("node", "target"), scratch.save)
 
     names = played.groupBy("name").agg(F.sum("titles").alias("titles"))
     for table in (walks, aliases):
