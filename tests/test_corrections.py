@@ -95,15 +95,18 @@ def test_counts_stay_right_after_a_stop_between_their_two_tables(tmp_path, monke
     assert bag(counts.read()) == bag(CORRECTED_COUNTS)
 
 
-def test_results_are_shuffled_once_and_not_for_each_delivery(tmp_path, no_broadcast):
+def test_delivery_shuffles_neither_the_results_nor_the_earlier_corrections(tmp_path, no_broadcast):
     results = finals([*RESULTS, *[(1980, f"team {number}", "Z") for number in range(20_000)]])
-    CorrectedCounts(results, RULES, str(tmp_path)).initialise()
+    earlier_run = CorrectedCounts(results, RULES, str(tmp_path))
+    earlier_run.initialise()
+    earlier_run.merge(0, corrections(withdrawal(-n, n, 0, 1) for n in range(10, 5000)))
     counts = CorrectedCounts(results, RULES, str(tmp_path))
     with work_done() as work:
         counts.initialise()
         counts.merge(1, corrections(FIRST))
         counts.merge(2, corrections(SECOND))
-        counts.merge(3, corrections([]))
+        counts.merge(3, corrections(withdrawal(n, n, 3, 1) for n in (10, 20_000)))
+        counts.merge(4, corrections([]))
     assert 0 < work["shuffled"] < 200
     assert bag(counts.read().where("champion NOT LIKE 'team %'")) == bag(CORRECTED_COUNTS)
 

@@ -8,7 +8,7 @@ from tests.support import bag, frame, work_done
 from titlebook.operators.counts import merge_counts
 from titlebook.schemas import INT, STRING, TITLE_COUNTS, table_schema
 from titlebook.session import temporary_settings
-from titlebook.storage import tables
+from titlebook.storage import buckets, tables
 from titlebook.storage.buckets import BucketedTable
 from titlebook.storage.folders import Location, publish
 from titlebook.storage.tables import BatchTable, LayeredTable, Manifest, SnapshotTable
@@ -105,7 +105,8 @@ def test_layers_are_combined_in_tiers_and_old_readers_go_on(spark, tmp_path, mon
     assert bag(table.read()) == bag([("A", None, 11)])
 
 
-def test_bucketed_rows_stay_put_when_they_are_fetched(spark, tmp_path, no_broadcast):
+def test_bucketed_rows_stay_put_when_they_are_fetched(spark, tmp_path, no_broadcast, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 20_000)
     rows = spark.range(5000).withColumn("square", F.col("id") ** 2)
     table = (spark, str(tmp_path / "it's here"), rows.schema, "id")
     BucketedTable(*table).initialise(rows)
@@ -114,6 +115,8 @@ def test_bucketed_rows_stay_put_when_they_are_fetched(spark, tmp_path, no_broadc
     assert fetched == bag([(4998, 4998**2), (4999, 4999**2)])
     assert work["shuffled"] == 5
     assert spark.catalog.listTables() == []
+    monkeypatch.setattr(buckets, "TASK_HASH_TABLE_BYTES", 0)
+    assert bag(BucketedTable(*table).fetch(spark.range(4998, 5003))) == fetched
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_job_ends(spark):

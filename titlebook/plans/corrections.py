@@ -14,7 +14,7 @@ from titlebook.operators.results import having
 from titlebook.plans.loading import new_batches
 from titlebook.rules import Rules
 from titlebook.schemas import FINALS, RESULT_CORRECTIONS, TITLE_COUNTS
-from titlebook.storage.buckets import BucketedTable
+from titlebook.storage.buckets import BucketedLayers, BucketedTable
 from titlebook.storage.folders import Location, Publication
 from titlebook.storage.tables import Batch, LayeredTable, Manifest
 from titlebook.storage.workspace import Scratch
@@ -22,9 +22,11 @@ from titlebook.storage.workspace import Scratch
 UNCORRECTED = "uncorrected"
 
 
-def _open_changes(spark: SparkSession, path: str) -> LayeredTable:
+def _open_changes(spark: SparkSession, path: str) -> BucketedLayers:
     """The correction in force for every result that has one."""
-    return LayeredTable(spark, f"{path}/changes", RESULT_CORRECTIONS, winning_corrections)
+    return BucketedLayers(
+        spark, f"{path}/changes", RESULT_CORRECTIONS, winning_corrections, key="result_id"
+    )
 
 
 class ResultsTable:
@@ -79,7 +81,8 @@ class CorrectedCounts:
     """Stored title counts of some results, kept right by differences as corrections come in.
 
     The three columns of the results that counting needs are stored once, bucketed and sorted by
-    id. A batch is sent to those buckets, and reads only the part between its least and greatest id.
+    id, and so are the earlier corrections. A batch is sent to those buckets, and reads only the
+    part between its least and greatest id.
     """
 
     def __init__(self, results: DataFrame, rules: Rules, path: str):
@@ -99,7 +102,7 @@ class CorrectedCounts:
         """Store the uncorrected results and their counts, unless that was done before."""
         self._originals.initialise(self._results)
         if not self._counts.has(UNCORRECTED):
-            self._counts.merge(UNCORRECTED, self._count(self._originals.rows))
+            self._counts.merge(UNCORRECTED, self._count(self._originals.read()))
 
     def merge(self, batch: Batch, corrections: DataFrame) -> None:
         """Take back the titles of the rows that a batch displaces, and credit its new rows."""
@@ -113,9 +116,10 @@ class CorrectedCounts:
                 winning_corrections(corrections), F.array(F.min("result_id"), F.max("result_id"))
             )
             if batch not in counted:
-                in_range = F.col("result_id").between(*extent)
-                results = self._originals.fetch(winners).where(in_range)
-                earlier = self._changes.layers().where(in_range).join(winners, "result_id", "semi")
+                results, earlier = (
+                    stored.fetch(winners).where(F.col("result_id").between(*extent))
+                    for stored in (self._originals, self._changes)
+                )
                 differences = signed_changes(results, earlier, winners)
                 self._counts.merge(batch, self._count(differences, weight=CHANGE))
             # Last, because the differences need the changes as they were before this batch.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from titlebook.plans.loading import new_batches
 from titlebook.schemas import BOOLEAN, FINALS, LONG, RESULT_FIELDS, TIMESTAMP, table_schema
-from titlebook.storage.buckets import BucketedTable
-from titlebook.storage.tables import LayeredTable
+from titlebook.storage.buckets import BucketedLayers, BucketedTable
+from titlebook.storage.workspace import Scratch
 
 HISTORY = table_schema(
     result_id=LONG,
@@ -60,7 +60,9 @@ class ResultHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self._originals = BucketedTable(spark, f"{path}/originals", FINALS, "result_id")
-        self._timelines = LayeredTable(spark, f"{path}/timelines", TIMELINES, _latest_timelines)
+        self._timelines = BucketedLayers(
+            spark, f"{path}/timelines", TIMELINES, _latest_timelines, key="result_id"
+        )
 
     def initialise(self, results: DataFrame) -> None:
         """Store the first results, unless the history exists already."""
@@ -70,18 +72,19 @@ class ResultHistory:
         """Add each batch that is new, in ascending order. A late correction finds its place."""
         for number in new_batches(corrections, self._timelines):
             batch = corrections.where(F.col("batch_no") == number)
-            named = batch.select("result_id").distinct()
-            versions = (
-                _first_versions(self._originals.fetch(named))
-                .union(self._timelines.layers().join(named, "result_id", "semi").drop("versions"))
-                .union(_later_versions(batch))
-            )
-            self._timelines.merge(number, _timelines(versions))
+            with Scratch(batch.sparkSession) as scratch:
+                named = scratch.save(batch.select("result_id").distinct())
+                versions = (
+                    _first_versions(self._originals.fetch(named))
+                    .union(self._timelines.fetch(named).drop("versions"))
+                    .union(_later_versions(batch))
+                )
+                self._timelines.merge(number, _timelines(versions))
 
     def read(self) -> DataFrame:
         """One row per version, valid from ``valid_from`` to before ``valid_to``; null is open."""
         corrected = self._timelines.layers().where(F.col("version") == 1)
-        untouched = self._originals.rows.join(corrected, "result_id", "anti")
+        untouched = self._originals.read().join(corrected, "result_id", "anti")
         return _first_versions(untouched).union(self._timelines.read().drop("versions"))
 
     def as_of(self, instant: datetime) -> DataFrame:

@@ -3,15 +3,17 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from titlebook.operators.sizing import hashed_if_small
+from titlebook.operators.sizing import TASK_HASH_TABLE_BYTES, planned_bytes
 from titlebook.session import shuffle_partitions
 from titlebook.storage.folders import Location, publish
+from titlebook.storage.tables import LayeredTable, empty_table
 
+BUCKET_BYTES = 16 << 20
 BUCKET_COUNT = "_buckets"
 
 
@@ -34,9 +36,9 @@ class BucketedTable:
         self._key = key
 
     def initialise(self, rows: DataFrame) -> None:
-        """Store the rows, in a bucket per shuffle partition, unless the table exists already."""
+        """Store the rows, in at most one bucket per shuffle partition, unless the table exists."""
         spark = self.location.spark
-        buckets = shuffle_partitions(spark)
+        buckets = min(planned_bytes(rows) // BUCKET_BYTES + 1, shuffle_partitions(spark))
 
         def write(path: str) -> None:
             folder = Location(spark, path)
@@ -51,17 +53,50 @@ class BucketedTable:
             publish(self.location, write)
 
     @cached_property
-    def rows(self) -> DataFrame:
-        spark, buckets = self.location.spark, int((self.location / BUCKET_COUNT).read_text())
+    def _buckets(self) -> int:
+        return int((self.location / BUCKET_COUNT).read_text())
+
+    @cached_property
+    def _in_buckets(self) -> DataFrame:
+        spark = self.location.spark
         with _table_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({self._schema.toNullable().toDDL()}) USING parquet "
-                f"CLUSTERED BY ({self._key}) SORTED BY ({self._key}) INTO {buckets} BUCKETS "
+                f"CLUSTERED BY ({self._key}) SORTED BY ({self._key}) INTO {self._buckets} BUCKETS "
                 "LOCATION {folder}",
                 folder=self.location.qualified(),
             )
             return spark.table(name)
 
+    def read(self) -> DataFrame:
+        return self.location.spark.read.schema(self._schema).parquet(self.location.path)
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key is in a table with one row per key. Only that table is shuffled."""
-        return self.rows.join(hashed_if_small(wanted.select(self._key)), self._key, "semi")
+        """The rows whose key is in a table with one row per key.
+
+        Only those keys are shuffled, unless they are too many for each bucket to hold its share.
+        """
+        keys = wanted.select(self._key)
+        if planned_bytes(keys) > self._buckets * TASK_HASH_TABLE_BYTES:
+            return self.read().join(keys, self._key, "semi")
+        return self._in_buckets.join(keys.hint("shuffle_hash"), self._key, "semi")
+
+
+class BucketedLayers(LayeredTable):
+    """A layered table whose every part is a :class:`BucketedTable`."""
+
+    def __init__(self, *args, key: str, **kwargs):
+        super().__init__(*args, **kwargs)
+        self._key = key
+
+    def _part(self, folder: Location) -> BucketedTable:
+        return BucketedTable(folder.spark, folder.path, self.schema, self._key)
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The rows of all parts for some keys, not yet combined."""
+        found = [self._part(self.location / part).fetch(wanted) for part in self.manifest().parts]
+        return reduce(DataFrame.unionByName, found, empty_table(self.location.spark, self.schema))
+
+    def _write_parts(self, content: DataFrame, folder: Location) -> list[str]:
+        self._part(folder).initialise(content.to(self.schema))
+        return [""]
