@@ -55,7 +55,7 @@ def _improved(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("team").agg((strength + move).alias("strength"), move.alias("move"))
 
 
-def fit_strengths(finals: DataFrame, tolerance: float = 0.01, max_steps: int = 200) -> DataFrame:
+def fit_strengths(finals: DataFrame, tolerance: float = 0.01, max_steps: int = 1000) -> DataFrame:
     """Learn ``(team, strength)`` from rows ``(champion, runner_up)``.
 
     The fit ends when no strength moves by more than ``tolerance``, and fails if it never does.
