@@ -151,7 +151,8 @@ def _connect(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     A group of n near copies has n² links, but n of them connect it. Each pass therefore compares
     only some pivots per shingle with the other holders, skips pairs that are connected already,
     and retires the pivots. Their number grows until no outsider is left, so that in the end every
-    candidate pair has either been compared or is connected through others.
+    candidate pair has either been compared or is connected through others. A set that passes
+    the filters but links to nothing is thus compared with all its candidates, as exactness demands.
     """
     segments = scratch.save(_segments(sets))
     unplaced = scratch.save(_prefix_entries(sets, percent))
