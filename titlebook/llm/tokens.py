@@ -32,8 +32,8 @@ WORDWISE_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 )
-# A worker's memory of words stays under about 150 MB.
-MEMO_ENTRIES = 1_000_000
+# A worker's memory of words stays under about 100 MB.
+MEMO_ENTRIES = 600_000
 MEMO_WORD_BYTES = 32
 WORDS_PER_CALL = 128
 
