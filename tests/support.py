@@ -107,7 +107,10 @@ def _logged_events(folder: Path) -> Iterator[None]:
 
 @contextmanager
 def work_done() -> Iterator[Counter]:
-    """Counts the rows that the jobs of a block have ``scanned`` and ``shuffled``, once it ends."""
+    """Counts the rows that the jobs of a block have ``scanned`` and ``shuffled``, once it ends.
+
+    ``busiest`` is the most rows that any one task received from a shuffle.
+    """
     work = Counter()
     with TemporaryDirectory() as folder:
         with _logged_events(Path(folder)):
@@ -116,6 +119,8 @@ def work_done() -> Iterator[Counter]:
             if task := json.loads(line).get("Task Metrics"):
                 work["scanned"] += task["Input Metrics"]["Records Read"]
                 work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                received = task["Shuffle Read Metrics"]["Total Records Read"]
+                work["busiest"] = max(work["busiest"], received)
 
 
 def scanned_rows(rows: DataFrame) -> int:
