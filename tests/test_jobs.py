@@ -4,6 +4,7 @@ import gzip
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import plain_python
 from tests.support import (
@@ -165,6 +166,36 @@ def test_export_sets_aside_what_text_cannot_carry(spark, tmp_path):
     )
 
 
+def export(*outputs):
+    results = finals([(1980, "A", "B"), (None, "A", "B")])
+    return cleaning.export_cleaned_lines(results, RULES, *outputs)
+
+
+def gate(*outputs):
+    return intake.strict_file_gate(frame(RESULT_FILES, [(1, "a.csv", b"1980,d,A,s,B")]), *outputs)
+
+
+@pytest.mark.parametrize("job", [export, gate])
+@pytest.mark.parametrize("failing_format", ["text", "parquet"])
+def test_job_with_two_outputs_leaves_neither_if_one_fails(
+    tmp_path, monkeypatch, job, failing_format
+):
+    outputs = [tmp_path / "lines", tmp_path / "findings"]
+    write = getattr(DataFrameWriter, failing_format)
+
+    def write_to_full_disk(writer, path):
+        if str(tmp_path) in path:
+            raise OSError("disk full")
+        write(writer, path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(DataFrameWriter, failing_format, write_to_full_disk)
+        job(*map(str, outputs))
+    assert not any(tmp_path.iterdir())
+    assert job(*map(str, outputs)).count() == 1
+    assert sorted(tmp_path.iterdir()) == sorted(outputs)
+
+
 def test_retagging_writes_all_records_and_lists_the_changed_ones(tmp_path):
     archive = ["+1970,d,A,s,B,,E", "1960,d,A,s,B,m,E", "1980,d,Old,s,B,E", "1950,d,Z,s,B"]
     lines = frame(TAGGED_LINES, enumerate(archive))

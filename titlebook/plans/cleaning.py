@@ -12,7 +12,7 @@ from titlebook.sinks.lines import sink_lines, unwritable_reason
 from titlebook.sinks.records import sink_routed
 from titlebook.sources.text import OnError, parse_lines, scan_lines
 from titlebook.sources.typed import scan_routed
-from titlebook.storage.folders import require_new
+from titlebook.storage.folders import Location, publish, require_new
 from titlebook.storage.workspace import Scratch, materialize
 
 # A line that is rewritten keeps the spelling of its season, such as "+1970".
@@ -40,12 +40,18 @@ def export_cleaned_lines(
     """Clean typed results into the text that the counting jobs read, and return the written lines.
 
     Rows that such text cannot carry go to ``quarantine`` unchanged, as Parquet with a ``reason``.
+    Neither folder appears before both are written, so a job that failed can be run again.
     """
-    require_new(results.sparkSession, target, quarantine)
+    spark = results.sparkSession
+    require_new(spark, target, quarantine)
     checked = results.withColumn("reason", unwritable_reason())
-    sink_lines(clean(checked.where(F.col("reason").isNull()), rules), target, rules)
-    checked.where(F.col("reason").isNotNull()).write.parquet(quarantine)
-    return scan_lines(results.sparkSession, target)
+
+    def write_both(hidden_quarantine: str) -> None:
+        checked.where(F.col("reason").isNotNull()).write.parquet(hidden_quarantine)
+        sink_lines(clean(checked.where(F.col("reason").isNull()), rules), target, rules)
+
+    publish(Location(spark, quarantine), write_both)
+    return scan_lines(spark, target)
 
 
 def route_records(

@@ -49,15 +49,21 @@ def strict_file_gate(
     """Accept or reject each upload as a whole, and return the verdicts.
 
     The verdicts are stored in ``report``. The lines of accepted files, and only those, are written
-    to the text folder ``accepted``, ready for cleaning.
+    to the text folder ``accepted``, ready for cleaning. Neither folder appears before both are
+    written, so a job that failed can be run again.
     """
     spark = uploads.sparkSession
     require_new(spark, accepted, report)
     with Scratch(spark) as scratch:
         blocks = scratch.save(upload_blocks(uploads))
         checked = check_files(blocks, schema)
-        publish(Location(spark, report), checked.write.parquet)
-        verdicts = spark.read.schema(checked.schema).parquet(report)
-        sound = blocks.join(verdicts.where(~F.col("accepted")), "file_id", "left_anti")
-        publish(Location(spark, accepted), sound.select("block").dropna().write.text)
-    return verdicts
+        read_verdicts = spark.read.schema(checked.schema).parquet
+
+        def write_both(hidden_report: str) -> None:
+            checked.write.parquet(hidden_report)
+            rejected = read_verdicts(hidden_report).where(~F.col("accepted"))
+            sound = blocks.join(rejected, "file_id", "left_anti")
+            publish(Location(spark, accepted), sound.select("block").dropna().write.text)
+
+        publish(Location(spark, report), write_both)
+    return read_verdicts(report)
