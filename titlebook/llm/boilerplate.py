@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebook.llm.frames import attach, row_key, with_fields
+from titlebook.session import temporary_settings
 from titlebook.storage.workspace import Scratch, materialize
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 # The relative standard error of a sketch is this constant over the root of its registers.
 HLL_ERROR = 1.04
 DOUBTFUL_DEVIATIONS = 6
+# Unless forced, Spark leaves a join's hot key in one task when an aggregation on that key follows.
+SPLIT_HOT_LINES = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def _split(text: str) -> Column:
@@ -62,7 +65,8 @@ def widespread_lines(
         F.hll_sketch_estimate(F.hll_sketch_agg(site_hash, sketch_bits)).alias("sites"),
         F.min("id").alias("first_id"),
     )
-    with Scratch(documents.sparkSession) as scratch:
+    spark = documents.sparkSession
+    with temporary_settings(spark, SPLIT_HOT_LINES), Scratch(spark) as scratch:
         possible = scratch.save(estimates.where(F.col("sites") >= min_sites - margin))
         doubtful = F.col("sites") <= min_sites + margin
         recounted = (
