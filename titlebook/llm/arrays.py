@@ -39,6 +39,14 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[bounds[:-1]], np.diff(bounds)
 
 
+def add_tallies(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The tally of all the values that went into several."""
+    values, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(values, kind="stable")
+    bounds = run_bounds(values[order])
+    return values[order[bounds[:-1]]], run_sums(counts[order], bounds)
+
+
 def find(wanted: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """The position of each wanted value in a sorted array, or that array's length if absent."""
     if not len(ordered):

@@ -8,15 +8,16 @@ the text's n-grams, of how far each is out of place in the language's list (Cavn
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlebook.llm.arrays import find, tally
+from titlebook.llm.arrays import add_tallies, find, tally
 from titlebook.llm.frames import text_bytes
+from titlebook.llm.words import parts_of
 from titlebook.llm.workers import annotate, ship_package, text_slices
 
 UNDETERMINED = "und"
@@ -44,6 +45,11 @@ def character_grams(text: bytes) -> np.ndarray:
     return np.concatenate([points[letter], pairs[letter[:-1] | letter[1:]], triples[letter[1:-1]]])
 
 
+def gram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct n-grams and their counts. Only one part is ever spelled out in n-grams."""
+    return reduce(add_tallies, (tally(character_grams(part)) for part in parts_of(text)))
+
+
 @dataclass(frozen=True)
 class LanguageProfiles:
     """``ranks[i, j]`` is the place of ``grams[i]`` in language j, or -1 if it has none.
@@ -58,7 +64,7 @@ class LanguageProfiles:
 
     def identify(self, text: bytes, top: int) -> tuple[str, float]:
         """The nearest language, and its closeness from 0 to 1."""
-        grams, counts = tally(character_grams(text))
+        grams, counts = gram_counts(text)
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
         # Equally frequent n-grams keep their ascending order, as in the languages' profiles.
@@ -76,7 +82,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, text in zip(rows["language"].to_pylist(), texts):
             by_language.setdefault(language, []).append(text)
         for language, own in by_language.items():
-            grams, counts = tally(character_grams(b" ".join(own)))
+            grams, counts = gram_counts(b" ".join(own))
             yield pa.record_batch(
                 {"language": pa.repeat(language, len(grams)), "gram": grams, "count": counts}
             )

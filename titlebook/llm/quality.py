@@ -11,9 +11,10 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import compress, islice, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from titlebook.llm.frames import bounded_sample, text_bytes
@@ -42,6 +43,9 @@ class Measures:
     def _words(self) -> list[bytes]:
         return self._text.split()
 
+    def _windows(self) -> Iterator[tuple[bytes, ...]]:
+        return zip(*(islice(self._words, skip, None) for skip in range(REPEAT_WINDOW)))
+
     @cached_property
     def _lines(self) -> list[bytes]:
         return [line for line in self._text.split(b"\n") if line.strip()]
@@ -86,13 +90,18 @@ class Measures:
     @cached_property
     def n_repeat_words(self) -> int:
         """Words inside any occurrence of a run of eight words that occurs more than once."""
-        windows = list(zip(*(self._words[skip:] for skip in range(REPEAT_WINDOW))))
-        seen = Counter(windows)
-        if len(seen) == len(windows):
+        hashes = np.fromiter(map(hash, self._windows()), np.int64)
+        ordered = np.sort(hashes)
+        repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+        if not len(repeated):
             return 0
-        starts = [start for start, window in enumerate(windows) if seen[window] > 1]
-        gaps = (later - earlier for earlier, later in pairwise(starts))
-        return REPEAT_WINDOW + sum(min(gap, REPEAT_WINDOW) for gap in gaps)
+        # Only the runs whose hash repeats are kept in memory, to be compared word by word.
+        suspect = np.isin(hashes, repeated).tolist()
+        seen = Counter(compress(self._windows(), suspect))
+        numbered = compress(enumerate(self._windows()), suspect)
+        starts = [start for start, window in numbered if seen[window] > 1]
+        gaps = (later - earlier for earlier, later in pairwise([*starts, self.n_words]))
+        return sum(min(gap, REPEAT_WINDOW) for gap in gaps)
 
 
 @dataclass(frozen=True)

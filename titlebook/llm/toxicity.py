@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from titlebook.llm.arrays import bounds_of, run_sums, scramble, tally
 from titlebook.llm.frames import bounded_sample, text_bytes
-from titlebook.llm.words import BETWEEN_WHITESPACE, ODD_MULTIPLIER, Words
+from titlebook.llm.words import BETWEEN_WHITESPACE, ODD_MULTIPLIER, Words, parts_of
 from titlebook.llm.workers import annotate, ship_package
 from titlebook.storage.workspace import Scratch
 
@@ -50,12 +50,18 @@ class SubwordBags:
         self._buckets, self._word_bounds = _subwords(words.dictionary, buckets)
         subwords = run_sums(np.diff(self._word_bounds)[self._use_words] * counts, self._use_bounds)
         self._use_weights = (counts / (subwords[uses >> 32] + PADDING_SUBWORDS)).astype(np.float32)
+        self._subwords = subwords
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean of its subwords' values. Zero for a text without words."""
         by_word = run_sums(values.take(self._buckets), self._word_bounds)
         return run_sums(by_word.take(self._use_words) * self._use_weights, self._use_bounds)
 
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """A row for each text: the sum of its subwords' values, and their number."""
+        sums = self.average(values) * (self._subwords + PADDING_SUBWORDS)
+        return np.column_stack([sums, self._subwords])
+
     def spread(self, values: np.ndarray) -> np.ndarray:
         """The transpose of :meth:`average`, which carries gradients from texts back to buckets."""
         return self._by_bucket(np.repeat(values, np.diff(self._use_bounds)) * self._use_weights)
@@ -91,6 +97,17 @@ def _subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return table[table >= 0].astype(np.intp), bounds_of(counts)
 
 
+def average_in_parts(texts: list[bytes], values: np.ndarray) -> np.ndarray:
+    """:meth:`SubwordBags.average`, without ever holding all the subwords of a long text."""
+    parts = list(map(parts_of, texts))
+    totals = SubwordBags(list(map(next, parts)), len(values)).totals(values)
+    for total, rest in zip(totals, parts):
+        for part in rest:
+            total += SubwordBags([part], len(values)).totals(values)[0]
+    sums, subwords = totals.T
+    return sums / (subwords + PADDING_SUBWORDS)
+
+
 def _class_one_chance(margins: np.ndarray) -> np.ndarray:
     """The softmax of two logits depends only on their difference."""
     return 0.5 + 0.5 * np.tanh(margins.astype(np.float64) / 2)
@@ -226,7 +243,7 @@ def score_toxicity(documents: DataFrame, model: SubwordModel, *, text: str = "te
     leanings, bias = model.leanings(), model.bias[1] - model.bias[0]
 
     def score(texts: list[bytes]) -> Iterator[tuple[float]]:
-        margins = SubwordBags(texts, len(leanings)).average(leanings) + bias
+        margins = average_in_parts(texts, leanings) + bias
         return zip(_class_one_chance(margins).tolist())
 
     return annotate(documents, text, score, "score double")

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -14,6 +15,17 @@ LIMB_MASKS = np.array([(1 << 8 * size) - 1 for size in range(LIMB_BYTES + 1)], n
 # Longer words are rare, and are hashed one at a time.
 VECTOR_WORD_BYTES = 32
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+PART_BYTES = 256 << 10
+WHITESPACE = re.compile(rb"\s")
+
+
+def parts_of(text: bytes) -> Iterator[bytes]:
+    """All of a text, in one or more parts of about ``PART_BYTES`` that are cut at white space."""
+    start = 0
+    while gap := WHITESPACE.search(text, start + PART_BYTES):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
 
 
 def folding(separators: bytes) -> bytes:
