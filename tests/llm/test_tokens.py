@@ -46,9 +46,12 @@ def test_merging_leaves_as_many_symbols_as_the_library_has_ids(counter, library_
 
 
 def test_ids_stay_right_when_the_memo_overflows(vocabulary, library_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "MEMO_ENTRIES", 50)
-    for text in (prose(seed, 40) for seed in range(10)):
+    monkeypatch.setattr(tokens, "MEMO_BYTES", 4000)
+    tokens.worker_memo.cache_clear()
+    texts = [prose(seed, 40) for seed in range(10)]
+    for text in (*texts, prose(10, 1000), *texts):
         assert encoded(vocabulary, [text]) == [[*library_ids(text), 2]]
+        assert 0 < tokens.worker_memo(vocabulary, tokens.IdReader)._known.nbytes <= 4000
 
 
 def test_vocabulary_whose_tokens_span_words_is_given_whole_texts():

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from titlebook.llm.arrays import run_sums
@@ -23,6 +23,8 @@ class MergeCounter:
     The library only normalizes and splits the text. The merges are made here.
     """
 
+    value_type = pa.int64()
+
     def __init__(self, vocabulary: Vocabulary):
         settings, tokenizer = vocabulary.settings(), vocabulary.tokenizer()
         _require_byte_level_bpe(settings)
@@ -110,7 +112,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     _require_byte_level_bpe(vocabulary.settings())
 
     def measure(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-        counts, pieces, bounds = worker_memo(vocabulary, MergeCounter)(texts)
-        return zip(map(len, texts), run_sums(np.array(counts, np.int64)[pieces], bounds).tolist())
+        counts, bounds = worker_memo(vocabulary, MergeCounter)(texts)
+        return zip(map(len, texts), run_sums(counts.to_numpy(), bounds).tolist())
 
     return annotate(documents, text, measure, "n_bytes long, n_tokens long")

@@ -7,7 +7,6 @@ the library only the words that it has not met before. The ids are those of the
 import json
 import os
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
@@ -15,9 +14,11 @@ from pathlib import Path
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from titlebook.llm.arrays import as_binaries, bounds_of, from_binaries, spans
+from titlebook.llm.arrays import as_binaries, bounds_of
 
 TOKEN_ID = np.dtype("<u4")
 # Under these settings no token holds white space, or a letter together with a stop or a comma.
@@ -32,8 +33,8 @@ WORDWISE_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 )
-# A worker's memory of words stays under about 100 MB.
-MEMO_ENTRIES = 600_000
+# Room for about a million words and their ids.
+MEMO_BYTES = 32 << 20
 MEMO_WORD_BYTES = 32
 WORDS_PER_CALL = 128
 
@@ -88,6 +89,8 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 class PieceReader(Protocol):
     """Turns pieces of text into something worth remembering, such as their ids."""
 
+    value_type: pa.DataType
+
     def __init__(self, vocabulary: Vocabulary): ...
 
     def read(self, text: str) -> object:
@@ -98,15 +101,18 @@ class PieceReader(Protocol):
 
 
 class PieceMemo:
-    """Cuts texts into pieces that no token spans, and remembers what a reader makes of each."""
+    """Cuts texts into pieces that no token spans, and remembers what a reader makes of each.
+
+    The memory is an Arrow table, which takes a quarter of the space of a dictionary.
+    """
 
     def __init__(self, vocabulary: Vocabulary, reader: PieceReader):
         self._wordwise = _is_wordwise(vocabulary.settings())
         self._reader = reader
-        self._known: dict[bytes, object] = {}
+        self._known = pa.schema({"piece": pa.binary(), "value": reader.value_type}).empty_table()
 
-    def __call__(self, texts: list[bytes]) -> tuple[list, np.ndarray, np.ndarray]:
-        """The distinct pieces' values, each piece's index into them, and the texts' bounds."""
+    def __call__(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The value of each piece in turn, and the bounds of the texts among them."""
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = bounds_of([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
@@ -115,39 +121,51 @@ class PieceMemo:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = as_binaries(data, cuts).dictionary_encode()
-        values = self._values(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return values, pieces.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
-
-    def _values(self, pieces: list[bytes]) -> list:
-        values = list(map(self._known.get, pieces))
-        new = {
-            index: pieces[index].decode(errors="replace")
-            for index, value in enumerate(values)
-            if value is None
-        }
-        while self._known and len(self._known) + len(new) > MEMO_ENTRIES:
+        values = self._values(pieces.dictionary).take(pieces.indices)
+        return values, np.searchsorted(cuts, text_bounds)
+
+    def _values(self, pieces: pa.Array) -> pa.Array:
+        # The hash table is built on the few distinct pieces, so the memory needs none of its own.
+        places = pc.index_in(self._known["piece"], value_set=pieces)
+        recalled = self._known["value"].filter(places.is_valid())
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), old)
+        unknown = pieces.take(new)
+        read = pa.array(self._read(unknown), self._reader.value_type)
+        self._remember(pa.table([unknown, read], schema=self._known.schema))
+        order = np.empty(len(pieces), np.int64)
+        order[np.concatenate([old, new])] = np.arange(len(pieces))
+        return pa.concat_arrays([*recalled.chunks, read]).take(order)
+
+    def _remember(self, entries: pa.Table) -> None:
+        entries = entries.filter(pc.less_equal(pc.binary_length(entries["piece"]), MEMO_WORD_BYTES))
+        if not len(entries) or entries.nbytes > MEMO_BYTES:
+            return
+        batches, held = self._known.to_batches(), self._known.nbytes + entries.nbytes
+        if held > MEMO_BYTES:
             # Frequent words were met early, so the latest entries are the ones to forget.
-            for _ in range(len(self._known) // 4 + 1):
-                self._known.popitem()
-        for index, value in self._read(new):
-            values[index] = value
-            if len(pieces[index]) <= MEMO_WORD_BYTES:
-                self._known[pieces[index]] = value
-        return values
-
-    def _read(self, pieces: dict[int, str]) -> Iterator[tuple[int, object]]:
+            while batches and held > MEMO_BYTES * 3 // 4:
+                held -= batches.pop().nbytes
+        # Every batch costs time in each search, so small ones are joined.
+        last = [batches.pop()] if batches and batches[-1].nbytes < MEMO_BYTES // 64 else []
+        batches.append(pa.concat_batches([*last, *entries.to_batches()]))
+        self._known = pa.Table.from_batches(batches)
+
+    def _read(self, pieces: pa.Array) -> list:
         """Plain words are read many at a time, which is three times as fast as one by one."""
-        plain = [index for index, text in pieces.items() if text.lstrip(" \n").isalpha()]
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        plain = [index for index, text in enumerate(texts) if text.lstrip(" \n").isalpha()]
+        values = {}
         for first in range(0, len(plain) if self._wordwise else 0, WORDS_PER_CALL):
             some = plain[first : first + WORDS_PER_CALL]
-            values = self._reader.read_words(" ".join(map(pieces.get, some)))
+            read = self._reader.read_words(" ".join(texts[index] for index in some))
             # Normalizing can break a word in two, and then the values do not line up.
-            if len(values) == len(some):
-                yield from zip(some, values)
-                for index in some:
-                    del pieces[index]
-        for index, text in pieces.items():
-            yield index, self._reader.read(text)
+            if len(read) == len(some):
+                values.update(zip(some, read))
+        return [
+            values[index] if index in values else self._reader.read(text)
+            for index, text in enumerate(texts)
+        ]
 
 
 @lru_cache(maxsize=1)
@@ -159,6 +177,8 @@ def worker_memo(vocabulary: Vocabulary, reader: type[PieceReader]) -> PieceMemo:
 class IdReader:
     """The library's ids for a text, as bytes."""
 
+    value_type = pa.binary()
+
     def __init__(self, vocabulary: Vocabulary):
         # Spark runs one worker for each core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -183,9 +203,8 @@ def encode(
     vocabulary: Vocabulary, texts: list[bytes], end_id: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of UTF-8 texts, each followed by ``end_id``, and the bounds of the texts in them."""
-    encoded, pieces, text_bounds = worker_memo(vocabulary, IdReader)(texts)
-    known_ids, known_bounds = from_binaries(encoded, TOKEN_ID)
-    lengths = np.diff(known_bounds)[pieces]
-    ids = known_ids[spans(known_bounds[pieces], lengths)]
-    bounds = bounds_of(lengths)[text_bounds]
+    pieces, text_bounds = worker_memo(vocabulary, IdReader)(texts)
+    bounds = bounds_of(pc.binary_length(pieces).to_numpy())[text_bounds] // TOKEN_ID.itemsize
+    # The values of a newly made binary array lie end to end in its last buffer.
+    ids = np.frombuffer(pieces.buffers()[-1] or b"", TOKEN_ID, bounds[-1])
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
