@@ -104,6 +104,23 @@ def test_copies_just_short_of_the_threshold_are_compared_exhaustively(compared):
     assert sum(compared) < math.comb(len(NEAR_COPIES), 2) / 5
 
 
+def test_near_misses_among_edited_copies_are_ruled_out_before_their_sets_move(compared):
+    original = prose(21, 400)
+    copies = [(number, edited(original, number, 8 + number % 8)) for number in range(1, 800)]
+    rows = [(0, original), *copies]
+    found = near_duplicate_groups(documents(rows))
+    assert bag(found) == bag(brute_force.near_duplicate_groups(rows))
+    assert sum(compared) < 2 * len(rows)
+
+
+def test_sets_link_although_their_bitmaps_differ_in_length(monkeypatch):
+    monkeypatch.setattr(shingle_sets, "CACHED_TEXT_BYTES", 100)
+    rows = [(size, " ".join(map(str, range(size)))) for size in (0, 95, 96, 128, 129)]
+    assert bag(similar_pairs(documents(rows), words=1)) == bag(
+        [(95, 96, 95, 96), (96, 128, 96, 128), (128, 129, 128, 129)]
+    )
+
+
 def test_all_pairs_can_be_listed_with_their_overlap():
     rows = list({text: (number, text) for number, text in reversed(soup(2, 150))}.values())
     sets = sorted((number, set(text.split())) for number, text in rows)

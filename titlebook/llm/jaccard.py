@@ -4,9 +4,11 @@ The global order of the shingles is cut into fragments, and with it every set in
 overlap of two sets is counted for each fragment separately and summed per pair (Rong et al., "Fast
 and scalable distributed set similarity joins for big data analytics", 2017).
 
-Only pairs that pass the prefix and positional filters are counted (Xiao et al., "Efficient
-similarity joins for near duplicate detection", 2008). Both filters are lossless. Shingles are
-compared by 57-bit hashes, so the chance of a wrong overlap for two sets of a thousand is 1e-11.
+Only pairs that pass the prefix and positional filters (Xiao et al., "Efficient similarity joins for
+near duplicate detection", 2008) and the bitmap filter (Sandes et al., "Bitmap filter: speeding up
+exact set similarity joins with bitwise operations", 2020) are counted. All three are lossless.
+Shingles are compared by 57-bit hashes, so the chance of a wrong overlap for two sets of a thousand
+is 1e-11.
 
 Both sides of every join come straight from a shuffle, so adaptive execution splits hot keys.
 """
@@ -17,12 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebook.llm.frames import keep_one_each, lean_scratch, row_key, text_bytes
-from titlebook.llm.shingle_sets import HASH_BITS, ranked_sets, text_digest
+from titlebook.llm.shingle_sets import FRAGMENT_BITS, HASH_BITS, ranked_sets, text_digest
 from titlebook.operators.graph import group_leaders
+from titlebook.operators.sizing import fits_broadcast
 from titlebook.storage.workspace import Scratch, materialize
 
-# Each octave of frequency is cut into two to the power of this many fragments.
-FRAGMENT_BITS = 1
 PIVOT_GROWTH = 32
 
 
@@ -41,24 +42,12 @@ def _require_valid(words: int, percent: int) -> None:
 
 def _segments(sets: DataFrame) -> DataFrame:
     """``(node, fragment, ranks)``: the part of each set that lies in each fragment."""
-
-    def fragment_at(position):
-        return F.shiftright(F.get("shared", position), HASH_BITS - FRAGMENT_BITS)
-
-    cuts = F.filter(
-        F.sequence(F.lit(0), F.size("shared")),
-        lambda position: ~fragment_at(position).eqNullSafe(fragment_at(position - 1)),
-    )
-    segments = F.zip_with(
-        F.slice("cuts", 1, F.size("cuts") - 1),
-        F.slice("cuts", 2, F.size("cuts") - 1),
-        lambda start, end: F.struct(
-            fragment_at(start).alias("fragment"),
-            F.slice("shared", start + 1, end - start).alias("ranks"),
-        ),
-    )
-    return (
-        sets.where(F.size("shared") > 0).withColumn("cuts", cuts).select("node", F.inline(segments))
+    start = F.col("start")
+    end = F.coalesce(F.get("cuts", F.col("number") + 1), F.size("shared"))
+    return sets.select("*", F.posexplode("cuts").alias("number", "start")).select(
+        "node",
+        F.shiftright(F.get("shared", start), HASH_BITS - FRAGMENT_BITS).alias("fragment"),
+        F.slice("shared", start + 1, end - start).alias("ranks"),
     )
 
 
@@ -70,15 +59,8 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """
     needed = F.expr(f"(size * {percent} + 99) div 100")
     prefix = F.slice("shared", 1, (F.size("shared") - needed + 1).cast("int"))
-    octaves = F.aggregate(
-        "shared", F.lit(0).cast("long"), lambda total, rank: total + F.shiftright(rank, HASH_BITS)
-    )
-    described = sets.where(F.size("shared") > 0).select(
-        "node",
-        "size",
-        (octaves / F.col("size")).alias("typicality"),
-        F.size("shared").alias("n_shared"),
-        prefix.alias("prefix"),
+    described = sets.where("n_shared > 0").select(
+        "node", "size", "typicality", "n_shared", prefix.alias("prefix")
     )
     reach = F.expr(f"bigint(n_shared - position) * {100 + percent} div {percent} - size")
     return described.select("*", F.posexplode("prefix").alias("position", "rank")).select(
@@ -87,21 +69,58 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(pivots: DataFrame, entries: DataFrame) -> DataFrame:
-    """``(a, b, sizes)`` for the pivots and entries of different groups that may be similar."""
-    x, y = pivots.alias("x"), entries.alias("y")
+    """``(a, b, sizes)`` for the pivots and entries of different groups that may be similar.
+
+    The join key keeps the members of a shingle's largest group from ever meeting each other.
+    """
+    sides = F.when(F.col("outsider"), F.lit([True, False])).otherwise(F.lit([True]))
+    x, y = pivots.withColumn("meets_outsider", F.explode(sides)).alias("x"), entries.alias("y")
     possible = F.expr(
-        "x.rank = y.rank AND x.leader != y.leader AND x.size <= y.reach AND y.size <= x.reach"
+        "x.rank = y.rank AND x.meets_outsider = y.outsider AND x.leader != y.leader "
+        "AND x.size <= y.reach AND y.size <= x.reach"
     )
     pair = ["least(x.node, y.node) a", "greatest(x.node, y.node) b", "x.size + y.size sizes"]
     return x.join(y, possible).selectExpr(*pair).distinct()
 
 
-def _links(candidates: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+def _screened(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The candidates that their bitmaps cannot rule out.
+
+    Edited copies of one text make near misses by the square of their number, and a bitmap is at
+    most an eighth of a long set. Two sets differ in every shingle that no other text has, and in
+    at least one more for each bit in which two bitmaps of equal length differ.
+    """
+    bitmaps = sets.where("n_shared > 0").selectExpr("node", "size - n_shared", "parity")
+    flipped = F.aggregate(
+        F.zip_with("parity_a", "parity_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+        F.lit(0),
+        lambda total, bits: total + bits,
+    )
+    comparable = F.size("parity_a") == F.size("parity_b")
+    differing = F.col("own_a") + F.col("own_b") + F.when(comparable, flipped).otherwise(0)
+    return (
+        candidates.join(bitmaps.toDF("a", "own_a", "parity_a"), "a")
+        .join(bitmaps.toDF("b", "own_b", "parity_b"), "b")
+        .where((100 + percent) * differing <= (100 - percent) * F.col("sizes"))
+        .select(*candidates.columns)
+    )
+
+
+def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The candidates whose partial overlaps add up to a similar pair, with that ``overlap``."""
+
+    def segments(side: str) -> DataFrame:
+        needed = sets
+        # A few candidates are no reason to shuffle all sets.
+        if fits_broadcast(candidates):
+            needed = sets.join(F.broadcast(candidates.select(side).toDF("node")), "node", "semi")
+        # The optimizer takes all arrays for short ones, and would broadcast far too much.
+        return _segments(needed).toDF(side, "fragment", f"ranks_{side}").hint("merge")
+
     partial = F.size(F.array_intersect("ranks_a", "ranks_b"))
     return (
-        candidates.join(segments.toDF("a", "fragment", "ranks_a"), "a")
-        .join(segments.toDF("b", "fragment", "ranks_b"), ["b", "fragment"])
+        candidates.join(segments("a"), "a")
+        .join(segments("b"), ["b", "fragment"])
         .groupBy("a", "b", "sizes")
         .agg(F.sum(partial).alias("overlap"))
         .where(100 * F.col("overlap") >= percent * (F.col("sizes") - F.col("overlap")))
@@ -154,7 +173,6 @@ def _connect(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     candidate pair has either been compared or is connected through others. A set that passes
     the filters but links to nothing is thus compared with all its candidates, as exactness demands.
     """
-    segments = scratch.save(_segments(sets))
     unplaced = scratch.save(_prefix_entries(sets, percent))
     entries = unplaced.withColumn("leader", F.col("node"))
     leaders = entries.select("node", "leader").where(F.lit(False))
@@ -163,7 +181,8 @@ def _connect(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
             _choose_pivots(entries, PIVOT_GROWTH**done - 1, scratch),
             F.count_if(F.col("outsider") & ~F.col("pivot")),
         )
-        links = _links(_candidates(entries.where("pivot"), entries), segments, percent)
+        candidates = _screened(_candidates(entries.where("pivot"), entries), sets, percent)
+        links = _links(scratch.save(candidates), sets, percent)
         leaders = group_leaders(leaders.union(links.select("a", "b")), scratch)
         if not waiting:
             return leaders
@@ -175,7 +194,8 @@ def _group_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
     _require_valid(words, percent)
     with lean_scratch(texts.sparkSession) as scratch:
         sets = scratch.save(ranked_sets(texts, words, percent))
-        members = _with_leaders(sets.drop("shared"), _connect(sets, percent, scratch))
+        nodes = sets.select("digest", "node", "first_id", "size")
+        members = _with_leaders(nodes, _connect(sets, percent, scratch))
         precedence = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest")
         firsts = scratch.save(members.groupBy("leader").agg(F.min(precedence).alias("first")))
         return materialize(members.join(firsts, "leader").select("digest", "size", "first"))
@@ -242,8 +262,10 @@ def similar_pairs(
     _require_valid(words, percent)
     with lean_scratch(documents.sparkSession) as scratch:
         sets = scratch.save(ranked_sets(_texts(documents, doc_id, text), words, percent))
-        entries = scratch.save(_prefix_entries(sets, percent)).withColumn("leader", F.col("node"))
-        links = _links(_candidates(entries, entries), scratch.save(_segments(sets)), percent)
+        ungrouped = {"leader": F.col("node"), "outsider": F.lit(True)}
+        entries = scratch.save(_prefix_entries(sets, percent)).withColumns(ungrouped)
+        candidates = _screened(_candidates(entries, entries), sets, percent)
+        links = _links(scratch.save(candidates), sets, percent)
         ids = sets.select("node", "first_id")
         named = links.join(ids.toDF("a", "x"), "a").join(ids.toDF("b", "y"), "b")
         ordered = F.sort_array(F.array("x", "y"))

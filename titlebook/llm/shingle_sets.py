@@ -41,10 +41,15 @@ from titlebook.llm.workers import ship_package
 BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 8 << 20
 MAX_DIRECT_RANGES = 1 << 14
+# Shingling is fastest while its working arrays stay in the processor's cache.
+CACHED_TEXT_BYTES = 512 << 10
 
 # A shingle's rank is a long: the octave of its frequency, then this many bits of its hash.
 HASH_BITS = 57
 LOW_HALF = 0xFFFFFFFF
+# Each octave of frequency is cut into two to the power of this many fragments.
+FRAGMENT_BITS = 1
+PARITY_BITS_PER_SHINGLE = 4
 
 MESSAGES = "sender long, receiver long, keys binary, values binary"
 SETS = pa.schema(
@@ -54,6 +59,10 @@ SETS = pa.schema(
         "first_id": pa.int64(),
         "size": pa.int64(),
         "shared": pa.list_(pa.int64()),
+        "n_shared": pa.int64(),
+        "typicality": pa.float64(),
+        "cuts": pa.list_(pa.int32()),
+        "parity": pa.list_(pa.int64()),
     }
 )
 
@@ -83,6 +92,34 @@ def shingle(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[kept[:-1]], np.searchsorted(kept, bounds)
 
 
+def _shingle_block(block: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`shingle` for all texts of a block, a few at a time."""
+    texts = block["text"].to_pylist()
+    slices = run_bounds(bounds_of(list(map(len, texts)))[1:] // CACHED_TEXT_BYTES)
+    hashes, bounds = zip(*[shingle(texts[start:end], words) for start, end in pairwise(slices)])
+    return np.concatenate(hashes), bounds_of(np.concatenate(list(map(np.diff, bounds))))
+
+
+def _cuts(ranks: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Where each fragment starts among the ranks of each set."""
+    starts = np.union1d(run_bounds(ranks >> HASH_BITS - FRAGMENT_BITS), bounds)[:-1]
+    listed = np.searchsorted(starts, bounds)
+    within = starts - np.repeat(bounds[:-1], np.diff(listed))
+    return pa.ListArray.from_arrays(listed, within.astype(np.int32))
+
+
+def _parities(ranks: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """A bitmap for each set, of a power of two of longs, in which each rank flips one bit."""
+    lengths = np.diff(bounds)
+    doublings = np.ceil(np.log2(np.maximum(sizes * PARITY_BITS_PER_SHINGLE / 64, 1)))
+    longs = np.where(lengths > 0, 1 << doublings.astype(np.int64), 0)
+    listed = bounds_of(longs)
+    places = np.repeat(listed[:-1], lengths) + (ranks >> 6 & np.repeat(longs - 1, lengths))
+    bitmaps = np.zeros(listed[-1], np.int64)
+    np.bitwise_xor.at(bitmaps, places, 1 << (ranks & 63))
+    return pa.ListArray.from_arrays(listed, bitmaps)
+
+
 def _short_keys(hashes: np.ndarray, ranges: int) -> np.ndarray:
     """The number of a hash's range in the high half, and its key in that range in the low half."""
     return ((hashes >> 32) * ranges >> 32 << 32) | (hashes & LOW_HALF)
@@ -152,12 +189,16 @@ def _counts(asked: pa.Table) -> np.ndarray:
 
 
 def _sum_range(asked: pa.Table) -> pa.Table:
-    keys, _ = _Hop().keys(asked)
+    keys, counts = _Hop().keys(asked)[0], _counts(asked)
     # Sorting each key together with its position is several times faster than an argsort.
     ordered = np.sort(keys << 32 | np.arange(len(keys), dtype=np.uint64))
+    # Most keys come from one sender, whose count is their total.
+    again = np.zeros(len(keys) + 1, bool)
+    again[1:-1] = (ordered[1:] ^ ordered[:-1]) <= LOW_HALF
+    ordered = ordered[again[1:] | again[:-1]]
     order, runs = (ordered & LOW_HALF).view(np.int64), run_bounds(ordered >> 32)
-    totals = run_sums(_counts(asked)[order], runs)
-    octaves = np.empty(len(keys), np.uint8)
+    totals = run_sums(counts[order], runs)
+    octaves = np.log2(counts).astype(np.uint8)
     octaves[order] = np.repeat(np.log2(totals).astype(np.uint8), np.diff(runs))
     return _Hop().answer(asked, octaves)
 
@@ -187,6 +228,9 @@ def ranked_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
     It has a unique ``node`` number, the smallest id as ``first_id``, and the ``size`` of its set.
     ``shared`` holds the ascending ranks of the shingles that other texts have too. It is empty
     when they are under ``percent`` of the set, since no other text can then be that similar.
+
+    These ranks number ``n_shared``. ``cuts`` are the starts of their fragments, ``parity`` is their
+    bitmap, and ``typicality`` is the sum of their octaves divided by the size of the set.
     """
     ship_package(texts.sparkSession)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -194,12 +238,12 @@ def ranked_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
     hop = _Hop(ranges.bit_length() // 2 if ranges > MAX_DIRECT_RANGES else 0)
 
     def count_block(block: pa.Table) -> pa.Table:
-        hashes, _ = shingle(block["text"].to_pylist(), words)
+        hashes, _ = _shingle_block(block, words)
         return hop.ask(block["block"][0], *tally(_short_keys(hashes, ranges)))
 
     def rank_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = block.sort_by("digest")
-        hashes, bounds = shingle(block["text"].to_pylist(), words)
+        hashes, bounds = _shingle_block(block, words)
         octaves = hop.octaves(_short_keys(hashes, ranges), answers)
         shared = np.flatnonzero(octaves)
         shared_bounds, sizes = np.searchsorted(shared, bounds), np.diff(bounds)
@@ -207,13 +251,18 @@ def ranked_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
         lengths[100 * lengths < percent * sizes] = 0
         kept, kept_bounds = shared[spans(shared_bounds[:-1], lengths)], bounds_of(lengths)
         ranks = octaves[kept].astype(np.uint64) << HASH_BITS | hashes[kept] >> (64 - HASH_BITS)
+        ranks = ranks.view(np.int64)
         _sort_runs(ranks, kept_bounds)
         columns = {
             "digest": block["digest"],
             "node": block["block"][0].as_py() + blocks * np.arange(len(block)),
             "first_id": block["first_id"],
             "size": sizes,
-            "shared": pa.ListArray.from_arrays(kept_bounds, ranks.view(np.int64)),
+            "shared": pa.ListArray.from_arrays(kept_bounds, ranks),
+            "n_shared": lengths,
+            "typicality": run_sums(ranks >> HASH_BITS, kept_bounds) / np.maximum(sizes, 1),
+            "cuts": _cuts(ranks, kept_bounds),
+            "parity": _parities(ranks, kept_bounds, sizes),
         }
         return pa.table(columns, SETS)
 
