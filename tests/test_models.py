@@ -1,12 +1,13 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import alias_table, bag, finals, frame, member_table
+from tests.support import alias_table, bag, finals, frame, member_table, work_done
 from titlebook import Rules
 from titlebook.models.conference import infer_conference
 from titlebook.models.odds import fit_strengths, predict_final_winner
@@ -89,6 +90,17 @@ def test_strengths_are_fitted_until_wins_and_prior_balance():
         fit_strengths(results, max_steps=2)
 
 
+def test_a_step_of_the_fit_shuffles_each_pair_of_teams_once(no_broadcast):
+    games = [(1, f"team {a}", f"team {b}") for a, b in combinations(range(100), 2)]
+
+    def shuffled_in(steps):
+        with work_done() as work, pytest.raises(RuntimeError, match="not settled"):
+            fit_strengths(finals(games), tolerance=0, max_steps=steps)
+        return work["shuffled"]
+
+    assert 0 < shuffled_in(3) - shuffled_in(2) < 1.5 * len(games)
+
+
 def test_candidates_keep_rare_names_ties_and_exact_evidence_without_pairing_a_hub(spark):
     games = [
         *[(league, 1950, "Small", f"early {league}") for league in range(19)],

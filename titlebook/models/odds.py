@@ -3,13 +3,18 @@
 A team beats another with the logistic function of the difference of their strengths. Strengths
 have a normal prior around 0, so a team with few finals stays near the average and an unseen team
 is exactly average. There is one parameter per team, so the model is a table and is fitted by joins.
+
+The fit takes dozens of steps, so a step moves little. Teams go by numbers, and each pair that has
+met is one row, cached by its busier team. That row is shuffled once, to its other team.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlebook.operators.lookup import HotKeys, lookup
-from titlebook.operators.results import as_pairs, both_ways, meetings
+from titlebook.operators.counts import count_by
+from titlebook.operators.lookup import NO_HOT_KEYS, HotKeys, RepeatedLookup, lookup
+from titlebook.operators.results import SIDES, as_pairs, having, meetings
+from titlebook.operators.sizing import hashed_if_small
 from titlebook.rules import Aliases
 from titlebook.storage.workspace import Scratch, materialize
 
@@ -20,6 +25,8 @@ LONGEST_STEP = 1.5
 # No final is ever certain.
 LEAST_CHANCE = 1e-6
 SUM_RESOLUTION = 1e-6
+PAIRS_PER_TASK = 500_000
+PAIR_SIDES = ["team_a", "team_b"]
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:
@@ -45,14 +52,60 @@ def _with_strengths(
     return rows
 
 
-def _improved(pairs: DataFrame) -> DataFrame:
+def _records(finals: DataFrame) -> DataFrame:
+    """The ``games`` of every pair that has met, and the ``wins`` of its ``team_a``."""
+    return (
+        as_pairs(having(finals, *SIDES))
+        .groupBy(*PAIR_SIDES)
+        .agg(F.count("*").alias("games"), F.count_if("a_won").alias("wins"))
+    )
+
+
+def _numbered_teams(records: DataFrame) -> DataFrame:
+    """Each team with its number of ``opponents`` and a cheap ``id`` to join on."""
+    teams = records.select(F.explode(F.array(*PAIR_SIDES)).alias("team"))
+    return count_by(teams, ["team"], "opponents").withColumn("id", F.monotonically_increasing_id())
+
+
+def _numbered_pairs(records: DataFrame, teams: DataFrame) -> DataFrame:
+    """``(id, opponent, games, wins)``, seen from the team of each pair that has fewer opponents.
+
+    However famous a team is, no ``id`` is thus in more than √(2n) of n rows.
+    """
+    hot = HotKeys(records, PAIR_SIDES)
+    ranks = teams.select("team", F.struct("opponents", "id").alias("rank"))
+    for side in PAIR_SIDES:
+        records = lookup(records, side, ranks, hot).withColumn(side, F.col("rank")).drop("rank")
+    return records.select(
+        F.least(*PAIR_SIDES)["id"].alias("id"),
+        F.greatest(*PAIR_SIDES)["id"].alias("opponent"),
+        "games",
+        F.expr("if(team_a < team_b, wins, games - wins)").alias("wins"),
+    )
+
+
+def _improved(pairs: RepeatedLookup, known: DataFrame) -> DataFrame:
     """One Newton step with momentum for every team, holding its opponents' strengths fixed."""
-    chance = win_chance(F.col("strength"), F.col("opponent_strength"))
-    expected_wins, strength = F.col("games") * chance, F.max("strength")
-    slope = _repeatable_sum(F.col("wins") - expected_wins) - PRIOR_PRECISION * strength
-    curvature = _repeatable_sum(expected_wins * (1 - chance)) + PRIOR_PRECISION
-    move = _clamp(slope / curvature + MOMENTUM * F.max("move"), -LONGEST_STEP, LONGEST_STEP)
-    return pairs.groupBy("team").agg((strength + move).alias("strength"), move.alias("move"))
+    strengths = hashed_if_small(known.select("id", "strength"))
+    rated = pairs.into_shuffled(strengths.toDF("id", "other")).join(strengths, "id")
+    sides = rated.selectExpr(
+        "stack(2, id, strength, other, wins, opponent, other, strength, games - wins) "
+        "AS (id, strength, other, wins)",
+        "games",
+    )
+    strength = F.col("strength")
+    chance = win_chance(strength, F.col("other"))
+    expected_wins = F.col("games") * chance
+    totals = sides.groupBy("id").agg(
+        _repeatable_sum(F.col("wins") - expected_wins).alias("surprise"),
+        _repeatable_sum(expected_wins * (1 - chance)).alias("variance"),
+    )
+    slope = F.col("surprise") - PRIOR_PRECISION * strength
+    curvature = F.col("variance") + PRIOR_PRECISION
+    move = _clamp(slope / curvature + MOMENTUM * F.col("move"), -LONGEST_STEP, LONGEST_STEP)
+    return totals.join(hashed_if_small(known), "id").select(
+        "id", (strength + move).alias("strength"), move.alias("move")
+    )
 
 
 def fit_strengths(finals: DataFrame, tolerance: float = 0.01, max_steps: int = 1000) -> DataFrame:
@@ -60,17 +113,20 @@ def fit_strengths(finals: DataFrame, tolerance: float = 0.01, max_steps: int = 1
 
     The fit ends when no strength moves by more than ``tolerance``, and fails if it never does.
     """
-    with Scratch(finals.sparkSession) as scratch:
-        pairs = scratch.save(both_ways(finals))
-        hot = HotKeys(pairs, ["team"])
-        rated = pairs.withColumns(
-            dict.fromkeys(["strength", "move", "opponent_strength"], F.lit(0.0))
-        )
-        for _ in range(max_steps):
-            known, moved = scratch.save_and_measure(_improved(rated), F.max(F.abs("move")))
-            if (moved or 0) <= tolerance:
-                return materialize(known.drop("move"))
-            rated = lookup(_with_strengths(pairs, ["opponent"], known, hot), "team", known, hot)
+    spark = finals.sparkSession
+    with Scratch(spark) as scratch:
+        records = scratch.save(_records(finals))
+        teams = scratch.save(_numbered_teams(records))
+        numbered, count = scratch.save_and_measure(_numbered_pairs(records, teams), F.count("*"))
+        tasks = max(count // PAIRS_PER_TASK, spark.sparkContext.defaultParallelism)
+        known = teams.select("id", F.lit(0.0).alias("strength"), F.lit(0.0).alias("move"))
+        with RepeatedLookup(numbered, "opponent", tasks=tasks) as pairs:
+            for _ in range(max_steps):
+                improved = _improved(pairs, known)
+                known, moved = scratch.save_and_measure(improved, F.max(F.abs("move")))
+                if (moved or 0) <= tolerance:
+                    named = lookup(teams, "id", known, NO_HOT_KEYS)
+                    return materialize(named.select("team", "strength"))
     raise RuntimeError(f"the strengths have not settled after {max_steps} steps")
 
 
@@ -85,8 +141,7 @@ def predict_final_winner(
             "result_id", "team_a", "team_b", "a_won"
         )
     )
-    sides = ["team_a", "team_b"]
     chance = win_chance(F.col("team_a_strength"), F.col("team_b_strength"))
-    return _with_strengths(fixtures, sides, strengths, HotKeys(fixtures, sides)).select(
+    return _with_strengths(fixtures, PAIR_SIDES, strengths, HotKeys(fixtures, PAIR_SIDES)).select(
         *fixtures.columns, chance.alias("probability_a")
     )

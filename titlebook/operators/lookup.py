@@ -104,14 +104,17 @@ class RepeatedLookup:
     """:func:`lookup` for the same rows in one table after another, as in an iterative job.
 
     When the tables are too large to broadcast, the rows are shuffled once and cached in that
-    arrangement until the ``with`` block ends, so that each step moves only its table.
+    arrangement until the ``with`` block ends, so that each step moves only its table. They are
+    spread over ``tasks`` partitions, by default as many as any shuffle has.
     """
 
-    def __init__(self, rows: DataFrame, column: str, hot: HotKeys | None = None):
+    def __init__(
+        self, rows: DataFrame, column: str, hot: HotKeys | None = None, tasks: int | None = None
+    ):
         self._rows = rows
         self._column = column
         self._hot = hot or HotKeys(rows, [column])
-        self._salts = shuffle_partitions(rows.sparkSession)
+        self._salts = tasks or shuffle_partitions(rows.sparkSession)
         self._arranged: DataFrame | None = None
 
     def __enter__(self) -> "RepeatedLookup":
@@ -124,13 +127,20 @@ class RepeatedLookup:
     def into(self, table: DataFrame) -> DataFrame:
         if fits_broadcast(table):
             return _plain_join(self._rows, self._column, F.broadcast(table))
+        return self.into_shuffled(table)
+
+    def into_shuffled(self, table: DataFrame) -> DataFrame:
+        """Bring the table to the arranged rows, however small it is."""
         if self._arranged is None:
+            rows, keys = self._rows, [self._column]
+            # The optimizer would fold a constant salt away, and then shuffle the rows every time.
+            if self._hot.hashes:
+                rows, keys = _salted(rows, self._column, self._hot, self._salts), [*keys, _SALT]
             self._arranged = (
-                _salted(self._rows, self._column, self._hot, self._salts)
-                .repartition(self._salts, self._column, _SALT)
-                .sortWithinPartitions(self._column, _SALT)
-                .persist()
+                rows.repartition(self._salts, *keys).sortWithinPartitions(*keys).persist()
             )
             # The optimizer learns the arrangement of cached rows only once they are computed.
             self._arranged.count()
+        if not self._hot.hashes:
+            return _plain_join(self._arranged, self._column, table)
         return _salted_join(self._arranged, self._column, table, self._hot, self._salts)
