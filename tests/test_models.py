@@ -125,6 +125,22 @@ def test_candidates_keep_rare_names_ties_and_exact_evidence_without_pairing_a_hu
     assert sum(old.startswith("old") for old, _ in pairs) == 100
 
 
+def test_names_that_overlap_with_all_they_meet_stay_out_of_the_vote(spark, no_broadcast):
+    games = [
+        *[(1, 1950, f"team {a}", f"team {b}") for a, b in combinations(range(100), 2)],
+        (2, 1960, "Old", None),
+        (2, 1961, "New", None),
+    ]
+    rows = [
+        (number, league, season, None, champion, None, runner_up, None)
+        for number, (league, season, champion, runner_up) in enumerate(games)
+    ]
+    with work_done() as work, Scratch(spark) as scratch:
+        found = candidate_renamings(frame(FINALS, rows), alias_table({}), member_table({}), scratch)
+        assert [row[:2] for row in found.collect()] == [("Old", "New")]
+    assert work["shuffled"] < 10 * len(games)
+
+
 def test_hidden_aliases_are_suggested_again(medium):
     aliases = dict(medium["team_aliases"].collect())
     hidden = {old: aliases.pop(old) for old in sorted(aliases)[::4]}

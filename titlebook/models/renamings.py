@@ -22,7 +22,7 @@ from titlebook.operators.cleanse import unique_aliases
 from titlebook.operators.counts import count_by
 from titlebook.operators.lookup import NO_HOT_KEYS, HotKeys, lookup
 from titlebook.operators.results import SIDES, appearances, having
-from titlebook.operators.sizing import spread_if_small
+from titlebook.operators.sizing import hashed_if_small, spread_if_small
 from titlebook.schemas import INT, LONG, STRING, table_schema
 from titlebook.storage.tables import empty_table
 from titlebook.storage.workspace import Scratch, materialize
@@ -40,6 +40,7 @@ SUGGESTIONS = table_schema(
 )
 
 COMPANY = ("leagues", "opponents", "players")
+LEAGUE, OPPONENT, PLAYER = range(len(COMPANY))
 # Teams that move tend to keep their nickname, which ends the name in Latin and Chinese script.
 NICKNAME_ENDING = 3
 PLAUSIBLE_SEASONS = (1850, 2100)
@@ -70,39 +71,65 @@ def _careers(results: DataFrame, aliases: DataFrame, members: DataFrame) -> Data
     return careers.withColumns({"id": F.xxhash64("team"), "known": fate_is_known})
 
 
-def _company(results: DataFrame, careers: DataFrame) -> DataFrame:
-    """Each name's distinct witnesses of each ``kind``, with the name's first and last season."""
+def _encounters(results: DataFrame) -> DataFrame:
+    """Distinct ``(id, league, kind, other)``: what each name met in each league, all as hashes.
 
-    def seen_with(team: str, kind: str, *witness: str | Column) -> Column:
-        hashed = F.xxhash64(F.lit(kind), *witness).alias("witness")
-        return F.struct(F.xxhash64(team).alias("id"), F.lit(kind).alias("kind"), hashed)
+    A name has one row of the kind ``LEAGUE`` in each of its leagues, which holds its nickname.
+    """
 
-    awarded = F.col("mvp") != ""
-    encounters = [
-        F.when(awarded, seen_with("champion", "players", "mvp")),
-        F.when(awarded, seen_with("champion", "league players", "league_id", "mvp")),
-    ]
+    def seen_with(team: str, kind: int, other: str | Column) -> Column:
+        return F.struct(
+            F.when(F.col(team).isNotNull(), F.xxhash64(team)).alias("id"),
+            F.xxhash64("league_id").alias("league"),
+            F.lit(kind).alias("kind"),
+            F.xxhash64(other).alias("other"),
+        )
+
+    seen = [F.when(F.col("mvp") != "", seen_with("champion", PLAYER, "mvp"))]
     for team, opponent in permutations(SIDES):
-        named = F.col(opponent).isNotNull()
-        encounters += [
-            seen_with(team, "leagues", "league_id"),
-            seen_with(team, "league namesakes", "league_id", _nickname(team)),
-            F.when(named, seen_with(team, "opponents", opponent)),
-            F.when(named, seen_with(team, "league opponents", "league_id", opponent)),
+        seen += [
+            seen_with(team, LEAGUE, _nickname(team)),
+            F.when(F.col(opponent).isNotNull(), seen_with(team, OPPONENT, opponent)),
         ]
-    distinct = results.select(F.inline(F.array(*encounters))).distinct()
-    hot = HotKeys(results.select(*[F.xxhash64(side).alias(side) for side in SIDES]), SIDES)
-    dated = lookup(distinct, "id", careers.select("id", "first_season", "last_season"), hot)
-    return having(dated, "first_season")
+    return having(results.select(F.inline(F.array(*seen))), "id").distinct()
+
+
+def _in_sequence(names: DataFrame, group: str, scratch: Scratch) -> DataFrame:
+    """The names that end before another of their group begins, or begin after another has ended.
 
+    No other name can have a part in a vote there, and most names overlap with all that they meet.
+    """
+    turnovers = (
+        names.groupBy(group)
+        .agg(F.min("last_season").alias("first_end"), F.max("first_season").alias("last_start"))
+        .where("first_end < last_start")
+    )
+    return scratch.save(
+        names.join(hashed_if_small(scratch.save(turnovers)), group)
+        .where("last_season < last_start OR first_season > first_end")
+        .select(*names.columns)
+    )
+
+
+def _voters(encounters: DataFrame, careers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``witness`` that has a vote, with the ``id`` and seasons of the names that it pairs."""
+    in_league, seasons = F.col("kind") == LEAGUE, ["first_season", "last_season"]
+    dates = hashed_if_small(having(careers, "first_season").select("id", *seasons))
+    stints = scratch.save(encounters.where(in_league).select("id", "league").join(dates, "id"))
+    movers = hashed_if_small(_in_sequence(stints, "league", scratch))
+    witnesses = F.array(F.xxhash64("kind", "league", "other"), F.when(in_league, F.col("league")))
+    seen = encounters.join(movers, ["id", "league"]).select(
+        "id", F.explode(witnesses).alias("witness"), *seasons
+    )
+    return _in_sequence(scratch.save(having(seen, "witness")), "witness", scratch)
 
-def _votes(company: DataFrame) -> DataFrame:
+
+def _votes(voters: DataFrame) -> DataFrame:
     """``(old_id, new_id, votes)``: how many witnesses met the new name next after the old.
 
     Newcomers of the same season share the vote. A witness's timeline has one row per season,
     however many names it knows.
     """
-    voters = company.where(F.col("kind").startswith("league"))
     events = F.stack(F.lit(2), "first_season", F.lit(1), "last_season", F.lit(0))
     timeline = (
         voters.select("witness", events.alias("season", "newcomer"))
@@ -128,16 +155,30 @@ def _votes(company: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(careers: DataFrame, company: DataFrame, votes: DataFrame) -> DataFrame:
-    """The names that have a vote: each one's career, numbers of witnesses and highest vote."""
-    sizes = [F.count_if(F.col("kind") == kind).alias(kind) for kind in COMPANY]
+def _highest_votes(votes: DataFrame) -> DataFrame:
+    """The names that have a vote, each with its highest as an old name and as a new one."""
     ends = F.stack(F.lit(2), "old_id", "votes", F.lit(None), "new_id", F.lit(None), "votes")
-    highest_votes = (
+    return (
         votes.select(ends.alias("id", "as_old", "as_new"))
         .groupBy("id")
         .agg(F.max("as_old").alias("votes_as_old"), F.max("as_new").alias("votes_as_new"))
     )
-    return company.groupBy("id").agg(*sizes).join(highest_votes, "id").join(careers, "id")
+
+
+def _company(encounters: DataFrame, voted: DataFrame) -> DataFrame:
+    """The distinct witnesses of each ``kind``, over all leagues, of the names that have a vote."""
+    met = F.when(F.col("kind") == LEAGUE, F.col("league")).otherwise(F.col("other"))
+    return (
+        encounters.join(hashed_if_small(voted.select("id")), "id", "semi")
+        .select("id", "kind", F.xxhash64("kind", met).alias("witness"))
+        .distinct()
+    )
+
+
+def _profiles(careers: DataFrame, company: DataFrame, voted: DataFrame) -> DataFrame:
+    """The names that have a vote: each one's career, numbers of witnesses and highest vote."""
+    sizes = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(COMPANY)]
+    return company.groupBy("id").agg(*sizes).join(voted, "id").join(careers, "id")
 
 
 def _pairs(votes: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -155,7 +196,10 @@ def _shared_company(pairs: DataFrame, company: DataFrame) -> DataFrame:
     The witnesses of the name that has fewer are looked up for the other, so a pair with a famous
     team costs no more than its lesser side.
     """
-    witnesses = company.where(F.col("kind").isin(*COMPANY)).select("id", "kind", "witness")
+    shared = [
+        F.count_if(F.col("kind") == kind).alias(f"shared_{name}")
+        for kind, name in enumerate(COMPANY)
+    ]
     old, new = (
         F.struct(sum(F.col(side)[kind] for kind in COMPANY).alias("size"), f"{side}.id")
         for side in ("old", "new")
@@ -163,10 +207,10 @@ def _shared_company(pairs: DataFrame, company: DataFrame) -> DataFrame:
     lesser, greater = F.least(old, new)["id"], F.greatest(old, new)["id"]
     return (
         pairs.select("old_id", "new_id", lesser.alias("id"), greater.alias("other_id"))
-        .join(witnesses, "id")
-        .join(witnesses.selectExpr("id AS other_id", "witness"), ["other_id", "witness"], "semi")
+        .join(company, "id")
+        .join(company.selectExpr("id AS other_id", "witness"), ["other_id", "witness"], "semi")
         .groupBy("old_id", "new_id")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(f"shared_{kind}") for kind in COMPANY])
+        .agg(*shared)
     )
 
 
@@ -234,11 +278,12 @@ def candidate_renamings(
     centuries. The league, opponent and player of such a result still count.
     """
     season = F.when(F.col("season").between(*plausible_seasons), F.col("season"))
-    results = spread_if_small(results.withColumn("season", season))
-    careers = scratch.save(_careers(results, aliases, members))
-    company = scratch.save(_company(results, careers))
-    votes = scratch.save(_votes(company))
-    profiles = scratch.save(_profiles(careers, company, votes))
+    careers = scratch.save(_careers(results.withColumn("season", season), aliases, members))
+    encounters = scratch.save(_encounters(spread_if_small(results)))
+    votes = scratch.save(_votes(_voters(encounters, careers, scratch)))
+    voted = scratch.save(_highest_votes(votes))
+    company = scratch.save(_company(encounters, voted))
+    profiles = scratch.save(_profiles(careers, company, voted))
     return _evidence(scratch.save(_pairs(votes, profiles)), company)
 
 
