@@ -11,8 +11,10 @@ from titlebook.plans.corrections import (
     apply_result_corrections,
 )
 from titlebook.plans.history import ResultHistory, result_history
-from titlebook.schemas import RESULT_CORRECTIONS
+from titlebook.schemas import FINALS, RESULT_CORRECTIONS
+from titlebook.storage import buckets
 from titlebook.storage.tables import SnapshotTable
+from titlebook.storage.workspace import materialize
 
 RULES = Rules({"Old": "A"}, {"E": ["A"]})
 RESULTS = [(1980, "A", "Z"), (1980, "B", "Z"), (1980, "C", "Z"), (1980, "Untouched", "Z")]
@@ -135,3 +137,52 @@ def test_late_correction_takes_its_place_between_the_stored_versions(spark, tmp_
 
     assert champions_on(4) == {1: "A", 2: "Too old to revive", 3: None, 4: "Untouched"}
     assert champions_on(5) == {number: champion for number, champion, _ in CORRECTED_RESULTS}
+
+
+def test_history_scans_the_results_once_for_all_batches_and_never_moves_them(
+    spark, tmp_path, no_broadcast
+):
+    history = ResultHistory(spark, str(tmp_path))
+    history.initialise(finals((1980, f"team {number}", "Z") for number in range(20_000)))
+    offer = materialize(corrections(withdrawal(n, n, batch=n, day=n) for n in range(1, 4)))
+    with work_done() as adding:
+        history.add(offer)
+    with work_done() as adding_again:
+        history.add(offer)
+    with work_done() as reading:
+        assert len(history.read().collect()) == 20_003
+    assert 20_000 <= adding["scanned"] < 20_100
+    assert adding_again["scanned"] == 3
+    assert reading["shuffled"] < 100
+
+
+@pytest.mark.parametrize("hash_table_bytes", [buckets.TASK_HASH_TABLE_BYTES, 0])
+def test_history_of_repeated_and_missing_ids(tmp_path, no_broadcast, monkeypatch, hash_table_bytes):
+    monkeypatch.setattr(buckets, "TASK_HASH_TABLE_BYTES", hash_table_bytes)
+    champions = [(1, "A"), (1, "A"), (2, None), (2, None), (None, "No id")]
+    results = frame(FINALS, [(n, 1, None, None, name, None, None, None) for n, name in champions])
+    assert result_history(results, corrections([]), str(tmp_path)).count() == len(champions)
+
+    offer = [
+        replacement(1, result_id=1, batch=-1, day=5, champion=""),
+        replacement(1, result_id=1, batch=10, day=5, champion=""),
+        replacement(2, result_id=1, batch=10, day=3, champion=None),
+        replacement(3, result_id=None, batch=10, day=4, champion="B"),
+    ]
+    stored = result_history(results, corrections(offer), str(tmp_path))
+    assert bag(stored.selectExpr("result_id", "version", "day(valid_to)", "champion")) == bag(
+        [
+            (1, 1, 3, "A"),
+            (1, 2, 5, None),
+            (1, 3, None, ""),
+            (2, 1, None, None),
+            (2, 1, None, None),
+            (None, 1, None, "No id"),
+            (None, 1, None, "B"),
+        ]
+    )
+
+
+def test_history_may_start_without_results(tmp_path):
+    stored = result_history(finals([]), corrections([withdrawal(1, 7, 1, 5)]), str(tmp_path))
+    assert bag(stored.select("result_id", "version", "withdrawn")) == bag([(7, 1, True)])

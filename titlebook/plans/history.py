result_history: stop rescanning the stored results

Symptom: Adding six batches of corrections to 1.8 million results read 16.2 million rows, and each further batch cost another full scan.
Evidence: Six stages each scanned all stored results to find some 20,000 ids, and reading the history shuffled them again (122 MB) although they are bucketed by id.
Fix: Visit the stored results once per call, in their buckets. One pass serves all new batches, which are set aside by batch and still merged one after another.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1109 -> 1159 s, shuffle 3.55 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 2.49 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 3592 -> 3238 s, shuffle 21.80 -> 13.35 GB, spill 0.00 -> 0.00 GB, read 40.97 -> 15.70 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 170 -> 235 MB; with hot keys, at 1 GB of input CPU 1086 -> 1146 s, shuffle 3.54 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 2.44 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 203 -> 168 MB.

@@ -69,22 +69,34 @@ class ResultHistory:
         self._originals.initialise(results)
 
     def add(self, corrections: DataFrame) -> None:
-        """Add each batch that is new, in ascending order. A late correction finds its place."""
-        for number in new_batches(corrections, self._timelines):
-            batch = corrections.where(F.col("batch_no") == number)
-            with Scratch(batch.sparkSession) as scratch:
-                named = scratch.save(batch.select("result_id").distinct())
+        """Add each batch that is new, in ascending order. A late correction finds its place.
+
+        The first results are searched once for all these batches. What they need is set aside
+        batch by batch, so that each can skip the rows of the others.
+        """
+        numbers = new_batches(corrections, self._timelines)
+        if not numbers:
+            return
+        batch_no = F.col("batch_no")
+        with Scratch(corrections.sparkSession) as scratch:
+            new = scratch.save_partitioned(corrections.where(batch_no.isin(numbers)), "batch_no")
+            ids = new.select("result_id", "batch_no").distinct()
+            named = scratch.save(ids.sortWithinPartitions("batch_no"))
+            found = self._originals.fetch(named, per=["batch_no"])
+            originals = scratch.save_partitioned(found, "batch_no")
+            for number in numbers:
+                in_batch = batch_no == number
                 versions = (
-                    _first_versions(self._originals.fetch(named))
-                    .union(self._timelines.fetch(named).drop("versions"))
-                    .union(_later_versions(batch))
+                    _first_versions(originals.where(in_batch))
+                    .union(self._timelines.fetch(named.where(in_batch)).drop("versions"))
+                    .union(_later_versions(new.where(in_batch)))
                 )
                 self._timelines.merge(number, _timelines(versions))
 
     def read(self) -> DataFrame:
         """One row per version, valid from ``valid_from`` to before ``valid_to``; null is open."""
         corrected = self._timelines.layers().where(F.col("version") == 1)
-        untouched = self._originals.read().join(corrected, "result_id", "anti")
+        untouched = self._originals.read(without=corrected)
         return _first_versions(untouched).union(self._timelines.read().drop("versions"))
 
     def as_of(self, instant: datetime) -> DataFrame:

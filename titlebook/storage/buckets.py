@@ -1,14 +1,14 @@
 """Rows that are shuffled once, when they are stored, and then fetched by key again and again."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from titlebook.operators.sizing import TASK_HASH_TABLE_BYTES, planned_bytes
+from titlebook.operators.sizing import TASK_HASH_TABLE_BYTES, fits_broadcast, planned_bytes
 from titlebook.session import shuffle_partitions
 from titlebook.storage.folders import Location, publish
 from titlebook.storage.tables import LayeredTable, empty_table
@@ -68,18 +68,29 @@ class BucketedTable:
             )
             return spark.table(name)
 
-    def read(self) -> DataFrame:
-        return self.location.spark.read.schema(self._schema).parquet(self.location.path)
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
+    def _join(self, keys: DataFrame, how: str) -> DataFrame:
+        """Shuffle only the keys, unless they are too many for each bucket to hold its share."""
+        if planned_bytes(keys) > self._buckets * TASK_HASH_TABLE_BYTES:
+            return self.read().join(keys, self._key, how)
+        return self._in_buckets.join(keys.hint("shuffle_hash"), self._key, how)
+
+    def read(self, without: DataFrame | None = None) -> DataFrame:
+        """All rows, less those whose key is in ``without``, which has each a few times at most."""
+        rows = self.location.spark.read.schema(self._schema).parquet(self.location.path)
+        if without is None:
+            return rows
+        keys = without.select(self._key)
+        if fits_broadcast(keys):
+            return rows.join(keys, self._key, "anti")
+        return self._join(keys, "anti")
+
+    def fetch(self, wanted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """The rows whose key is in a table with one row per key.
 
-        Only those keys are shuffled, unless they are too many for each bucket to hold its share.
+        The columns in ``per`` divide that table into several such requests, which share one pass.
+        A row then comes once for each request that names it, with those columns.
         """
-        keys = wanted.select(self._key)
-        if planned_bytes(keys) > self._buckets * TASK_HASH_TABLE_BYTES:
-            return self.read().join(keys, self._key, "semi")
-        return self._in_buckets.join(keys.hint("shuffle_hash"), self._key, "semi")
+        return self._join(wanted.select(self._key, *per), "inner" if per else "semi")
 
 
 class BucketedLayers(LayeredTable):

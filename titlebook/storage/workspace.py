@@ -69,6 +69,13 @@ class Scratch:
         self._saved += 1
         return _write_and_reopen(rows, f"{self._folder.path}/{self._saved}")
 
+    def save_partitioned(self, rows: DataFrame, column: str) -> DataFrame:
+        """Save rows in a folder per value of a column. A filter on it reads only its folders."""
+        self._saved += 1
+        path = f"{self._folder.path}/{self._saved}"
+        rows.write.partitionBy(column).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def save_and_measure(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
         """Save rows and take one aggregate of them during the same pass."""
         observation = Observation()
