@@ -7,6 +7,7 @@ from tests.support import (
     assert_matches_sql,
     bag,
     finals,
+    frame,
     member_table,
     work_done,
 )
@@ -40,6 +41,48 @@ def test_reports_conflict_only_if_they_differ_after_renaming():
     assert bag(quality.conflicting_finals(results, ALIASES)) == bag([(1, 1981, 3, 2, "A", "A")])
 
 
+@pytest.mark.parametrize("repeats", [1, 97, 98, 99, 250])
+def test_every_report_counts_however_crowded_or_odd_its_season(either_join, repeats):
+    reports = [
+        *[(1, None, 1980, "Old")] * repeats,
+        (2, None, 1980, "A"),
+        (3, None, 1980, ""),
+        (4, None, 1980, None),
+        *[(5, 1, 1980, "A")] * repeats,
+        (6, 1, 1980, "Old"),
+        (7, 1, None, "A"),
+        (8, 1, None, "B"),
+        (9, 2, 1980, "a"),
+        (None, 2, 1980, "A"),
+    ]
+    results = frame("result_id long, league_id long, season int, champion string", reports)
+    assert bag(quality.conflicting_finals(results, ALIASES)) == bag(
+        [(None, 1980, repeats + 2, 2, "A", ""), (2, 1980, 2, 2, "a", "a")]
+    )
+
+
+def test_no_reports_give_no_conflicts():
+    assert quality.conflicting_finals(champions(), ALIASES).collect() == []
+
+
+def test_search_for_conflicts_shuffles_each_report_once(no_broadcast):
+    results = materialize(champions((1980, "B"), *[(season, "Old") for season in range(5000)]))
+    with work_done() as work:
+        conflicts = bag(quality.conflicting_finals(results, alias_table(ALIASES)))
+    assert conflicts == bag([(1, 1980, 2, 2, "B", "A")])
+    assert work["shuffled"] < 5100
+
+
+def test_no_task_gathers_a_crowded_season(spark):
+    results = spark.range(40_000, numPartitions=4).selectExpr(
+        "id result_id", "1L league_id", "1980 season", "if(id < 39999, 'Old', 'B') champion"
+    )
+    with work_done() as work:
+        conflicts = bag(quality.conflicting_finals(results, ALIASES))
+    assert conflicts == bag([(1, 1980, 40_000, 2, "A", "B")])
+    assert work["busiest"] < 1000
+
+
 def test_streak_outlasts_a_renaming_but_not_a_missing_season():
     results = champions((1, "Old"), (2, "B"), (2, "A"), (3, "A"), (5, "A"), (6, "B"), (7, "B"))
     streaks = history.title_streaks(results, ALIASES)

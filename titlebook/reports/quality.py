conflicting_finals: shuffle the reports once

Symptom: Finding the disputed seasons among 1.8 million reports shuffled 110 MB, three times the size of the input.
Evidence: Nearly every report moved twice: by league, season and name (51 MB), which merged almost nothing, and again by league and season (56 MB).
Fix: Sift the reports in one shuffle by league and season. A season with 100 reports or more is counted in full from subtotals in a second scan, so that no task has to gather it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 312 -> 339 s, shuffle 1.17 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 796 -> 708 s, shuffle 7.15 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 341 -> 409 s, shuffle 1.16 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.34 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -11,10 +11,16 @@ from titlebook.operators.counts import COUNT_KEYS, partial_titles, project_key
 from titlebook.operators.results import having
 from titlebook.rules import AREAS, BUCKETS, EAST, WEST, Aliases, Rules
 from titlebook.schemas import CLEANED_LINE, RAW_LINE
+from titlebook.session import temporary_settings
 from titlebook.sources.counts import CHUNK_RECORDS, parse_delivered, record_chunks
 from titlebook.sources.text import inspect_lines, parse_lines
 from titlebook.storage.workspace import materialize
 
+# From this many reports on, a league season is counted in subtotals instead of by one task.
+CROWDED_SEASON = 100
+# Narrow rows compress well, so merging partitions by their bytes would give a task more to sort.
+KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def feed_quality_report(lines: DataFrame, rules: Rules) -> DataFrame:
     """Account for each feed's raw lines: malformed, too early for a tag, east, west or unlisted.
@@ -43,27 +49,68 @@ def feed_quality_report(lines: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def conflicting_finals(results: DataFrame, aliases: Aliases) -> DataFrame:
-    """League seasons whose reports disagree on the champion even after renaming.
+def _as_subtotals(reports: DataFrame) -> DataFrame:
+    report = F.col("result_id")
+    return reports.withColumns({"reports": F.lit(1), "first_report": report, "last_report": report})
+
 
-    Most seasons have one name as written, so those are sifted out before any name is looked up.
+def _per_name(subtotals: DataFrame) -> DataFrame:
+    return subtotals.groupBy("league_id", "season", "champion").agg(
+        F.sum("reports").alias("reports"),
+        F.min("first_report").alias("first_report"),
+        F.max("last_report").alias("last_report"),
+    )
+
+
+def _sift_seasons(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports of ordinary league seasons with several names, and the keys of crowded ones.
+
+    Spark applies the filter on ``place`` before the shuffle too, so no task gathers a whole
+    crowded season.
     """
+    of_season = Window.partitionBy("league_id", "season")
+    place, crowded = F.col("place"), F.col("crowded")
+    marks = {
+        "crowded": F.max(place).over(of_season) == CROWDED_SEASON,
+        "disputed": F.min("champion").over(of_season) != F.max("champion").over(of_season),
+    }
+    suspects = (
+        reports.withColumn("place", F.row_number().over(of_season.orderBy("result_id")))
+        .where(place <= CROWDED_SEASON)
+        .withColumns(marks)
+        .where(F.when(crowded, place == 1).otherwise(F.col("disputed")))
+    )
+    with temporary_settings(reports.sparkSession, KEEP_PARTITIONS):
+        sifted = materialize(suspects)
+    return (
+        sifted.where(~crowded).select(reports.columns),
+        sifted.where(crowded).select("league_id", "season"),
+    )
 
-    def per_name(reports: DataFrame) -> DataFrame:
-        return reports.groupBy("league_id", "season", "champion").agg(
-            F.sum("reports").alias("reports"),
-            F.min("first_report").alias("first_report"),
-            F.max("last_report").alias("last_report"),
-        )
 
-    report = F.col("result_id")
-    single = having(results, "season", "champion").withColumns(
-        {"reports": F.lit(1), "first_report": report, "last_report": report}
+def _possible_conflicts(results: DataFrame) -> DataFrame:
+    """Subtotals of all reports of the league seasons that have several names or are crowded."""
+    reports = having(results, "season", "champion").select(
+        "league_id", "season", "champion", "result_id"
     )
-    names = F.count("*").over(Window.partitionBy("league_id", "season"))
-    disputed = materialize(per_name(single).withColumn("names", names).where("names > 1"))
+    disputed, crowded = _sift_seasons(reports)
+    if crowded.isEmpty():
+        return _as_subtotals(disputed)
+    # Stored on their own, the keys have a true size, by which Spark can choose the join.
+    keys = materialize(crowded)
+    same_season = [reports[key].eqNullSafe(keys[key]) for key in keys.columns]
+    of_crowded = reports.join(keys, same_season, "semi")
+    return materialize(_per_name(_as_subtotals(disputed.union(of_crowded))))
+
+
+def conflicting_finals(results: DataFrame, aliases: Aliases) -> DataFrame:
+    """League seasons whose reports disagree on the champion even after renaming.
+
+    Most seasons have one name as written, so one shuffle sifts those out before any name is looked
+    up. The results are read a second time only if there are crowded seasons to count.
+    """
     return (
-        per_name(rename(disputed, ["champion"], aliases))
+        _per_name(rename(_possible_conflicts(results), ["champion"], aliases))
         .groupBy("league_id", "season")
         .agg(
             F.sum("reports").alias("reports"),
