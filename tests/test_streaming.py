@@ -18,12 +18,14 @@ from tests.support import (
     finals,
     member_table,
     text_folder,
+    work_done,
     written_outputs,
 )
 from titlebook import Rules
 from titlebook.plans.corrections import CorrectedCounts
 from titlebook.schemas import FINALS, RESULT_CORRECTIONS, RESULT_LINES
 from titlebook.storage.folders import Location
+from titlebook.storage.workspace import materialize
 from titlebook.streaming import cleaning, monitors, titles
 from titlebook.streaming.deliveries import watch_lines, watch_table
 
@@ -87,6 +89,37 @@ def test_cleaned_and_quarantined_rows_are_stored_once(spark, tmp_path, out, deli
     assert bag(cleaning.open_quarantine(spark, out).read()) == bag([(2, "", "blank", 1)])
 
 
+def test_rosters_are_read_once_at_the_start_and_once_per_delivery(tmp_path, out, no_broadcast):
+    members = materialize(member_table({"E": [f"team {number}" for number in range(5000)]}))
+    rules = Rules(alias_table({"Old": "team 1"}), members)
+    start = partial(cleaning.stream_clean_results, rules=rules, path=out)
+    with work_done() as work:
+        Inbox(tmp_path / "in", RESULT_LINES, start).deliver(line("1970,d,Old,s,Old"))
+    assert 5000 < work["scanned"] < 10_100
+
+
+def test_odd_lines_are_cleaned_with_incomplete_dictionaries(spark, tmp_path, out, either_join):
+    aliases = alias_table({"Older": "Old", "Old": "A", "B": None, None: "A"})
+    rules = Rules(aliases, member_table({"E": ["A", "A", None], "W": ["A", "B"]}))
+    start = partial(cleaning.stream_clean_results, rules=rules, path=out)
+    # The damaged lines are made up for this test.
+    Inbox(tmp_path / "in", RESULT_LINES, start).deliver(
+        *[line("1970,d,Old,s,Older")] * 2,
+        line("1970,,,,B", line_id=2),
+        line("1970,d,B,s,,m", line_id=None),
+        line(None, line_id=3),
+        line("x,d,A,s,B", line_id=4),
+    )
+    assert bag(cleaning.open_cleaned(spark, out).read().drop("delivery")) == {
+        (1, 1970, "d", "A", "s", "Old", None, "E"): 2,
+        (2, 1970, "", "", "", "B", None, None): 1,
+        (None, 1970, "d", "B", "s", "", "m", "W"): 1,
+    }
+    assert bag(cleaning.open_quarantine(spark, out).read()) == bag(
+        [(3, None, "blank", 0), (4, "x,d,A,s,B", "bad_season", 0)]
+    )
+
+
 def test_counts_are_current_after_each_delivery(spark, tmp_path, out, deliver_and_crash):
     rules = Rules(alias_table(RULES.aliases), member_table(RULES.rosters))
     start = partial(titles.stream_title_counts, rules=rules, path=out)

@@ -135,6 +135,7 @@ def _uses_two_tables(rules: Rules) -> bool:
 class PreparedRules(Rules):
     """Rules whose dictionaries have been checked, joined and stored by :func:`prepare`."""
 
+    new_names: DataFrame
     directory: DataFrame
 
 
@@ -142,8 +143,11 @@ def prepare(rules: Rules) -> Rules:
     """Do the work on the dictionaries once, for a job that cleans batch after batch."""
     if isinstance(rules, PreparedRules) or not _uses_two_tables(rules):
         return rules
-    directory = materialize(_directory(_new_names(rules.aliases), rules.rosters))
-    return PreparedRules(**vars(rules), directory=directory)
+    new_names = materialize(_new_names(rules.aliases))
+    # Only one of the directory's two joins would infer this filter. With it, they share a scan.
+    members = rules.rosters.where(F.col("team").isNotNull())
+    directory = materialize(_directory(new_names, members))
+    return PreparedRules(**vars(rules), new_names=new_names, directory=directory)
 
 
 def clean(rows: DataFrame, rules: Rules, hot: HotKeys | None = None) -> DataFrame:
@@ -154,8 +158,7 @@ def clean(rows: DataFrame, rules: Rules, hot: HotKeys | None = None) -> DataFram
     """
     hot = hot or HotKeys(rows, rules.names)
     if isinstance(rules, PreparedRules):
-        directory = rules.directory
-        new_names = directory.where(F.col(_NEW_NAME).isNotNull()).drop(_TAG)
+        new_names, directory = rules.new_names, rules.directory
     elif _uses_two_tables(rules) and not fits_broadcast(rules.rosters):
         new_names = _new_names(rules.aliases)
         directory = _directory(new_names, rules.rosters)

@@ -35,7 +35,8 @@ def stream_clean_results(
     def store(batch: DataFrame, number: int) -> None:
         parsed = inspect_lines(batch, RAW_LINE).withColumn("delivery", F.lit(number))
         with cached(parsed) as inspected:
-            cleaned.append(clean(inspected.where(F.col("reason").isNull()), rules))
+            # First, as it fills the cache in passing. Cleaning would spend a stage on that.
             quarantine.append(inspected.where(F.col("reason").isNotNull()))
+            cleaned.append(clean(inspected.where(F.col("reason").isNull()), rules))
 
     return for_each_delivery(lines.select("line_id", "line"), path, store, interval)
